@@ -24,6 +24,7 @@ from feedpulse.inputs import Inputs
 from feedpulse.operators import canonical as canon
 from feedpulse.operators import health as hl
 from feedpulse.operators import metrics as mt
+from feedpulse.operators import monitoring as mon
 from feedpulse.operators import quality as qc
 from feedpulse.operators.facts import FACT_COLUMNS, bucket_rollup as _bucket_rollup, stamp_build
 from feedpulse.plans.store import persist
@@ -193,3 +194,80 @@ def contract_report(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFA
     """All twenty declared checks over staging, minute facts and observed health."""
     inp = Inputs(spark, data_dir)
     return qc.contract_report(canon.staging_entities(inp.canonical()), inp.facts(), _observed(inp), now)
+
+
+# ---------------------------------------------------------------- monitoring reports
+
+
+
+
+def duplicate_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.duplicate_audit_lines(Inputs(spark, data_dir).audit_lines())
+
+
+def entities_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.entities_per_fetch(Inputs(spark, data_dir).canonical())
+
+
+def duplicate_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.duplicate_entity_ids(Inputs(spark, data_dir).canonical())
+
+
+def load_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.load_latency_hourly(Inputs(spark, data_dir).canonical())
+
+
+def ingest_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.ingest_volume_hourly(Inputs(spark, data_dir).canonical())
+
+
+def approx_distinct_entities_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.approx_distinct_entities_hourly(Inputs(spark, data_dir).canonical())
+
+
+def approx_lag_quantiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.approx_lag_quantiles_hourly(Inputs(spark, data_dir).canonical())
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.schema_drift_report(Inputs(spark, data_dir).canonical())
+
+
+def fetch_gaps(spark: SparkSession, data_dir: str, gap_s: int = 120) -> DataFrame:
+    return mon.fetch_gaps(Inputs(spark, data_dir).canonical(), gap_s)
+
+
+def frozen_producer_periods(spark: SparkSession, data_dir: str, min_s: int = 300) -> DataFrame:
+    return mon.frozen_producer_periods(Inputs(spark, data_dir).canonical(), min_s)
+
+
+def feed_uptime_daily(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return mon.feed_uptime_daily(_asof(Inputs(spark, data_dir), now))
+
+
+def outage_episodes(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return mon.outage_episodes(_asof(Inputs(spark, data_dir), now))
+
+
+def health_variant_comparison(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return mon.health_variant_comparison(_observed(inp), _asof(inp, now), now)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return mon.threshold_sweep(_asof(inp, now), inp.thresholds())
+
+
+def suggest_thresholds(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return mon.suggest_thresholds(_asof(Inputs(spark, data_dir), now))
+
+
+def lag_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.lag_anomaly_scores(Inputs(spark, data_dir).facts())
+
+
+def live_status_at_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live status view as each scheduled build would have seen it."""
+    inp = Inputs(spark, data_dir)
+    return hl.live_status_at_builds(inp.canonical(), inp.thresholds(), inp.schedule())

@@ -132,3 +132,58 @@ def staging_entities(canonical: DataFrame) -> DataFrame:
 def with_source_ts(canonical: DataFrame) -> DataFrame:
     """Rows that carry a producer header time."""
     return canonical.where(F.col("source_header_ts_utc").isNotNull())
+
+
+# Reference SQL (DuckDB) over the ``audit_lines`` table: every line with its
+# parsed fields and a flag telling whether it meets the canonical contract.
+AUDIT_PARSED_SQL = r"""
+audit_json AS (
+  SELECT raw, filename, file_row_number, load_ts, try_cast(raw AS JSON) AS j
+  FROM audit_lines
+),
+audit_typed AS (
+  SELECT *,
+    json_type(j) AS top_kind,
+    json_type(j -> '$.fetch_ts') AS fetch_kind,
+    json_type(j -> '$.feed_type') AS feed_kind,
+    json_type(j -> '$.source_header_ts') AS header_kind,
+    j ->> '$.fetch_ts' AS fetch_text
+  FROM audit_json
+),
+audit_parsed AS (
+  SELECT *,
+    CASE WHEN fetch_kind = 'VARCHAR'
+          AND regexp_full_match(fetch_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)')
+         THEN try_cast(replace(fetch_text, ',', '.') AS TIMESTAMPTZ) END AS fetch_tz,
+    CASE WHEN header_kind IN ('UBIGINT', 'BIGINT')
+         THEN try_cast(j ->> '$.source_header_ts' AS BIGINT) END AS header_s
+  FROM audit_typed
+),
+audit_checked AS (
+  SELECT *,
+    (j IS NOT NULL AND top_kind = 'OBJECT'
+     AND fetch_tz IS NOT NULL
+     AND feed_kind = 'VARCHAR'
+     AND (header_kind IS NULL OR header_kind = 'NULL'
+          OR (header_s IS NOT NULL AND header_s BETWEEN -62135596800 AND 253402300799))) AS is_good
+  FROM audit_parsed
+),
+canonical AS (
+  SELECT
+    j ->> '$.feed_type' AS feed_type,
+    j ->> '$.entity_id' AS entity_id,
+    fetch_tz AS fetch_ts_tz,
+    fetch_tz AT TIME ZONE 'UTC' AS fetch_ts_utc,
+    to_timestamp(header_s) AS source_header_ts_tz,
+    to_timestamp(header_s) AT TIME ZONE 'UTC' AS source_header_ts_utc,
+    load_ts AT TIME ZONE 'UTC' AS load_ts_utc,
+    load_ts, filename, file_row_number, raw
+  FROM audit_checked
+  WHERE is_good
+)"""
+
+CANONICAL_ENTITIES_SQL = "WITH " + AUDIT_PARSED_SQL + "\nSELECT * FROM canonical"
+
+BAD_AUDIT_LINES_SQL = "WITH " + AUDIT_PARSED_SQL + """
+SELECT raw, filename, file_row_number, load_ts, 'bad line' AS reason
+FROM audit_checked WHERE NOT is_good"""

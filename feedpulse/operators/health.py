@@ -227,3 +227,36 @@ def ingestion_lag(canonical: DataFrame) -> DataFrame:
         F.max("fetch_ts_utc").alias("latest_fetch_ts_utc"),
         F.max("source_header_ts_utc").alias("latest_source_ts_utc"),
     ).withColumn("seconds_ingestion_lag", seconds_between("latest_source_ts_utc", "latest_fetch_ts_utc"))
+
+
+def live_status_at_builds(canonical: DataFrame, thresholds: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The live status view replayed at every scheduled build.
+
+    Build ``b`` sees the rows loaded at or before ``build_ts`` and is evaluated
+    at ``now = build_ts``.  Rows are first reduced to one per feed and load
+    time; the per-build state is a running maximum over build order.
+    """
+    from feedpulse.plans.schedule import build_times, carry_to_builds, match_builds
+
+    has_header = F.col("source_header_ts_utc").isNotNull()
+    loads = canonical.groupBy("feed_type", "load_ts_utc").agg(
+        F.max("fetch_ts_utc").alias("latest_fetch_ts_utc"),
+        F.max("source_header_ts_utc").alias("latest_source_ts_utc"),
+        F.max(F.when(has_header, F.col("fetch_ts_utc"))).alias("_fetch_with_header"),
+    )
+    times = build_times(schedule)
+    matched = match_builds(loads, "load_ts_utc", times)
+    values = ["latest_fetch_ts_utc", "latest_source_ts_utc", "_fetch_with_header"]
+    state = carry_to_builds(matched.select("feed_type", "k", *values), ["feed_type"], values, times)
+    builds = schedule.select("build_id", "build_ts")
+    at_builds = state.join(builds, on="build_ts", how="inner")
+    at = F.col("build_ts")
+    snap = at_builds.select(
+        "build_id", "feed_type", "latest_fetch_ts_utc",
+        seconds_between("latest_fetch_ts_utc", at).alias("seconds_since_last_fetch"),
+        "latest_source_ts_utc",
+        seconds_between("latest_source_ts_utc", at).alias("seconds_source_stale"),
+        seconds_between("latest_source_ts_utc", "_fetch_with_header").alias("seconds_ingestion_lag"),
+        at.alias("evaluated_ts_utc"),
+    )
+    return rate(join_thresholds_exact(snap, thresholds), "live").select("build_id", *LIVE_COLUMNS)
