@@ -27,6 +27,7 @@ from feedpulse.operators import metrics as mt
 from feedpulse.operators import monitoring as mon
 from feedpulse.operators import quality as qc
 from feedpulse.operators.facts import FACT_COLUMNS, bucket_rollup as _bucket_rollup, stamp_build
+from feedpulse.plans import builds as bl
 from feedpulse.plans.store import persist
 
 
@@ -271,3 +272,129 @@ def live_status_at_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status view as each scheduled build would have seen it."""
     inp = Inputs(spark, data_dir)
     return hl.live_status_at_builds(inp.canonical(), inp.thresholds(), inp.schedule())
+
+
+# ---------------------------------------------------------------- scheduled builds
+
+def minute_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute facts after replaying every incremental (high-water-mark) build."""
+    inp = Inputs(spark, data_dir)
+    facts, _ = bl.replay_incremental(spark, inp.canonical(), inp.schedule())
+    return facts.read()
+
+
+def health_observed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed health after replaying every incremental build (facts, then health)."""
+    inp = Inputs(spark, data_dir)
+    _, health = bl.replay_incremental(spark, inp.canonical(), inp.schedule(), inp.thresholds())
+    return health.read()
+
+
+def observed_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the modelled build, then run all declared checks on its targets."""
+    inp = Inputs(spark, data_dir)
+    schedule = inp.schedule()
+    facts, health = bl.replay_incremental(spark, inp.canonical(), schedule, inp.thresholds())
+    builds = bl.schedule_of(schedule, "incremental")
+    now = builds[-1].build_ts if builds else DEFAULT_NOW
+    staging = canon.staging_entities(inp.canonical())
+    return qc.contract_report(staging, facts.read(), health.read(), now)
+
+
+def minute_facts_rebuild_48h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute facts after replaying every scheduled 48-hour rebuild."""
+    inp = Inputs(spark, data_dir)
+    facts, _ = bl.replay_rebuilds(spark, inp.canonical(), inp.schedule())
+    return facts.read()
+
+
+def health_asof_rebuild_48h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As-of health after replaying every rebuild (facts window, then health window)."""
+    inp = Inputs(spark, data_dir)
+    _, health = bl.replay_rebuilds(spark, inp.canonical(), inp.schedule(), inp.thresholds())
+    return health.read()
+
+
+def incremental_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where high-water-mark minute facts differ from a full recomputation."""
+    inp = Inputs(spark, data_dir)
+    facts, _ = bl.replay_incremental(spark, inp.canonical(), inp.schedule())
+    return bl.incremental_vs_full(facts.read(), inp.facts())
+
+
+def rebuild_window_rows(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+                        hours: int = REBUILD_HOURS) -> DataFrame:
+    """Canonical rows with a header time inside the 48-hour window ending at ``now``."""
+    rows = bl.rebuild_window(Inputs(spark, data_dir).canonical_dated(), now, hours)
+    return rows.select("feed_type", "entity_id", "fetch_ts_utc", "source_header_ts_utc", "load_ts",
+                       "filename", "file_row_number")
+
+
+def _loaded_by(canonical: DataFrame, ts: _dt.datetime) -> DataFrame:
+    from feedpulse.functions.timeutil import ntz_lit
+    return canonical.where(F.col("load_ts_utc") <= ntz_lit(ts))
+
+
+def _loaded_after(canonical: DataFrame, ts: _dt.datetime) -> DataFrame:
+    from feedpulse.functions.timeutil import ntz_lit
+    return canonical.where(F.col("load_ts_utc") > ntz_lit(ts))
+
+
+def rows_after_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical rows after the newest minute of the target built at the first incremental build."""
+    from feedpulse.operators.facts import minute_facts as facts_of
+    inp = Inputs(spark, data_dir)
+    canonical = inp.canonical()
+    builds = bl.schedule_of(inp.schedule(), "incremental")
+    target = facts_of(_loaded_by(canonical, builds[0].build_ts)) if builds else facts_of(canonical.limit(0))
+    mark = bl.high_water_mark(target)
+    rows = bl.after_high_water_mark(canonical, mark)
+    return rows.select("feed_type", "entity_id", "fetch_ts_utc", "source_header_ts_utc", "load_ts",
+                       "filename", "file_row_number")
+
+
+def _median_incremental_build(schedule: DataFrame) -> _dt.datetime:
+    builds = bl.schedule_of(schedule, "incremental")
+    if not builds:
+        return DEFAULT_NOW
+    times = sorted(b.build_ts for b in builds)
+    return times[(len(times) - 1) // 2]
+
+
+def merge_minute_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert late minute facts into a stored minute-facts table, in place."""
+    from feedpulse.operators.facts import minute_facts as facts_of
+    from feedpulse.plans.tables import KeyedTable
+    from feedpulse.session import new_work_path
+    inp = Inputs(spark, data_dir)
+    canonical = inp.canonical()
+    cut = _median_incremental_build(inp.schedule())
+    built, run_id = _build_stamp()
+    table = KeyedTable(spark, new_work_path(spark, "minute_facts_merge"), bl.FACT_KEYS, "minute_utc")
+    table.write_all(stamp_build(facts_of(_loaded_by(canonical, cut)), built, run_id))
+    updates = stamp_build(facts_of(_loaded_after(canonical, cut)), built, uuid.uuid4().hex)
+    table.upsert(updates)
+    return table.read().select(*FACT_COLUMNS, "model_built_ts_utc", "run_id")
+
+
+def replace_health_window(spark: SparkSession, data_dir: str, hi: _dt.datetime = DEFAULT_NOW,
+                          hours: int = 6) -> DataFrame:
+    """Replace the last ``hours`` of a stored observed-health table with as-of rows."""
+    from feedpulse.plans.tables import KeyedTable
+    from feedpulse.session import new_work_path
+    from feedpulse.operators.metrics import filter_rolling
+    inp = Inputs(spark, data_dir)
+    lo = hi - _dt.timedelta(hours=hours)
+    table = KeyedTable(spark, new_work_path(spark, "health_window"), bl.HEALTH_KEYS, "bucket_start_utc")
+    built, run_id = _build_stamp()
+    table.write_all(_observed(inp, built, run_id))
+    asof = filter_rolling(_asof(inp, hi), hi, hours)
+    new_rows = asof.select(
+        *hl.BUCKET_STATE, *hl.METRIC_COLUMNS,
+        *[F.lit(None).cast("bigint").alias(c) for c in hl.LIMIT_COLUMNS],
+        "health_status", "primary_issue",
+        F.col("created_ts_utc").alias("model_built_ts_utc"),
+        F.lit(None).cast("string").alias("run_id"),
+    )
+    table.replace_window(new_rows, lo, hi)
+    return table.read().select(*hl.OBSERVED_COLUMNS)
