@@ -89,3 +89,15 @@ class Inputs:
             return persist(facts, "minute_facts_all", partition_by=("minute_date",))
 
         return persisted_once(self.spark, ("facts",), path, build).select(*FACT_COLUMNS)
+
+    def decoded(self, include_entities: bool = True) -> DataFrame:
+        """Decoded snapshots (one row per fetch), stored once per session."""
+        from feedpulse.sources.snapshots import decode_snapshots
+
+        path = tables.table_path(self.data_dir, tables.FETCH_SNAPSHOTS)
+
+        def build() -> DataFrame:
+            return persist(decode_snapshots(spread_for_parse(self.snapshots()), include_entities),
+                           "decoded_snapshots")
+
+        return persisted_once(self.spark, ("decoded", include_entities), path, build)

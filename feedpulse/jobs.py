@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import (
-    ACCEPTED_ISSUES, BUCKET_MINUTES, DEFAULT_NOW, EXPECTED_FEEDS, REBUILD_HOURS, RECENT_MINUTES,
+    ACCEPTED_ISSUES, AUDIT_PREFIX, BUCKET_MINUTES, DEFAULT_NOW, EXPECTED_FEEDS, REBUILD_HOURS,
+    RECENT_MINUTES,
 )
 from feedpulse.inputs import Inputs
 from feedpulse.operators import canonical as canon
@@ -28,6 +29,8 @@ from feedpulse.operators import monitoring as mon
 from feedpulse.operators import quality as qc
 from feedpulse.operators.facts import FACT_COLUMNS, bucket_rollup as _bucket_rollup, stamp_build
 from feedpulse.plans import builds as bl
+from feedpulse.sources import audit_files as af
+from feedpulse.sources import snapshots as sn
 from feedpulse.plans.store import persist
 
 
@@ -398,3 +401,38 @@ def replace_health_window(spark: SparkSession, data_dir: str, hi: _dt.datetime =
     )
     table.replace_window(new_rows, lo, hi)
     return table.read().select(*hl.OBSERVED_COLUMNS)
+
+
+# ---------------------------------------------------------------- snapshot ingestion
+
+def decode_snapshot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit record per entity of every decodable snapshot."""
+    recs = sn.audit_records(Inputs(spark, data_dir).decoded())
+    return recs.select("fetch_id", "entity_index", "fetch_ts", "feed_type", "source_header_ts",
+                       "entity_id", "payload")
+
+
+def snapshot_header_ts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.snapshot_header_ts(Inputs(spark, data_dir).decoded(include_entities=False))
+
+
+def audit_object_keys(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PREFIX) -> DataFrame:
+    return sn.audit_object_keys(Inputs(spark, data_dir).snapshots(), prefix)
+
+
+def fetch_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.fetch_error_summary(Inputs(spark, data_dir).decoded(include_entities=False))
+
+
+def ingest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = Inputs(spark, data_dir).decoded(include_entities=False)
+    return sn.ingest_run_status(sn.ingest_outcomes(decoded))
+
+
+def ingest_snapshots(spark: SparkSession, data_dir: str, landing: str | None = None,
+                     prefix: str = AUDIT_PREFIX) -> DataFrame:
+    """Decode every snapshot, land its audit lines by feed and day, report each outcome."""
+    from feedpulse.session import new_work_path
+    decoded = Inputs(spark, data_dir).decoded()
+    af.write_audit_jsonl(decoded, landing or new_work_path(spark, "landing"))
+    return sn.ingest_outcomes(decoded, prefix)
