@@ -100,3 +100,36 @@ def as_local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Workers import the package for the few steps that run Python in tasks.
+    When it is not installed on the executors, a zip of it is added to the
+    context, which distributes it like ``--py-files``.
+    """
+    import importlib.util
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        if app in _SHIPPED:
+            return
+        _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("feedpulse")
+    if spec is None or not pkg_dir:
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="feedpulse-pyfiles-"), "feedpulse.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(target)

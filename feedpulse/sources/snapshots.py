@@ -98,6 +98,9 @@ def _decode_batches(batches: Iterator, include_entities: bool) -> Iterator:
 def decode_snapshots(snapshots: DataFrame, include_entities: bool = True) -> DataFrame:
     """One row per fetch: errors, header time, body size and (optionally) the
     entities as ``(entity_id, payload JSON, audit line JSON)`` in message order."""
+    from feedpulse.session import ship_package
+
+    ship_package(snapshots.sparkSession)
     src = snapshots.select("fetch_id", "run_ts", "feed_type", "body", "fetch_error")
 
     def fn(batches):
