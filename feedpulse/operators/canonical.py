@@ -185,5 +185,15 @@ canonical AS (
 CANONICAL_ENTITIES_SQL = "WITH " + AUDIT_PARSED_SQL + "\nSELECT * FROM canonical"
 
 BAD_AUDIT_LINES_SQL = "WITH " + AUDIT_PARSED_SQL + """
-SELECT raw, filename, file_row_number, load_ts, 'bad line' AS reason
+SELECT raw, filename, file_row_number, load_ts,
+  CASE WHEN j IS NULL OR top_kind <> 'OBJECT' THEN 'not a JSON object'
+       WHEN fetch_kind IS NULL THEN 'fetch_ts missing'
+       WHEN fetch_kind <> 'VARCHAR' THEN 'fetch_ts not a string'
+       WHEN fetch_tz IS NULL THEN 'fetch_ts not ISO-8601 with zone'
+       WHEN feed_kind IS NULL THEN 'feed_type missing'
+       WHEN feed_kind <> 'VARCHAR' THEN 'feed_type not a string'
+       ELSE 'source_header_ts not an integer of epoch seconds' END AS reason
 FROM audit_checked WHERE NOT is_good"""
+
+STAGING_ENTITIES_SQL = "WITH " + AUDIT_PARSED_SQL + """
+SELECT feed_type, entity_id, fetch_ts_utc, source_header_ts_utc, load_ts, raw AS payload FROM canonical"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.timeutil import (
     add_minutes, clock_bucket_start, ntz_lit, seconds_between, trunc_ntz,
 )
-from feedpulse.operators.canonical import with_source_ts
+from feedpulse.operators.canonical import AUDIT_PARSED_SQL, with_source_ts
 
 FACT_COLUMNS = ["minute_utc", "feed_type", "latest_fetch_ts_utc", "latest_source_ts_utc",
                 "seconds_ingestion_lag"]
@@ -62,3 +62,32 @@ def bucket_rollup(facts: DataFrame, minutes: int = 5) -> DataFrame:
         .withColumn("bucket_end_utc", add_minutes("bucket_start_utc", minutes))
         .select(*ROLLUP_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB): minute facts and clock-aligned buckets over ``canonical``.
+MINUTE_FACTS_CTE = """
+facts AS (
+  SELECT date_trunc('minute', fetch_ts_utc) AS minute_utc, feed_type,
+    max(fetch_ts_utc) AS latest_fetch_ts_utc,
+    max(source_header_ts_utc) AS latest_source_ts_utc,
+    date_diff('second', date_trunc('second', max(source_header_ts_utc)),
+              date_trunc('second', max(fetch_ts_utc))) AS seconds_ingestion_lag
+  FROM canonical WHERE source_header_ts_utc IS NOT NULL
+  GROUP BY 1, 2
+)"""
+
+BUCKET_ROLLUP_CTE = """
+rollup AS (
+  SELECT bucket_start_utc, bucket_start_utc + INTERVAL 5 MINUTE AS bucket_end_utc, feed_type,
+    max(latest_fetch_ts_utc) AS latest_fetch_ts_utc, max(latest_source_ts_utc) AS latest_source_ts_utc
+  FROM (SELECT *, date_trunc('hour', minute_utc)
+                  + to_minutes(CAST(5 * floor(minute(minute_utc) / 5) AS BIGINT)) AS bucket_start_utc
+        FROM facts)
+  GROUP BY bucket_start_utc, feed_type
+)"""
+
+
+MINUTE_FACTS_SQL = "WITH " + AUDIT_PARSED_SQL + "," + MINUTE_FACTS_CTE + "\nSELECT * FROM facts"
+
+BUCKET_ROLLUP_SQL = ("WITH " + AUDIT_PARSED_SQL + "," + MINUTE_FACTS_CTE + "," + BUCKET_ROLLUP_CTE
+                     + "\nSELECT * FROM rollup")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from feedpulse.config import BUCKET_MINUTES, DEFAULT_NOW, EXPECTED_FEEDS, REBUILD_HOURS
 from feedpulse.functions import rating
 from feedpulse.functions.timeutil import add_minutes, floor_minute, ntz_lit, seconds_between
-from feedpulse.operators.facts import bucket_rollup, stamp_build
+from feedpulse.operators.canonical import AUDIT_PARSED_SQL
+from feedpulse.operators.facts import BUCKET_ROLLUP_CTE, MINUTE_FACTS_CTE, bucket_rollup, stamp_build
 from feedpulse.operators.joins import join_thresholds_exact, join_thresholds_normalized
 
 METRIC_COLUMNS = ["seconds_since_last_fetch", "seconds_source_stale", "seconds_ingestion_lag"]
@@ -260,3 +261,150 @@ def live_status_at_builds(canonical: DataFrame, thresholds: DataFrame, schedule:
         at.alias("evaluated_ts_utc"),
     )
     return rate(join_thresholds_exact(snap, thresholds), "live").select("build_id", *LIVE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Written the way the question is asked: the as-of state is a literal range
+# join of every bucket with all earlier facts, the brute force that
+# :func:`asof_state` must equal.  ``now`` is 2025-03-06 00:00:00.
+
+def _rating_sql(variant: str) -> tuple[str, str]:
+    fetch = "seconds_since_last_fetch > max_ingestion_staleness_s"
+    source = "seconds_source_stale > max_source_staleness_s"
+    lag = "seconds_ingestion_lag > max_ingestion_lag_s"
+    missing = "max_ingestion_staleness_s IS NULL OR max_source_staleness_s IS NULL OR max_ingestion_lag_s IS NULL"
+    status = f"WHEN {fetch} THEN 'FAIL' WHEN {source} THEN 'FAIL' WHEN {lag} THEN 'WARN' ELSE 'OK' END"
+    issue = f"WHEN {fetch} THEN 'pipeline_stale' WHEN {source} THEN 'source_stale' WHEN {lag} THEN 'ingestion_lag_high'"
+    if variant == "observed":
+        status = f"CASE WHEN {missing} THEN 'FAIL' " + status
+        issue = f"CASE {issue} WHEN {missing} THEN 'missing_thresholds' ELSE NULL END"
+    elif variant == "live":
+        status = "CASE " + status
+        issue = f"CASE {issue} ELSE 'none' END"
+    else:
+        status = "CASE " + status
+        issue = f"CASE {issue} ELSE NULL END"
+    return status, issue
+
+
+_OBS_STATUS, _OBS_ISSUE = _rating_sql("observed")
+_ASOF_STATUS, _ASOF_ISSUE = _rating_sql("asof")
+_LIVE_STATUS, _LIVE_ISSUE = _rating_sql("live")
+
+_SECS = "date_diff('second', date_trunc('second', {a}), date_trunc('second', {b}))"
+
+OBSERVED_CTE = f"""
+observed_metrics AS (
+  SELECT s.*,
+    {_SECS.format(a='latest_fetch_ts_utc', b='bucket_end_utc')} AS seconds_since_last_fetch,
+    {_SECS.format(a='latest_source_ts_utc', b='bucket_end_utc')} AS seconds_source_stale,
+    {_SECS.format(a='latest_source_ts_utc', b='latest_fetch_ts_utc')} AS seconds_ingestion_lag,
+    t.max_ingestion_staleness_s, t.max_source_staleness_s, t.max_ingestion_lag_s
+  FROM rollup s LEFT JOIN feed_thresholds t ON lower(trim(s.feed_type)) = lower(trim(t.feed_type))
+),
+observed AS (
+  SELECT bucket_start_utc, bucket_end_utc, feed_type, latest_fetch_ts_utc, latest_source_ts_utc,
+    seconds_since_last_fetch, seconds_source_stale, seconds_ingestion_lag,
+    max_ingestion_staleness_s, max_source_staleness_s, max_ingestion_lag_s,
+    {_OBS_STATUS} AS health_status, {_OBS_ISSUE} AS primary_issue
+  FROM observed_metrics
+)"""
+
+ASOF_CTE = f"""
+spine AS (
+  SELECT TIMESTAMP '2025-03-04 00:00:00' + to_minutes(5 * i) AS bucket_start_utc,
+         TIMESTAMP '2025-03-04 00:00:00' + to_minutes(5 * i + 5) AS bucket_end_utc
+  FROM range(576) r(i)
+),
+expected_feeds AS (SELECT * FROM (VALUES ('vehicles'), ('trips'), ('alerts')) v(feed_type)),
+asof_state AS (
+  SELECT b.bucket_start_utc, b.bucket_end_utc, f.feed_type,
+    max(m.latest_fetch_ts_utc) AS latest_fetch_ts_utc, max(m.latest_source_ts_utc) AS latest_source_ts_utc
+  FROM spine b CROSS JOIN expected_feeds f
+  LEFT JOIN facts m ON m.feed_type = f.feed_type AND m.minute_utc < b.bucket_end_utc
+  GROUP BY 1, 2, 3
+  HAVING max(m.latest_fetch_ts_utc) IS NOT NULL
+),
+asof_metrics AS (
+  SELECT s.*,
+    {_SECS.format(a='latest_fetch_ts_utc', b='bucket_end_utc')} AS seconds_since_last_fetch,
+    {_SECS.format(a='latest_source_ts_utc', b='bucket_end_utc')} AS seconds_source_stale,
+    {_SECS.format(a='latest_source_ts_utc', b='latest_fetch_ts_utc')} AS seconds_ingestion_lag,
+    t.max_ingestion_staleness_s, t.max_source_staleness_s, t.max_ingestion_lag_s
+  FROM asof_state s JOIN feed_thresholds t ON t.feed_type = s.feed_type
+),
+health AS (
+  SELECT bucket_start_utc, bucket_end_utc, feed_type, latest_fetch_ts_utc, latest_source_ts_utc,
+    seconds_since_last_fetch, seconds_source_stale, seconds_ingestion_lag,
+    {_ASOF_STATUS} AS health_status, {_ASOF_ISSUE} AS primary_issue,
+    TIMESTAMP '2025-03-06 00:00:00' AS created_ts_utc
+  FROM asof_metrics
+)"""
+
+_BASE = "WITH " + AUDIT_PARSED_SQL + "," + MINUTE_FACTS_CTE
+OBSERVED_SQL_BASE = _BASE + "," + BUCKET_ROLLUP_CTE + "," + OBSERVED_CTE
+ASOF_SQL_BASE = _BASE + "," + ASOF_CTE
+
+HEALTH_OBSERVED_SQL = OBSERVED_SQL_BASE + "\nSELECT * FROM observed"
+ASOF_STATE_SQL = ASOF_SQL_BASE + "\nSELECT * FROM asof_state"
+HEALTH_ASOF_SQL = ASOF_SQL_BASE + "\nSELECT * FROM health"
+
+_NOW = "TIMESTAMP '2025-03-06 00:00:00'"
+
+INGESTION_FRESHNESS_SQL = "WITH " + AUDIT_PARSED_SQL + f"""
+SELECT feed_type, max(fetch_ts_utc) AS latest_fetch_ts_utc,
+  {_SECS.format(a='max(fetch_ts_utc)', b=_NOW)} AS seconds_since_last_fetch,
+  {_NOW} AS evaluated_ts_utc
+FROM canonical GROUP BY feed_type"""
+
+SOURCE_FRESHNESS_SQL = "WITH " + AUDIT_PARSED_SQL + f"""
+SELECT feed_type, max(source_header_ts_utc) AS latest_source_ts_utc,
+  {_SECS.format(a='max(source_header_ts_utc)', b=_NOW)} AS seconds_source_stale,
+  {_NOW} AS evaluated_ts_utc
+FROM canonical WHERE source_header_ts_utc IS NOT NULL GROUP BY feed_type"""
+
+INGESTION_LAG_SQL = "WITH " + AUDIT_PARSED_SQL + f"""
+SELECT feed_type, max(fetch_ts_utc) AS latest_fetch_ts_utc, max(source_header_ts_utc) AS latest_source_ts_utc,
+  {_SECS.format(a='max(source_header_ts_utc)', b='max(fetch_ts_utc)')} AS seconds_ingestion_lag
+FROM canonical WHERE source_header_ts_utc IS NOT NULL GROUP BY feed_type"""
+
+LIVE_CTE = f"""
+freshness AS (SELECT feed_type, max(fetch_ts_utc) AS latest_fetch_ts_utc FROM canonical GROUP BY feed_type),
+source AS (SELECT feed_type, max(source_header_ts_utc) AS latest_source_ts_utc
+           FROM canonical WHERE source_header_ts_utc IS NOT NULL GROUP BY feed_type),
+lag AS (SELECT feed_type, {_SECS.format(a='max(source_header_ts_utc)', b='max(fetch_ts_utc)')} AS seconds_ingestion_lag
+        FROM canonical WHERE source_header_ts_utc IS NOT NULL GROUP BY feed_type),
+live_metrics AS (
+  SELECT f.feed_type, f.latest_fetch_ts_utc,
+    {_SECS.format(a='f.latest_fetch_ts_utc', b=_NOW)} AS seconds_since_last_fetch,
+    s.latest_source_ts_utc,
+    {_SECS.format(a='s.latest_source_ts_utc', b=_NOW)} AS seconds_source_stale,
+    l.seconds_ingestion_lag, {_NOW} AS evaluated_ts_utc,
+    t.max_ingestion_staleness_s, t.max_source_staleness_s, t.max_ingestion_lag_s
+  FROM freshness f LEFT JOIN source s USING (feed_type) LEFT JOIN lag l USING (feed_type)
+  JOIN feed_thresholds t ON t.feed_type = f.feed_type
+)"""
+
+FEED_HEALTH_LIVE_SQL = "WITH " + AUDIT_PARSED_SQL + "," + LIVE_CTE + f"""
+SELECT *, {_LIVE_STATUS} AS health_status, {_LIVE_ISSUE} AS primary_issue FROM live_metrics"""
+
+LIVE_STATUS_AT_SCHEDULE_SQL = "WITH " + AUDIT_PARSED_SQL + f""",
+per_build AS (
+  SELECT b.build_id, b.build_ts, c.feed_type,
+    max(c.fetch_ts_utc) AS latest_fetch_ts_utc,
+    max(c.source_header_ts_utc) AS latest_source_ts_utc,
+    max(CASE WHEN c.source_header_ts_utc IS NOT NULL THEN c.fetch_ts_utc END) AS fetch_with_header
+  FROM build_schedule b JOIN canonical c ON c.load_ts_utc <= b.build_ts
+  GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT p.build_id, p.feed_type, p.latest_fetch_ts_utc,
+    {_SECS.format(a='p.latest_fetch_ts_utc', b='p.build_ts')} AS seconds_since_last_fetch,
+    p.latest_source_ts_utc,
+    {_SECS.format(a='p.latest_source_ts_utc', b='p.build_ts')} AS seconds_source_stale,
+    {_SECS.format(a='p.latest_source_ts_utc', b='p.fetch_with_header')} AS seconds_ingestion_lag,
+    p.build_ts AS evaluated_ts_utc,
+    t.max_ingestion_staleness_s, t.max_source_staleness_s, t.max_ingestion_lag_s
+  FROM per_build p JOIN feed_thresholds t ON t.feed_type = p.feed_type
+)
+SELECT *, {_LIVE_STATUS} AS health_status, {_LIVE_ISSUE} AS primary_issue FROM m"""

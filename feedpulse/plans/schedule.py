@@ -59,7 +59,7 @@ def _candidates(times: DataFrame) -> DataFrame:
                  .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     nxt = pts.unionByName(marks).select(
         "hour_key", "_is_mark",
-        F.min(F.struct("build_ts", "k")).over(following).alias("_next"))
+        F.min(F.when(F.col("_is_mark") == 0, F.struct("build_ts", "k"))).over(following).alias("_next"))
     after = nxt.where((F.col("_is_mark") == 1) & F.col("_next").isNotNull()).select(
         "hour_key", F.col("_next.k").alias("k"), F.col("_next.build_ts").alias("build_ts"))
     return own.unionByName(after)
