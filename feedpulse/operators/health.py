@@ -408,3 +408,17 @@ m AS (
   FROM per_build p JOIN feed_thresholds t ON t.feed_type = p.feed_type
 )
 SELECT *, {_LIVE_STATUS} AS health_status, {_LIVE_ISSUE} AS primary_issue FROM m"""
+
+HEALTH_VARIANT_COMPARISON_SQL = (
+    "WITH " + AUDIT_PARSED_SQL + "," + MINUTE_FACTS_CTE + "," + BUCKET_ROLLUP_CTE + "," + OBSERVED_CTE + ","
+    + ASOF_CTE + """
+SELECT coalesce(o.bucket_start_utc, a.bucket_start_utc) AS bucket_start_utc,
+  coalesce(o.feed_type, a.feed_type) AS feed_type,
+  o.health_status AS observed_status, o.primary_issue AS observed_issue,
+  a.health_status AS asof_status, a.primary_issue AS asof_issue,
+  coalesce(o.health_status = a.health_status, false) AS agree
+FROM (SELECT * FROM observed WHERE bucket_start_utc >= TIMESTAMP '2025-03-04 00:00:00'
+                              AND bucket_start_utc < TIMESTAMP '2025-03-06 00:00:00') o
+FULL OUTER JOIN (SELECT * FROM health WHERE bucket_start_utc >= TIMESTAMP '2025-03-04 00:00:00'
+                                       AND bucket_start_utc < TIMESTAMP '2025-03-06 00:00:00') a
+ON o.bucket_start_utc = a.bucket_start_utc AND o.feed_type = a.feed_type""")

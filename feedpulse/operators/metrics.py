@@ -141,3 +141,45 @@ def exclude_time_of_day(health: DataFrame, start: str, end: str,
     else:
         inside = (t >= s) | (t < e)
     return health.where(~inside)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _metrics_select(by: str) -> str:
+    return f"""
+SELECT {by},
+  count(*) AS bucket_count,
+  avg(seconds_since_last_fetch) AS avg_fetch_freshness_s,
+  avg(seconds_ingestion_lag) AS avg_ingestion_lag_s,
+  quantile_cont(seconds_ingestion_lag, 0.95) AS p95_ingestion_lag_s,
+  count(*) FILTER (WHERE health_status = 'FAIL') AS fail_buckets,
+  count(*) FILTER (WHERE health_status = 'WARN') AS warn_buckets
+FROM health"""
+
+
+def _asof_base() -> str:
+    from feedpulse.operators.health import ASOF_SQL_BASE
+    return ASOF_SQL_BASE
+
+
+BUCKET_COUNT_SQL = _asof_base() + "\nSELECT feed_type, count(*) AS bucket_count FROM health GROUP BY feed_type"
+AVG_FETCH_FRESHNESS_S_SQL = _asof_base() + """
+SELECT feed_type, avg(seconds_since_last_fetch) AS avg_fetch_freshness_s FROM health GROUP BY feed_type"""
+AVG_INGESTION_LAG_S_SQL = _asof_base() + """
+SELECT feed_type, avg(seconds_ingestion_lag) AS avg_ingestion_lag_s FROM health GROUP BY feed_type"""
+FAIL_BUCKETS_SQL = _asof_base() + """
+SELECT feed_type, count(*) FILTER (WHERE health_status = 'FAIL') AS fail_buckets FROM health GROUP BY feed_type"""
+WARN_BUCKETS_SQL = _asof_base() + """
+SELECT feed_type, count(*) FILTER (WHERE health_status = 'WARN') AS warn_buckets FROM health GROUP BY feed_type"""
+SEMANTIC_METRIC_QUERY_SQL = _asof_base() + _metrics_select("feed_type, health_status") + \
+    "\nGROUP BY feed_type, health_status"
+METRICS_LAST_N_HOURS_SQL = _asof_base() + _metrics_select("feed_type") + """
+WHERE bucket_start_utc >= TIMESTAMP '2025-03-05 00:00:00' AND bucket_start_utc < TIMESTAMP '2025-03-06 00:00:00'
+GROUP BY feed_type"""
+METRICS_CALENDAR_DAY_SQL = _asof_base() + _metrics_select("feed_type") + """
+WHERE bucket_start_utc >= TIMESTAMP '2025-03-05 00:00:00' AND bucket_start_utc < TIMESTAMP '2025-03-06 00:00:00'
+GROUP BY feed_type"""
+METRICS_EXCLUDING_TIME_OF_DAY_SQL = _asof_base() + _metrics_select("feed_type") + """
+WHERE bucket_start_utc >= TIMESTAMP '2025-03-05 00:00:00' AND bucket_start_utc < TIMESTAMP '2025-03-06 00:00:00'
+  AND NOT (CAST(bucket_start_utc AS TIME) >= TIME '07:00:00' AND CAST(bucket_start_utc AS TIME) < TIME '10:00:00')
+GROUP BY feed_type"""

@@ -338,3 +338,130 @@ def lag_anomaly_scores(facts: DataFrame, z_limit: float = 3.0, min_samples: int
     return scored.select("minute_utc", "feed_type", "seconds_ingestion_lag", "hour_of_day",
                          F.col("profile_median_s").cast("double"), F.col("profile_mad_s").cast("double"),
                          "profile_samples", "robust_z", flag.alias("is_anomaly"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _canonical_base() -> str:
+    from feedpulse.operators.canonical import AUDIT_PARSED_SQL
+    return "WITH " + AUDIT_PARSED_SQL
+
+
+def _asof_base() -> str:
+    from feedpulse.operators.health import ASOF_SQL_BASE
+    return ASOF_SQL_BASE
+
+
+_SECS = "date_diff('second', date_trunc('second', {a}), date_trunc('second', {b}))"
+
+DUPLICATE_AUDIT_LINES_SQL = """
+SELECT filename, file_row_number, count(*) AS loads, count(DISTINCT raw) AS distinct_raw,
+  min(load_ts) AS first_load_ts, max(load_ts) AS last_load_ts
+FROM audit_lines GROUP BY filename, file_row_number HAVING count(*) > 1"""
+
+ENTITIES_PER_FETCH_SQL = _canonical_base() + """,
+lines AS (SELECT DISTINCT ON (filename, file_row_number) * FROM canonical)
+SELECT filename, any_value(feed_type) AS feed_type, any_value(fetch_ts_utc) AS fetch_ts_utc,
+  count(*) AS entities, count(DISTINCT entity_id) AS distinct_ids,
+  count(*) - count(DISTINCT entity_id) - count(*) FILTER (WHERE entity_id IS NULL) AS repeated_rows,
+  count(source_header_ts_utc) AS with_header
+FROM lines GROUP BY filename"""
+
+DUPLICATE_ENTITY_IDS_SQL = _canonical_base() + """,
+lines AS (SELECT DISTINCT ON (filename, file_row_number) * FROM canonical),
+per_file AS (SELECT filename, feed_type, entity_id, count(*) AS occ FROM lines
+             WHERE entity_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1)
+SELECT feed_type, entity_id, count(*) AS snapshots, sum(occ - 1) AS extra_rows, max(occ) AS max_in_snapshot
+FROM per_file GROUP BY feed_type, entity_id"""
+
+LOAD_LATENCY_HOURLY_SQL = _canonical_base() + """,
+loads AS (SELECT filename, load_ts, any_value(feed_type) AS feed_type, max(fetch_ts_tz) AS fetch_ts_tz,
+                 max(fetch_ts_utc) AS fetch_ts_utc FROM canonical GROUP BY filename, load_ts)
+SELECT feed_type, date_trunc('hour', fetch_ts_utc) AS hour_utc, count(*) AS loads,
+  quantile_cont(d, 0.5) AS p50_delay_s, quantile_cont(d, 0.95) AS p95_delay_s, max(d) AS max_delay_s
+FROM (SELECT *, (epoch_us(load_ts) - epoch_us(fetch_ts_tz)) / 1000000.0 AS d FROM loads)
+GROUP BY 1, 2"""
+
+INGEST_VOLUME_HOURLY_SQL = _canonical_base() + """,
+c AS (SELECT *, date_trunc('hour', fetch_ts_utc) AS hour_utc FROM canonical),
+lines AS (SELECT feed_type, hour_utc, filename, file_row_number,
+                 bool_or(source_header_ts_utc IS NULL) AS no_header FROM c GROUP BY 1, 2, 3, 4)
+SELECT v.feed_type, v.hour_utc, l.files, l.lines, v.rows, v.rows - l.lines AS reload_rows,
+  v.distinct_entities, l.no_header_lines
+FROM (SELECT feed_type, hour_utc, count(*) AS rows, count(DISTINCT entity_id) AS distinct_entities
+      FROM c GROUP BY 1, 2) v
+JOIN (SELECT feed_type, hour_utc, count(DISTINCT filename) AS files, count(*) AS lines,
+             count(*) FILTER (WHERE no_header) AS no_header_lines FROM lines GROUP BY 1, 2) l
+USING (feed_type, hour_utc)"""
+
+FETCH_GAPS_SQL = _canonical_base() + f""",
+f AS (SELECT DISTINCT feed_type, fetch_ts_utc FROM canonical),
+p AS (SELECT feed_type, lag(fetch_ts_utc) OVER (PARTITION BY feed_type ORDER BY fetch_ts_utc) AS prev,
+             fetch_ts_utc FROM f)
+SELECT feed_type, prev AS gap_start_utc, fetch_ts_utc AS gap_end_utc,
+  {_SECS.format(a='prev', b='fetch_ts_utc')} AS gap_s
+FROM p WHERE prev IS NOT NULL AND {_SECS.format(a='prev', b='fetch_ts_utc')} > 120"""
+
+FROZEN_PRODUCER_PERIODS_SQL = _canonical_base() + f""",
+f AS (SELECT feed_type, fetch_ts_utc, max(source_header_ts_utc) AS h FROM canonical
+      WHERE source_header_ts_utc IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, lag(h) OVER (PARTITION BY feed_type ORDER BY fetch_ts_utc) AS prev_h FROM f),
+r AS (SELECT *, sum(CASE WHEN prev_h IS NULL OR prev_h <> h THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY feed_type ORDER BY fetch_ts_utc ROWS UNBOUNDED PRECEDING) AS run FROM p),
+g AS (SELECT feed_type, run, any_value(h) AS header_ts_utc, min(fetch_ts_utc) AS first_fetch_utc,
+             max(fetch_ts_utc) AS last_fetch_utc, count(*) AS fetches FROM r GROUP BY 1, 2)
+SELECT feed_type, header_ts_utc, first_fetch_utc, last_fetch_utc, fetches,
+  {_SECS.format(a='first_fetch_utc', b='last_fetch_utc')} AS frozen_s
+FROM g WHERE {_SECS.format(a='first_fetch_utc', b='last_fetch_utc')} >= 300"""
+
+FEED_UPTIME_DAILY_SQL = _asof_base() + """
+SELECT feed_type, CAST(bucket_start_utc AS DATE) AS day, count(*) AS buckets,
+  count(*) FILTER (WHERE health_status = 'OK') AS ok_buckets,
+  count(*) FILTER (WHERE health_status = 'WARN') AS warn_buckets,
+  count(*) FILTER (WHERE health_status = 'FAIL') AS fail_buckets,
+  count(*) FILTER (WHERE health_status = 'OK') / 288.0 AS ok_share
+FROM health GROUP BY 1, 2"""
+
+OUTAGE_EPISODES_SQL = _asof_base() + """,
+o AS (SELECT *, lag(bucket_end_utc) OVER w AS prev_end, lag(health_status <> 'OK') OVER w AS prev_bad
+      FROM health WINDOW w AS (PARTITION BY feed_type ORDER BY bucket_start_utc)),
+s AS (SELECT *, sum(CASE WHEN health_status <> 'OK'
+                          AND NOT (coalesce(prev_bad, false) AND prev_end = bucket_start_utc) THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY feed_type ORDER BY bucket_start_utc ROWS UNBOUNDED PRECEDING) AS ep
+      FROM o),
+bad AS (SELECT * FROM s WHERE health_status <> 'OK'),
+issues AS (SELECT feed_type, ep, primary_issue, count(*) AS n,
+                  CASE primary_issue WHEN 'pipeline_stale' THEN 0 WHEN 'source_stale' THEN 1
+                                     WHEN 'ingestion_lag_high' THEN 2 ELSE 3 END AS rk
+           FROM bad WHERE primary_issue IS NOT NULL GROUP BY 1, 2, 3),
+best AS (SELECT feed_type, ep, arg_min(primary_issue, (-n, rk)) AS main_issue FROM issues GROUP BY 1, 2)
+SELECT b.feed_type, min(bucket_start_utc) AS start_utc, max(bucket_end_utc) AS end_utc, count(*) AS buckets,
+  count(*) FILTER (WHERE health_status = 'FAIL') AS fail_buckets, any_value(best.main_issue) AS main_issue
+FROM bad b LEFT JOIN best USING (feed_type, ep) GROUP BY b.feed_type, b.ep"""
+
+THRESHOLD_SWEEP_SQL = _asof_base() + """,
+c AS (SELECT * FROM (VALUES (15), (30), (60), (120), (300), (600)) v(lag_limit_s)),
+r AS (SELECT h.feed_type, c.lag_limit_s,
+        CASE WHEN h.seconds_since_last_fetch > t.max_ingestion_staleness_s THEN 'FAIL'
+             WHEN h.seconds_source_stale > t.max_source_staleness_s THEN 'FAIL'
+             WHEN h.seconds_ingestion_lag > c.lag_limit_s THEN 'WARN' ELSE 'OK' END AS s
+      FROM health h JOIN feed_thresholds t ON t.feed_type = h.feed_type CROSS JOIN c)
+SELECT feed_type, CAST(lag_limit_s AS BIGINT) AS lag_limit_s,
+  count(*) FILTER (WHERE s = 'OK') AS ok_buckets, count(*) FILTER (WHERE s = 'WARN') AS warn_buckets,
+  count(*) FILTER (WHERE s = 'FAIL') AS fail_buckets
+FROM r GROUP BY 1, 2"""
+
+SUGGEST_THRESHOLDS_SQL = _asof_base() + """
+SELECT feed_type, count(*) AS rows,
+  CAST(greatest(ceil(quantile_cont(seconds_since_last_fetch, 0.99) / 30) * 30, 0) AS BIGINT) AS max_ingestion_staleness_s,
+  CAST(greatest(ceil(quantile_cont(seconds_source_stale, 0.99) / 30) * 30, 0) AS BIGINT) AS max_source_staleness_s,
+  CAST(greatest(ceil(quantile_cont(seconds_ingestion_lag, 0.99) / 30) * 30, 0) AS BIGINT) AS max_ingestion_lag_s
+FROM health GROUP BY feed_type"""
+
+SCHEMA_DRIFT_REPORT_SQL = _canonical_base() + """
+SELECT feed_type, CAST(fetch_ts_utc AS DATE) AS fetch_date,
+  list_sort(list_distinct(json_keys(raw))) AS record_keys,
+  CASE WHEN json_type(raw, '$.payload') = 'OBJECT'
+       THEN list_sort(list_distinct(json_keys(raw, '$.payload'))) ELSE [] END AS payload_keys,
+  count(*) AS lines
+FROM canonical GROUP BY 1, 2, 3, 4"""

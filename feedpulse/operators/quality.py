@@ -124,3 +124,44 @@ def contract_report(staging: DataFrame, minute_facts: DataFrame, health: DataFra
 
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA).withColumn("passed", F.lit(True))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _observed_base() -> str:
+    from feedpulse.operators.health import OBSERVED_SQL_BASE
+    return OBSERVED_SQL_BASE
+
+
+CHECK_NOT_NULL_SQL = _observed_base() + """
+SELECT bucket_start_utc, feed_type, seconds_source_stale FROM observed WHERE seconds_source_stale IS NULL"""
+
+CHECK_ACCEPTED_VALUES_SQL = _observed_base() + """
+SELECT primary_issue AS value, count(*) AS n FROM observed
+WHERE primary_issue IS NOT NULL AND primary_issue NOT IN ('pipeline_stale', 'source_stale', 'ingestion_lag_high')
+GROUP BY primary_issue"""
+
+CHECK_RECENT_SQL = _observed_base() + """
+SELECT CAST(1 AS INTEGER) AS failing
+WHERE NOT EXISTS (SELECT 1 FROM observed WHERE bucket_end_utc >= TIMESTAMP '2025-03-05 23:45:00')"""
+
+
+def _report_sql() -> str:
+    parts = []
+    rel = {"staging": "canonical", "minute_facts": "facts", "health": "observed"}
+    for c in DECLARED_CHECKS:
+        col = c.column
+        if c.test == "not_null":
+            cond = f"{col} IS NULL"
+        else:
+            vals = ", ".join(f"'{v}'" for v in c.values)
+            cond = f"{col} IS NOT NULL AND {col} NOT IN ({vals})"
+        parts.append(f"SELECT '{c.name}' AS check_name, '{c.relation}' AS relation, '{col}' AS column_name, "
+                     f"count(*) FILTER (WHERE {cond}) AS violations FROM {rel[c.relation]}")
+    parts.append("SELECT 'recent_health', 'health', NULL, CASE WHEN count(*) FILTER "
+                 "(WHERE bucket_end_utc >= TIMESTAMP '2025-03-05 23:45:00') = 0 THEN 1 ELSE 0 END FROM observed")
+    body = "\nUNION ALL ".join(parts)
+    return _observed_base() + f"\nSELECT *, violations = 0 AS passed FROM ({body}) r"
+
+
+CONTRACT_REPORT_SQL = _report_sql()
