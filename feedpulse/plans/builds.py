@@ -277,3 +277,92 @@ def rebuild_window(rows: DataFrame, now: _dt.datetime, hours: int = REBUILD_HOUR
     if "fetch_date" in rows.columns:
         out = out.where(F.col("fetch_date").between(F.lit(lo.date()), F.lit(hi.date())))
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Closed forms of the replays, used to test them.  With M_j the newest fetch
+# minute among rows with a header loaded by incremental build j, the mark
+# before build j is M_{j-1} (1970 when empty, minus infinity before the
+# first build); minute m is last rebuilt by the last build whose mark is below
+# m, from the rows loaded by that build.  A rebuilt minute takes the rows
+# loaded by the last rebuild whose window covers it.
+
+def _canonical_base() -> str:
+    from feedpulse.operators.canonical import AUDIT_PARSED_SQL
+    return "WITH " + AUDIT_PARSED_SQL
+
+
+_SECS = "date_diff('second', date_trunc('second', {a}), date_trunc('second', {b}))"
+
+_HEADER_ROWS = """
+hdr AS (SELECT date_trunc('minute', fetch_ts_utc) AS minute_utc, feed_type, fetch_ts_utc,
+               source_header_ts_utc, load_ts_utc FROM canonical WHERE source_header_ts_utc IS NOT NULL)"""
+
+INCREMENTAL_FACTS_CTE = _HEADER_ROWS + """,
+inc_builds AS (SELECT build_ts, row_number() OVER (ORDER BY build_ts, build_id) AS j
+               FROM build_schedule WHERE kind = 'incremental'),
+seen AS (SELECT b.j, b.build_ts, max(h.minute_utc) AS newest
+         FROM inc_builds b LEFT JOIN hdr h ON h.load_ts_utc <= b.build_ts GROUP BY 1, 2),
+marks AS (SELECT b.j, b.build_ts,
+                 CASE WHEN b.j = 1 THEN TIMESTAMP '0001-01-01 00:00:00'
+                      ELSE coalesce(p.newest, TIMESTAMP '1970-01-01 00:00:00') END AS mark_before
+          FROM inc_builds b LEFT JOIN seen p ON p.j = b.j - 1),
+last_build AS (SELECT m.minute_utc, max(k.j) AS j FROM (SELECT DISTINCT minute_utc FROM hdr) m
+               JOIN marks k ON k.mark_before < m.minute_utc GROUP BY 1),
+cutoff AS (SELECT l.minute_utc, k.build_ts FROM last_build l JOIN marks k ON k.j = l.j),
+inc_facts AS (
+  SELECT h.minute_utc, h.feed_type, max(h.fetch_ts_utc) AS latest_fetch_ts_utc,
+    max(h.source_header_ts_utc) AS latest_source_ts_utc,
+    date_diff('second', date_trunc('second', max(h.source_header_ts_utc)),
+              date_trunc('second', max(h.fetch_ts_utc))) AS seconds_ingestion_lag
+  FROM hdr h JOIN cutoff c ON c.minute_utc = h.minute_utc AND h.load_ts_utc <= c.build_ts
+  GROUP BY 1, 2
+)"""
+
+MINUTE_FACTS_INCREMENTAL_SQL = _canonical_base() + "," + INCREMENTAL_FACTS_CTE + "\nSELECT * FROM inc_facts"
+
+MINUTE_FACTS_REBUILD_48H_SQL = _canonical_base() + "," + _HEADER_ROWS + """,
+rb AS (SELECT build_ts, date_trunc('minute', build_ts) AS hi,
+              date_trunc('minute', build_ts) - INTERVAL 48 HOUR AS lo,
+              row_number() OVER (ORDER BY build_ts, build_id) AS j
+       FROM build_schedule WHERE kind = 'rebuild'),
+last_cover AS (SELECT m.minute_utc, max(r.j) AS j FROM (SELECT DISTINCT minute_utc FROM hdr) m
+               JOIN rb r ON m.minute_utc >= r.lo AND m.minute_utc < r.hi GROUP BY 1)
+SELECT h.minute_utc, h.feed_type, max(h.fetch_ts_utc) AS latest_fetch_ts_utc,
+  max(h.source_header_ts_utc) AS latest_source_ts_utc,
+  date_diff('second', date_trunc('second', max(h.source_header_ts_utc)),
+            date_trunc('second', max(h.fetch_ts_utc))) AS seconds_ingestion_lag,
+  any_value(r.build_ts) AS created_ts_utc
+FROM hdr h JOIN last_cover l ON l.minute_utc = h.minute_utc JOIN rb r ON r.j = l.j
+WHERE h.load_ts_utc <= r.build_ts
+GROUP BY 1, 2"""
+
+
+def _diff_sql() -> str:
+    from feedpulse.operators.facts import MINUTE_FACTS_CTE
+    return _canonical_base() + "," + INCREMENTAL_FACTS_CTE + "," + MINUTE_FACTS_CTE + """
+SELECT coalesce(i.minute_utc, f.minute_utc) AS minute_utc, coalesce(i.feed_type, f.feed_type) AS feed_type,
+  i.latest_fetch_ts_utc AS inc_latest_fetch_ts_utc, f.latest_fetch_ts_utc AS full_latest_fetch_ts_utc,
+  i.latest_source_ts_utc AS inc_latest_source_ts_utc, f.latest_source_ts_utc AS full_latest_source_ts_utc,
+  i.seconds_ingestion_lag AS inc_seconds_ingestion_lag, f.seconds_ingestion_lag AS full_seconds_ingestion_lag,
+  CASE WHEN i.minute_utc IS NULL THEN 'missing' WHEN f.minute_utc IS NULL THEN 'extra' ELSE 'changed' END AS diff_kind
+FROM inc_facts i FULL OUTER JOIN facts f ON i.minute_utc = f.minute_utc AND i.feed_type = f.feed_type
+WHERE i.minute_utc IS NULL OR f.minute_utc IS NULL
+   OR i.latest_fetch_ts_utc IS DISTINCT FROM f.latest_fetch_ts_utc
+   OR i.latest_source_ts_utc IS DISTINCT FROM f.latest_source_ts_utc
+   OR i.seconds_ingestion_lag IS DISTINCT FROM f.seconds_ingestion_lag"""
+
+
+INCREMENTAL_VS_REBUILD_DIFF_SQL = _diff_sql()
+
+REBUILD_WINDOW_ROWS_SQL = _canonical_base() + """
+SELECT feed_type, entity_id, fetch_ts_utc, source_header_ts_utc, load_ts, filename, file_row_number
+FROM canonical WHERE source_header_ts_utc IS NOT NULL
+  AND fetch_ts_utc >= TIMESTAMP '2025-03-04 00:00:00' AND fetch_ts_utc < TIMESTAMP '2025-03-06 00:00:00'"""
+
+ROWS_AFTER_HIGH_WATER_MARK_SQL = _canonical_base() + """,
+first_build AS (SELECT min(build_ts) AS b FROM build_schedule WHERE kind = 'incremental'),
+mark AS (SELECT coalesce(max(date_trunc('minute', fetch_ts_utc)), TIMESTAMP '1970-01-01 00:00:00') AS m
+         FROM canonical, first_build WHERE source_header_ts_utc IS NOT NULL AND load_ts_utc <= first_build.b)
+SELECT feed_type, entity_id, fetch_ts_utc, source_header_ts_utc, load_ts, filename, file_row_number
+FROM canonical, mark WHERE source_header_ts_utc IS NOT NULL AND date_trunc('minute', fetch_ts_utc) > mark.m"""
