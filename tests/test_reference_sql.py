@@ -1,0 +1,79 @@
+"""Every job with a reference SQL statement returns exactly the rows DuckDB computes."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedpulse import jobs
+from feedpulse.operators import canonical, facts, health, metrics, monitoring, quality
+from feedpulse.plans import builds
+from feedpulse.sources import snapshots
+from tests.compare import assert_same_rows
+from tests.conftest import duck
+
+STAMPS = ("model_built_ts_utc", "run_id")
+
+CASES = {
+    "canonical_entities": canonical.CANONICAL_ENTITIES_SQL,
+    "bad_audit_lines": canonical.BAD_AUDIT_LINES_SQL,
+    "staging_entities": canonical.STAGING_ENTITIES_SQL,
+    "minute_facts": facts.MINUTE_FACTS_SQL,
+    "bucket_rollup": facts.BUCKET_ROLLUP_SQL,
+    "health_observed": health.HEALTH_OBSERVED_SQL,
+    "asof_state": health.ASOF_STATE_SQL,
+    "health_asof": health.HEALTH_ASOF_SQL,
+    "ingestion_freshness": health.INGESTION_FRESHNESS_SQL,
+    "source_freshness": health.SOURCE_FRESHNESS_SQL,
+    "ingestion_lag": health.INGESTION_LAG_SQL,
+    "feed_health_live": health.FEED_HEALTH_LIVE_SQL,
+    "live_status_at_schedule": health.LIVE_STATUS_AT_SCHEDULE_SQL,
+    "health_variant_comparison": health.HEALTH_VARIANT_COMPARISON_SQL,
+    "bucket_count": metrics.BUCKET_COUNT_SQL,
+    "avg_fetch_freshness_s": metrics.AVG_FETCH_FRESHNESS_S_SQL,
+    "avg_ingestion_lag_s": metrics.AVG_INGESTION_LAG_S_SQL,
+    "fail_buckets": metrics.FAIL_BUCKETS_SQL,
+    "warn_buckets": metrics.WARN_BUCKETS_SQL,
+    "semantic_metric_query": metrics.SEMANTIC_METRIC_QUERY_SQL,
+    "metrics_last_n_hours": metrics.METRICS_LAST_N_HOURS_SQL,
+    "metrics_calendar_day": metrics.METRICS_CALENDAR_DAY_SQL,
+    "metrics_excluding_time_of_day": metrics.METRICS_EXCLUDING_TIME_OF_DAY_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
+    "check_recent": quality.CHECK_RECENT_SQL,
+    "contract_report": quality.CONTRACT_REPORT_SQL,
+    "duplicate_audit_lines": monitoring.DUPLICATE_AUDIT_LINES_SQL,
+    "entities_per_fetch": monitoring.ENTITIES_PER_FETCH_SQL,
+    "duplicate_entity_ids": monitoring.DUPLICATE_ENTITY_IDS_SQL,
+    "load_latency_hourly": monitoring.LOAD_LATENCY_HOURLY_SQL,
+    "ingest_volume_hourly": monitoring.INGEST_VOLUME_HOURLY_SQL,
+    "fetch_gaps": monitoring.FETCH_GAPS_SQL,
+    "frozen_producer_periods": monitoring.FROZEN_PRODUCER_PERIODS_SQL,
+    "feed_uptime_daily": monitoring.FEED_UPTIME_DAILY_SQL,
+    "outage_episodes": monitoring.OUTAGE_EPISODES_SQL,
+    "threshold_sweep": monitoring.THRESHOLD_SWEEP_SQL,
+    "suggest_thresholds": monitoring.SUGGEST_THRESHOLDS_SQL,
+    "schema_drift_report": monitoring.SCHEMA_DRIFT_REPORT_SQL,
+    "minute_facts_incremental": builds.MINUTE_FACTS_INCREMENTAL_SQL,
+    "minute_facts_rebuild_48h": builds.MINUTE_FACTS_REBUILD_48H_SQL,
+    "incremental_vs_rebuild_diff": builds.INCREMENTAL_VS_REBUILD_DIFF_SQL,
+    "rebuild_window_rows": builds.REBUILD_WINDOW_ROWS_SQL,
+    "rows_after_high_water_mark": builds.ROWS_AFTER_HIGH_WATER_MARK_SQL,
+    "audit_object_keys": snapshots.AUDIT_OBJECT_KEYS_SQL,
+}
+
+
+def _check(spark, data_dir: str, name: str) -> None:
+    got = getattr(jobs, name)(spark, data_dir)
+    expected = duck(data_dir).execute(CASES[name]).df()
+    cols = [c for c in got.columns if c not in STAMPS]
+    assert_same_rows(got, expected, cols)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    _check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
