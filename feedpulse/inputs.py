@@ -16,7 +16,7 @@ from feedpulse.operators.canonical import (
     CANONICAL_COLUMNS, QUARANTINE_COLUMNS, parse_audit_lines,
 )
 from feedpulse.operators.facts import FACT_COLUMNS, minute_facts
-from feedpulse.plans.store import persist, persisted_once
+from feedpulse.plans.store import fingerprint, persist, persisted_once
 from feedpulse.session import ensure_utc
 from feedpulse.sources import tables
 
@@ -90,6 +90,13 @@ class Inputs:
 
         return persisted_once(self.spark, ("facts",), path, build).select(*FACT_COLUMNS)
 
+    def replayed(self, kind: str, replay):
+        """Targets of a build replay, run once per session and input version."""
+        audit = tables.table_path(self.data_dir, tables.AUDIT_LINES)
+        others = [tables.table_path(self.data_dir, t) for t in (tables.BUILD_SCHEDULE, tables.FEED_THRESHOLDS)]
+        key = ("replay", kind, *[(p, fingerprint(p)) for p in others])
+        return persisted_once(self.spark, key, audit, replay)
+
     def decoded(self, include_entities: bool = True) -> DataFrame:
         """Decoded snapshots (one row per fetch), stored once per session."""
         from feedpulse.sources.snapshots import decode_snapshots

@@ -279,26 +279,36 @@ def live_status_at_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scheduled builds
 
+def _incremental_targets(inp: Inputs):
+    """The targets after replaying every incremental build (facts, then health),
+    built once per session and input version and then reused."""
+    return inp.replayed("incremental", lambda: bl.replay_incremental(
+        inp.spark, inp.canonical(), inp.schedule(), inp.thresholds()))
+
+
+def _rebuilt_targets(inp: Inputs):
+    """The targets after replaying every 48-hour rebuild, built once per session."""
+    return inp.replayed("rebuild", lambda: bl.replay_rebuilds(
+        inp.spark, inp.canonical(), inp.schedule(), inp.thresholds()))
+
+
 def minute_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute facts after replaying every incremental (high-water-mark) build."""
-    inp = Inputs(spark, data_dir)
-    facts, _ = bl.replay_incremental(spark, inp.canonical(), inp.schedule())
+    facts, _ = _incremental_targets(Inputs(spark, data_dir))
     return facts.read()
 
 
 def health_observed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed health after replaying every incremental build (facts, then health)."""
-    inp = Inputs(spark, data_dir)
-    _, health = bl.replay_incremental(spark, inp.canonical(), inp.schedule(), inp.thresholds())
+    _, health = _incremental_targets(Inputs(spark, data_dir))
     return health.read()
 
 
 def observed_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the modelled build, then run all declared checks on its targets."""
     inp = Inputs(spark, data_dir)
-    schedule = inp.schedule()
-    facts, health = bl.replay_incremental(spark, inp.canonical(), schedule, inp.thresholds())
-    builds = bl.schedule_of(schedule, "incremental")
+    facts, health = _incremental_targets(inp)
+    builds = bl.schedule_of(inp.schedule(), "incremental")
     now = builds[-1].build_ts if builds else DEFAULT_NOW
     staging = canon.staging_entities(inp.canonical())
     return qc.contract_report(staging, facts.read(), health.read(), now)
@@ -306,22 +316,20 @@ def observed_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_facts_rebuild_48h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute facts after replaying every scheduled 48-hour rebuild."""
-    inp = Inputs(spark, data_dir)
-    facts, _ = bl.replay_rebuilds(spark, inp.canonical(), inp.schedule())
+    facts, _ = _rebuilt_targets(Inputs(spark, data_dir))
     return facts.read()
 
 
 def health_asof_rebuild_48h(spark: SparkSession, data_dir: str) -> DataFrame:
     """As-of health after replaying every rebuild (facts window, then health window)."""
-    inp = Inputs(spark, data_dir)
-    _, health = bl.replay_rebuilds(spark, inp.canonical(), inp.schedule(), inp.thresholds())
+    _, health = _rebuilt_targets(Inputs(spark, data_dir))
     return health.read()
 
 
 def incremental_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where high-water-mark minute facts differ from a full recomputation."""
     inp = Inputs(spark, data_dir)
-    facts, _ = bl.replay_incremental(spark, inp.canonical(), inp.schedule())
+    facts, _ = _incremental_targets(inp)
     return bl.incremental_vs_full(facts.read(), inp.facts())
 
 

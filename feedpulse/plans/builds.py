@@ -74,6 +74,28 @@ def visible(deltas: DataFrame, build_ts: _dt.datetime) -> DataFrame:
     return deltas.where(F.col("load_ts_utc") <= ntz_lit(build_ts))
 
 
+def minutes_after(deltas: DataFrame, mark: _dt.datetime) -> DataFrame:
+    """Deltas with a minute after ``mark``; prunes older date partitions when stored by date."""
+    rows = deltas.where(F.col("minute_utc") > ntz_lit(mark))
+    if "minute_date" in deltas.columns:
+        rows = rows.where(F.col("minute_date") >= F.lit(mark.date()))
+    return rows
+
+
+def minutes_within(deltas: DataFrame, lo: _dt.datetime, hi: _dt.datetime) -> DataFrame:
+    """Deltas with ``lo <= minute < hi``; prunes date partitions when stored by date."""
+    rows = deltas.where((F.col("minute_utc") >= ntz_lit(lo)) & (F.col("minute_utc") < ntz_lit(hi)))
+    if "minute_date" in deltas.columns:
+        rows = rows.where(F.col("minute_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    return rows
+
+
+def persist_deltas(canonical: DataFrame) -> DataFrame:
+    """Store load deltas partitioned by the minute's date, so builds prune by date."""
+    deltas = load_deltas(canonical).withColumn("minute_date", F.to_date("minute_utc"))
+    return persist(deltas, "load_deltas", partition_by=("minute_date",))
+
+
 def _max_or_epoch(df: DataFrame, column: str) -> _dt.datetime:
     value = df.agg(F.max(column)).first()[0]
     return value if value is not None else EPOCH
@@ -100,13 +122,14 @@ class IncrementalFacts:
         rows = visible(self.deltas, build.build_ts)
         if self.built:
             mark = _max_or_epoch(self.table.read(), "minute_utc")
-            rows = rows.where(F.col("minute_utc") > ntz_lit(mark))
+            rows = minutes_after(rows, mark)
         facts = facts_from_deltas(rows).withColumns({
             "model_built_ts_utc": ntz_lit(build.build_ts),
             "run_id": F.lit(build.run_id),
         })
         if self.built:
-            self.table.upsert(facts)
+            # every new fact is for a minute after the table's newest: an upsert is an append
+            self.table.append_new_keys(facts)
         else:
             self.table.write_all(facts)
             self.built = True
@@ -132,11 +155,12 @@ class IncrementalHealth:
                                 HEALTH_KEYS, "bucket_start_utc")
         self.built = False
 
-    def run(self, build: Build, facts: DataFrame) -> None:
-        src = facts.select(*FACT_COLUMNS)
+    def run(self, build: Build, facts: "IncrementalFacts") -> None:
         if self.built:
             mark = _max_or_epoch(self.table.read(), "bucket_start_utc")
-            src = src.where(F.col("minute_utc") > ntz_lit(mark))
+            src = facts.table.read_since(mark).select(*FACT_COLUMNS)
+        else:
+            src = facts.read().select(*FACT_COLUMNS)
         rows = hl.health_observed_from_rollup(bucket_rollup(src, self.minutes), self.thresholds,
                                               build.build_ts, build.run_id)
         if self.built:
@@ -153,13 +177,13 @@ def replay_incremental(spark: SparkSession, canonical: DataFrame, schedule: Data
                        thresholds: DataFrame | None = None) -> tuple[IncrementalFacts, IncrementalHealth | None]:
     """Replay every incremental build: minute facts first, then health when
     ``thresholds`` is given."""
-    deltas = persist(load_deltas(canonical), "load_deltas")
+    deltas = persist_deltas(canonical)
     facts = IncrementalFacts(spark, deltas)
     health = IncrementalHealth(spark, thresholds) if thresholds is not None else None
     for build in schedule_of(schedule, "incremental"):
         facts.run(build)
         if health is not None:
-            health.run(build, facts.read())
+            health.run(build, facts)
     return facts, health
 
 
@@ -188,8 +212,7 @@ class RebuiltFacts:
 
     def run(self, build: Build) -> None:
         lo, hi = rebuild_bounds(build.build_ts, self.hours)
-        rows = visible(self.deltas, build.build_ts).where(
-            (F.col("minute_utc") >= ntz_lit(lo)) & (F.col("minute_utc") < ntz_lit(hi)))
+        rows = minutes_within(visible(self.deltas, build.build_ts), lo, hi)
         facts = facts_from_deltas(rows).withColumn("created_ts_utc", ntz_lit(build.build_ts))
         self.table.replace_window(facts, lo, hi)
 
@@ -227,7 +250,7 @@ class RebuiltHealth:
 def replay_rebuilds(spark: SparkSession, canonical: DataFrame, schedule: DataFrame,
                     thresholds: DataFrame | None = None) -> tuple[RebuiltFacts, RebuiltHealth | None]:
     """Replay every rebuild: the minute-facts window first, then health from it."""
-    deltas = persist(load_deltas(canonical), "load_deltas")
+    deltas = persist_deltas(canonical)
     facts = RebuiltFacts(spark, deltas)
     health = RebuiltHealth(spark, thresholds) if thresholds is not None else None
     for build in schedule_of(schedule, "rebuild"):

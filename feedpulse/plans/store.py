@@ -32,7 +32,8 @@ def persist(df: DataFrame, name: str, partition_by: Sequence[str] = (), path: st
     return spark.read.schema(df.schema).parquet(target)
 
 
-def _fingerprint(path: str) -> tuple:
+def fingerprint(path: str) -> tuple:
+    """Size and modification time of a local input, to tell versions apart."""
     local = path[len("file:"):] if path.startswith("file:") else path
     try:
         st = os.stat(local)
@@ -44,7 +45,7 @@ def _fingerprint(path: str) -> tuple:
 def persisted_once(spark: SparkSession, key: tuple, source_path: str,
                    build: Callable[[], DataFrame]) -> DataFrame:
     """Persist ``build()`` once per session, source path and source version."""
-    memo_key = (spark.sparkContext.applicationId, key, source_path, _fingerprint(source_path))
+    memo_key = (spark.sparkContext.applicationId, key, source_path, fingerprint(source_path))
     with _LOCK:
         hit = _MEMO.get(memo_key)
     if hit is not None:
