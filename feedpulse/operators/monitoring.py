@@ -465,3 +465,24 @@ SELECT feed_type, CAST(fetch_ts_utc AS DATE) AS fetch_date,
        THEN list_sort(list_distinct(json_keys(raw, '$.payload'))) ELSE [] END AS payload_keys,
   count(*) AS lines
 FROM canonical GROUP BY 1, 2, 3, 4"""
+
+
+def _facts_base() -> str:
+    from feedpulse.operators.facts import MINUTE_FACTS_CTE
+    return _canonical_base() + "," + MINUTE_FACTS_CTE
+
+
+LAG_ANOMALY_SCORES_SQL = _facts_base() + """,
+prof AS (SELECT feed_type, hour(minute_utc) AS hour_of_day, quantile_cont(seconds_ingestion_lag, 0.5) AS med,
+                count(*) AS n FROM facts GROUP BY 1, 2),
+dev AS (SELECT f.minute_utc, f.feed_type, f.seconds_ingestion_lag, p.hour_of_day, p.med, p.n,
+               abs(f.seconds_ingestion_lag - p.med) AS d
+        FROM facts f JOIN prof p ON p.feed_type = f.feed_type AND p.hour_of_day = hour(f.minute_utc)),
+mad AS (SELECT feed_type, hour_of_day, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY 1, 2),
+z AS (SELECT dev.*, mad.mad,
+             CASE WHEN mad.mad > 0 THEN 0.6745 * (seconds_ingestion_lag - med) / mad.mad ELSE 0.0 END AS z
+      FROM dev JOIN mad USING (feed_type, hour_of_day))
+SELECT minute_utc, feed_type, seconds_ingestion_lag, hour_of_day, CAST(med AS DOUBLE) AS profile_median_s,
+  CAST(mad AS DOUBLE) AS profile_mad_s, n AS profile_samples, CAST(z AS DOUBLE) AS robust_z,
+  abs(z) > 3 AND n >= 10 AS is_anomaly
+FROM z"""

@@ -53,6 +53,7 @@ CASES = {
     "threshold_sweep": monitoring.THRESHOLD_SWEEP_SQL,
     "suggest_thresholds": monitoring.SUGGEST_THRESHOLDS_SQL,
     "schema_drift_report": monitoring.SCHEMA_DRIFT_REPORT_SQL,
+    "lag_anomaly_scores": monitoring.LAG_ANOMALY_SCORES_SQL,
     "minute_facts_incremental": builds.MINUTE_FACTS_INCREMENTAL_SQL,
     "minute_facts_rebuild_48h": builds.MINUTE_FACTS_REBUILD_48H_SQL,
     "incremental_vs_rebuild_diff": builds.INCREMENTAL_VS_REBUILD_DIFF_SQL,
