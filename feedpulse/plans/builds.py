@@ -96,6 +96,10 @@ def persist_deltas(canonical: DataFrame) -> DataFrame:
     return persist(deltas, "load_deltas", partition_by=("minute_date",))
 
 
+def _dates_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:
+    return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def _max_or_epoch(df: DataFrame, column: str) -> _dt.datetime:
     value = df.agg(F.max(column)).first()[0]
     return value if value is not None else EPOCH
@@ -121,7 +125,7 @@ class IncrementalFacts:
     def run(self, build: Build) -> None:
         rows = visible(self.deltas, build.build_ts)
         if self.built:
-            mark = _max_or_epoch(self.table.read(), "minute_utc")
+            mark = self.table.newest() or EPOCH
             rows = minutes_after(rows, mark)
         facts = facts_from_deltas(rows).withColumns({
             "model_built_ts_utc": ntz_lit(build.build_ts),
@@ -157,14 +161,24 @@ class IncrementalHealth:
 
     def run(self, build: Build, facts: "IncrementalFacts") -> None:
         if self.built:
-            mark = _max_or_epoch(self.table.read(), "bucket_start_utc")
+            held = self.table.newest()
+            mark = held or EPOCH
             src = facts.table.read_since(mark).select(*FACT_COLUMNS)
         else:
             src = facts.read().select(*FACT_COLUMNS)
         rows = hl.health_observed_from_rollup(bucket_rollup(src, self.minutes), self.thresholds,
                                               build.build_ts, build.run_id)
         if self.built:
-            self.table.upsert(rows)
+            # new buckets start between the mark's and the newest fact's date
+            # (collected instead while the target is still empty)
+            newest = facts.table.newest()
+            if held is None:
+                dates = None
+            elif newest is None or newest <= mark:
+                dates = []
+            else:
+                dates = _dates_between(mark.date(), newest.date())
+            self.table.upsert(rows, dates)
         else:
             self.table.write_all(rows)
             self.built = True
