@@ -94,7 +94,7 @@ class Inputs:
         """Targets of a build replay, run once per session and input version."""
         audit = tables.table_path(self.data_dir, tables.AUDIT_LINES)
         others = [tables.table_path(self.data_dir, t) for t in (tables.BUILD_SCHEDULE, tables.FEED_THRESHOLDS)]
-        key = ("replay", kind, *[(p, fingerprint(p)) for p in others])
+        key = ("replay", kind, *[(p, fingerprint(self.spark, p)) for p in others])
         return persisted_once(self.spark, key, audit, replay)
 
     def decoded(self, include_entities: bool = True) -> DataFrame:

@@ -8,7 +8,6 @@ costs a re-read, not a recomputation from raw input.
 
 from __future__ import annotations
 
-import os
 import threading
 from collections.abc import Callable, Sequence
 
@@ -32,20 +31,27 @@ def persist(df: DataFrame, name: str, partition_by: Sequence[str] = (), path: st
     return spark.read.schema(df.schema).parquet(target)
 
 
-def fingerprint(path: str) -> tuple:
-    """Size and modification time of a local input, to tell versions apart."""
-    local = path[len("file:"):] if path.startswith("file:") else path
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Total size, file count and newest modification time of an input, to
+    tell its versions apart (on any file system Hadoop reads)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
     try:
-        st = os.stat(local)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        newest = 0
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            newest = max(newest, files.next().getModificationTime())
+        return (summary.getLength(), summary.getFileCount(), newest)
+    except Exception:
         return ()
 
 
 def persisted_once(spark: SparkSession, key: tuple, source_path: str,
                    build: Callable[[], DataFrame]) -> DataFrame:
     """Persist ``build()`` once per session, source path and source version."""
-    memo_key = (spark.sparkContext.applicationId, key, source_path, fingerprint(source_path))
+    memo_key = (spark.sparkContext.applicationId, key, source_path, fingerprint(spark, source_path))
     with _LOCK:
         hit = _MEMO.get(memo_key)
     if hit is not None:
