@@ -375,6 +375,54 @@ WHERE h.load_ts_utc <= r.build_ts
 GROUP BY 1, 2"""
 
 
+
+def _rebuilt_health_sql() -> str:
+    # Brute force over builds: the facts target after rebuild j holds, for each
+    # minute, the rows loaded by the last rebuild i <= j whose window covers it;
+    # health at j is the as-of state over that target on j's spine; a row of
+    # build j survives unless a later window covers its bucket start.
+    from feedpulse.operators.health import _ASOF_ISSUE, _ASOF_STATUS
+    feeds = ", ".join(f"('{f}')" for f in EXPECTED_FEEDS)
+    n = REBUILD_HOURS * 60 // BUCKET_MINUTES
+    return _canonical_base() + "," + _HEADER_ROWS + f""",
+rb AS (SELECT build_ts, date_trunc('minute', build_ts) AS hi,
+              date_trunc('minute', build_ts) - INTERVAL {REBUILD_HOURS} HOUR AS lo,
+              row_number() OVER (ORDER BY build_ts, build_id) AS j
+       FROM build_schedule WHERE kind = 'rebuild'),
+mins AS (SELECT DISTINCT minute_utc FROM hdr),
+cover AS (SELECT b.j, m.minute_utc, max(r.j) AS i
+          FROM rb b JOIN rb r ON r.j <= b.j JOIN mins m ON m.minute_utc >= r.lo AND m.minute_utc < r.hi
+          GROUP BY 1, 2),
+facts_at AS (SELECT c.j, h.minute_utc, h.feed_type, max(h.fetch_ts_utc) AS latest_fetch_ts_utc,
+                    max(h.source_header_ts_utc) AS latest_source_ts_utc
+             FROM cover c JOIN rb r ON r.j = c.i
+             JOIN hdr h ON h.minute_utc = c.minute_utc AND h.load_ts_utc <= r.build_ts
+             GROUP BY 1, 2, 3),
+spine AS (SELECT r.j, r.build_ts, r.lo + to_minutes({BUCKET_MINUTES} * t.i) AS bucket_start_utc,
+                 r.lo + to_minutes({BUCKET_MINUTES} * t.i + {BUCKET_MINUTES}) AS bucket_end_utc
+          FROM rb r, range({n}) t(i)),
+expected_feeds AS (SELECT * FROM (VALUES {feeds}) v(feed_type)),
+state AS (SELECT s.j, s.build_ts, s.bucket_start_utc, s.bucket_end_utc, f.feed_type,
+                 max(m.latest_fetch_ts_utc) AS latest_fetch_ts_utc,
+                 max(m.latest_source_ts_utc) AS latest_source_ts_utc
+          FROM spine s CROSS JOIN expected_feeds f
+          LEFT JOIN facts_at m ON m.j = s.j AND m.feed_type = f.feed_type AND m.minute_utc < s.bucket_end_utc
+          GROUP BY 1, 2, 3, 4, 5 HAVING max(m.latest_fetch_ts_utc) IS NOT NULL),
+metrics AS (SELECT s.*,
+              {_SECS.format(a='latest_fetch_ts_utc', b='bucket_end_utc')} AS seconds_since_last_fetch,
+              {_SECS.format(a='latest_source_ts_utc', b='bucket_end_utc')} AS seconds_source_stale,
+              {_SECS.format(a='latest_source_ts_utc', b='latest_fetch_ts_utc')} AS seconds_ingestion_lag,
+              t.max_ingestion_staleness_s, t.max_source_staleness_s, t.max_ingestion_lag_s
+            FROM state s JOIN feed_thresholds t ON t.feed_type = s.feed_type)
+SELECT bucket_start_utc, bucket_end_utc, feed_type, latest_fetch_ts_utc, latest_source_ts_utc,
+  seconds_since_last_fetch, seconds_source_stale, seconds_ingestion_lag,
+  {_ASOF_STATUS} AS health_status, {_ASOF_ISSUE} AS primary_issue, build_ts AS created_ts_utc
+FROM metrics x
+WHERE NOT EXISTS (SELECT 1 FROM rb r WHERE r.j > x.j AND x.bucket_start_utc >= r.lo AND x.bucket_start_utc < r.hi)"""
+
+
+HEALTH_ASOF_REBUILD_48H_SQL = _rebuilt_health_sql()
+
 def _diff_sql() -> str:
     from feedpulse.operators.facts import MINUTE_FACTS_CTE
     return _canonical_base() + "," + INCREMENTAL_FACTS_CTE + "," + MINUTE_FACTS_CTE + """

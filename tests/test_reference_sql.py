@@ -56,6 +56,7 @@ CASES = {
     "lag_anomaly_scores": monitoring.LAG_ANOMALY_SCORES_SQL,
     "minute_facts_incremental": builds.MINUTE_FACTS_INCREMENTAL_SQL,
     "minute_facts_rebuild_48h": builds.MINUTE_FACTS_REBUILD_48H_SQL,
+    "health_asof_rebuild_48h": builds.HEALTH_ASOF_REBUILD_48H_SQL,
     "incremental_vs_rebuild_diff": builds.INCREMENTAL_VS_REBUILD_DIFF_SQL,
     "rebuild_window_rows": builds.REBUILD_WINDOW_ROWS_SQL,
     "rows_after_high_water_mark": builds.ROWS_AFTER_HIGH_WATER_MARK_SQL,
@@ -78,3 +79,29 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+def test_rebuilt_health_over_several_misaligned_rebuilds(spark, sf001, tmp_path):
+    """Rebuilds whose 48-hour windows overlap on misaligned five-minute grids:
+    the first sees no loads yet, the third misses the latest loads, and the
+    last window starts inside the data, so rows of two builds survive side by
+    side.  The replay equals the brute force."""
+    con = duck(sf001)
+    for t in ("audit_lines", "fetch_snapshots", "feed_thresholds"):
+        con.execute(f"COPY (SELECT * FROM {t}) TO '{tmp_path}/{t}.parquet' (FORMAT parquet)")
+    minutes = con.execute(facts.MINUTE_FACTS_SQL).df()["minute_utc"]
+    # the last window below starts at 23:33 on this day, inside the data
+    assert str(minutes.min()) < "2025-03-05 23:33:00" < str(minutes.max())
+    con.execute(f"""COPY (SELECT * FROM (VALUES
+        (1, TIMESTAMP '2025-03-05 20:02:13', 'rebuild'),
+        (2, TIMESTAMP '2025-03-05 23:41:17', 'rebuild'),
+        (3, TIMESTAMP '2025-03-06 12:07:41', 'rebuild'),
+        (4, TIMESTAMP '2025-03-07 23:33:27', 'rebuild'),
+        (5, TIMESTAMP '2025-03-06 12:00:00', 'incremental')) v(build_id, build_ts, kind))
+        TO '{tmp_path}/build_schedule.parquet' (FORMAT parquet)""")
+    data_dir = str(tmp_path)
+    for name in ("minute_facts_rebuild_48h", "health_asof_rebuild_48h"):
+        got = getattr(jobs, name)(spark, data_dir)
+        expected = duck(data_dir).execute(CASES[name]).df()
+        assert expected["created_ts_utc"].nunique() == 2
+        assert_same_rows(got, expected, got.columns)
