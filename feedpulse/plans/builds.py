@@ -321,8 +321,8 @@ def rebuild_window(rows: DataFrame, now: _dt.datetime, hours: int = REBUILD_HOUR
 # minute among rows with a header loaded by incremental build j, the mark
 # before build j is M_{j-1} (1970 when empty, minus infinity before the
 # first build); minute m is last rebuilt by the last build whose mark is below
-# m, from the rows loaded by that build.  A rebuilt minute takes the rows
-# loaded by the last rebuild whose window covers it.
+# m, from the rows loaded by that build, which also stamps it.  A rebuilt
+# minute takes the rows loaded by the last rebuild whose window covers it.
 
 def _canonical_base() -> str:
     from feedpulse.operators.canonical import AUDIT_PARSED_SQL
@@ -336,22 +336,23 @@ hdr AS (SELECT date_trunc('minute', fetch_ts_utc) AS minute_utc, feed_type, fetc
                source_header_ts_utc, load_ts_utc FROM canonical WHERE source_header_ts_utc IS NOT NULL)"""
 
 INCREMENTAL_FACTS_CTE = _HEADER_ROWS + """,
-inc_builds AS (SELECT build_ts, row_number() OVER (ORDER BY build_ts, build_id) AS j
+inc_builds AS (SELECT build_id, build_ts, row_number() OVER (ORDER BY build_ts, build_id) AS j
                FROM build_schedule WHERE kind = 'incremental'),
 seen AS (SELECT b.j, b.build_ts, max(h.minute_utc) AS newest
          FROM inc_builds b LEFT JOIN hdr h ON h.load_ts_utc <= b.build_ts GROUP BY 1, 2),
-marks AS (SELECT b.j, b.build_ts,
+marks AS (SELECT b.j, b.build_id, b.build_ts,
                  CASE WHEN b.j = 1 THEN TIMESTAMP '0001-01-01 00:00:00'
                       ELSE coalesce(p.newest, TIMESTAMP '1970-01-01 00:00:00') END AS mark_before
           FROM inc_builds b LEFT JOIN seen p ON p.j = b.j - 1),
 last_build AS (SELECT m.minute_utc, max(k.j) AS j FROM (SELECT DISTINCT minute_utc FROM hdr) m
                JOIN marks k ON k.mark_before < m.minute_utc GROUP BY 1),
-cutoff AS (SELECT l.minute_utc, k.build_ts FROM last_build l JOIN marks k ON k.j = l.j),
+cutoff AS (SELECT l.minute_utc, k.build_id, k.build_ts FROM last_build l JOIN marks k ON k.j = l.j),
 inc_facts AS (
   SELECT h.minute_utc, h.feed_type, max(h.fetch_ts_utc) AS latest_fetch_ts_utc,
     max(h.source_header_ts_utc) AS latest_source_ts_utc,
     date_diff('second', date_trunc('second', max(h.source_header_ts_utc)),
-              date_trunc('second', max(h.fetch_ts_utc))) AS seconds_ingestion_lag
+              date_trunc('second', max(h.fetch_ts_utc))) AS seconds_ingestion_lag,
+    any_value(c.build_ts) AS model_built_ts_utc, any_value('incremental-' || c.build_id) AS run_id
   FROM hdr h JOIN cutoff c ON c.minute_utc = h.minute_utc AND h.load_ts_utc <= c.build_ts
   GROUP BY 1, 2
 )"""

@@ -12,6 +12,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck
 
 STAMPS = ("model_built_ts_utc", "run_id")
+# jobs whose reference SQL also states the build stamps
+STAMPED = {"minute_facts_incremental"}
 
 CASES = {
     "canonical_entities": canonical.CANONICAL_ENTITIES_SQL,
@@ -67,7 +69,7 @@ CASES = {
 def _check(spark, data_dir: str, name: str) -> None:
     got = getattr(jobs, name)(spark, data_dir)
     expected = duck(data_dir).execute(CASES[name]).df()
-    cols = [c for c in got.columns if c not in STAMPS]
+    cols = [c for c in got.columns if name in STAMPED or c not in STAMPS]
     assert_same_rows(got, expected, cols)
 
 
