@@ -377,6 +377,48 @@ GROUP BY 1, 2"""
 
 
 
+def _incremental_health_sql() -> str:
+    # Brute force over builds: the facts target after build j holds minute m
+    # from the last build i <= j whose mark is below m.  The health target
+    # always covers the buckets of every fact written so far (the first build
+    # rates them all, each later one every fact after its mark), so its mark
+    # before build j is the bucket of the newest fact after build j - 1.  A
+    # bucket keeps what the last build that recomputed it wrote.
+    from feedpulse.operators.health import _OBS_ISSUE, _OBS_STATUS, OBSERVED_CTE
+    bucket = (f"date_trunc('hour', f.minute_utc) + to_minutes(CAST({BUCKET_MINUTES} * "
+              f"floor(minute(f.minute_utc) / {BUCKET_MINUTES}) AS BIGINT))")
+    return _canonical_base() + "," + INCREMENTAL_FACTS_CTE + f""",
+fact_rows AS (SELECT b.j, m.minute_utc, max(k.j) AS i
+              FROM marks b JOIN marks k ON k.j <= b.j
+              JOIN (SELECT DISTINCT minute_utc FROM hdr) m ON k.mark_before < m.minute_utc
+              GROUP BY 1, 2),
+facts_at AS (SELECT r.j, h.minute_utc, h.feed_type, max(h.fetch_ts_utc) AS latest_fetch_ts_utc,
+                    max(h.source_header_ts_utc) AS latest_source_ts_utc
+             FROM fact_rows r JOIN marks k ON k.j = r.i
+             JOIN hdr h ON h.minute_utc = r.minute_utc AND h.load_ts_utc <= k.build_ts
+             GROUP BY 1, 2, 3),
+hmarks AS (SELECT b.j, (SELECT max({bucket}) FROM facts_at f WHERE f.j = b.j - 1) AS hmark FROM marks b),
+written AS (SELECT f.j, {bucket} AS bucket_start_utc, f.feed_type,
+                   max(f.latest_fetch_ts_utc) AS latest_fetch_ts_utc,
+                   max(f.latest_source_ts_utc) AS latest_source_ts_utc
+            FROM facts_at f JOIN hmarks h ON h.j = f.j
+            WHERE h.j = 1 OR f.minute_utc > coalesce(h.hmark, TIMESTAMP '1970-01-01 00:00:00')
+            GROUP BY 1, 2, 3),
+last_write AS (SELECT bucket_start_utc, feed_type, max(j) AS j FROM written GROUP BY 1, 2),
+rollup AS (SELECT w.bucket_start_utc, w.bucket_start_utc + INTERVAL {BUCKET_MINUTES} MINUTE AS bucket_end_utc,
+                  w.feed_type, w.latest_fetch_ts_utc, w.latest_source_ts_utc,
+                  k.build_ts AS model_built_ts_utc, 'incremental-' || k.build_id AS run_id
+           FROM written w JOIN last_write l USING (j, bucket_start_utc, feed_type) JOIN marks k ON k.j = w.j),
+{OBSERVED_CTE.strip()}
+SELECT bucket_start_utc, bucket_end_utc, feed_type, latest_fetch_ts_utc, latest_source_ts_utc,
+  seconds_since_last_fetch, seconds_source_stale, seconds_ingestion_lag,
+  max_ingestion_staleness_s, max_source_staleness_s, max_ingestion_lag_s,
+  {_OBS_STATUS} AS health_status, {_OBS_ISSUE} AS primary_issue, model_built_ts_utc, run_id
+FROM observed_metrics"""
+
+
+HEALTH_OBSERVED_INCREMENTAL_SQL = _incremental_health_sql()
+
 def _rebuilt_health_sql() -> str:
     # Brute force over builds: the facts target after rebuild j holds, for each
     # minute, the rows loaded by the last rebuild i <= j whose window covers it;

@@ -13,7 +13,7 @@ from tests.conftest import duck
 
 STAMPS = ("model_built_ts_utc", "run_id")
 # jobs whose reference SQL also states the build stamps
-STAMPED = {"minute_facts_incremental"}
+STAMPED = {"minute_facts_incremental", "health_observed_incremental"}
 
 CASES = {
     "canonical_entities": canonical.CANONICAL_ENTITIES_SQL,
@@ -57,6 +57,7 @@ CASES = {
     "schema_drift_report": monitoring.SCHEMA_DRIFT_REPORT_SQL,
     "lag_anomaly_scores": monitoring.LAG_ANOMALY_SCORES_SQL,
     "minute_facts_incremental": builds.MINUTE_FACTS_INCREMENTAL_SQL,
+    "health_observed_incremental": builds.HEALTH_OBSERVED_INCREMENTAL_SQL,
     "minute_facts_rebuild_48h": builds.MINUTE_FACTS_REBUILD_48H_SQL,
     "health_asof_rebuild_48h": builds.HEALTH_ASOF_REBUILD_48H_SQL,
     "incremental_vs_rebuild_diff": builds.INCREMENTAL_VS_REBUILD_DIFF_SQL,
