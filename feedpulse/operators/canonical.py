@@ -134,7 +134,7 @@ def with_source_ts(canonical: DataFrame) -> DataFrame:
     return canonical.where(F.col("source_header_ts_utc").isNotNull())
 
 
-# Reference SQL (DuckDB) over the ``audit_lines`` table: every line with its
+# DuckDB SQL of the same result over the ``audit_lines`` table: every line with its
 # parsed fields and a flag telling whether it meets the canonical contract.
 AUDIT_PARSED_SQL = r"""
 audit_json AS (

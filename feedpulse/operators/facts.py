@@ -64,7 +64,7 @@ def bucket_rollup(facts: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): minute facts and clock-aligned buckets over ``canonical``.
+# DuckDB SQL of the same result: minute facts and clock-aligned buckets over ``canonical``.
 MINUTE_FACTS_CTE = """
 facts AS (
   SELECT date_trunc('minute', fetch_ts_utc) AS minute_utc, feed_type,

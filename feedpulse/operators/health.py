@@ -263,7 +263,7 @@ def live_status_at_builds(canonical: DataFrame, thresholds: DataFrame, schedule:
     return rate(join_thresholds_exact(snap, thresholds), "live").select("build_id", *LIVE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # Written the way the question is asked: the as-of state is a literal range
 # join of every bucket with all earlier facts, the brute force that
 # :func:`asof_state` must equal.  ``now`` is 2025-03-06 00:00:00.

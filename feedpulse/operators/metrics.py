@@ -143,7 +143,7 @@ def exclude_time_of_day(health: DataFrame, start: str, end: str,
     return health.where(~inside)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 def _metrics_select(by: str) -> str:
     return f"""

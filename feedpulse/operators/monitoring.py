@@ -340,7 +340,7 @@ def lag_anomaly_scores(facts: DataFrame, z_limit: float = 3.0, min_samples: int
                          "profile_samples", "robust_z", flag.alias("is_anomaly"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 def _canonical_base() -> str:
     from feedpulse.operators.canonical import AUDIT_PARSED_SQL

@@ -126,7 +126,7 @@ def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA).withColumn("passed", F.lit(True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 def _observed_base() -> str:
     from feedpulse.operators.health import OBSERVED_SQL_BASE

@@ -316,7 +316,7 @@ def rebuild_window(rows: DataFrame, now: _dt.datetime, hours: int = REBUILD_HOUR
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # Closed forms of the replays, used to test them.  With M_j the newest fetch
 # minute among rows with a header loaded by incremental build j, the mark
 # before build j is M_{j-1} (1970 when empty, minus infinity before the

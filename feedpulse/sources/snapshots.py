@@ -184,7 +184,7 @@ def fetch_error_summary(decoded: DataFrame) -> DataFrame:
         F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"))
 
 
-# Reference SQL (DuckDB) over ``fetch_snapshots``: landing date and key of each fetch.
+# DuckDB SQL of the same result over ``fetch_snapshots``: landing date and key of each fetch.
 AUDIT_OBJECT_KEYS_SQL = """
 SELECT fetch_id, CAST(substr(run_ts, 1, 10) AS DATE) AS dt,
   'gtfsrt/' || feed_type || '/dt=' || substr(run_ts, 1, 10) || '/' || feed_type || '_' || run_ts || '.jsonl' AS object_key

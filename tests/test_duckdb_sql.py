@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the rows DuckDB computes."""
+"""Every job with a DuckDB statement of its result returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck
 
 STAMPS = ("model_built_ts_utc", "run_id")
-# jobs whose reference SQL also states the build stamps
+# jobs whose DuckDB statement also gives the build stamps
 STAMPED = {"minute_facts_incremental", "health_observed_incremental"}
 
 CASES = {
@@ -75,12 +75,12 @@ def _check(spark, data_dir: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     _check(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 
