@@ -118,3 +118,31 @@ def test_asof_rebuild_from_stored_facts(spark):
     assert {r.created_ts_utc for r in health.read().collect()} == {T2}
     direct = hl.health_asof(spark, facts.read(), default_thresholds(spark), T2)
     assert sorted(health.read().collect()) == sorted(direct.collect())
+
+
+def test_newest_key_follows_every_kind_of_write(spark):
+    """The newest time key measured during writes equals a scan after each change."""
+    day = _dt.datetime(2025, 1, 1)
+
+    def rows(*minutes):
+        return spark.createDataFrame([(day + _dt.timedelta(minutes=m), "vehicles", m) for m in minutes],
+                                     "minute_utc timestamp_ntz, feed_type string, v bigint")
+
+    table = KeyedTable(spark, new_work_path(spark, "newest"), ["minute_utc", "feed_type"], "minute_utc")
+
+    def scanned():
+        return table.read().agg(F.max("minute_utc")).first()[0]
+
+    table.write_all(rows(1, 2, 3))
+    assert table.newest() == scanned() == day + _dt.timedelta(minutes=3)
+    table.append_new_keys(rows(1500, 1501))
+    assert table.newest() == scanned() == day + _dt.timedelta(minutes=1501)
+    table.upsert(rows(2, 3000))
+    assert table.newest() == scanned() == day + _dt.timedelta(minutes=3000)
+    table.upsert(rows(4, 5), dates=[day.date()])
+    assert table.newest() == scanned() == day + _dt.timedelta(minutes=3000)
+    # a window replacement can remove the newest row: the next read scans
+    table.replace_window(rows(10), day + _dt.timedelta(minutes=2000), day + _dt.timedelta(minutes=4000))
+    assert table.newest() == scanned() == day + _dt.timedelta(minutes=1501)
+    table.write_all(rows(1).limit(0))
+    assert table.newest() is None and scanned() is None
