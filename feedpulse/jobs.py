@@ -249,6 +249,11 @@ def feed_uptime_daily(spark: SparkSession, data_dir: str, now: _dt.datetime = DE
     return mon.feed_uptime_daily(_asof(Inputs(spark, data_dir), now))
 
 
+def feed_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed's live status changed across the scheduled builds, and for how long."""
+    return mon.feed_status_transitions(live_status_at_schedule(spark, data_dir))
+
+
 def outage_episodes(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
     return mon.outage_episodes(_asof(Inputs(spark, data_dir), now))
 

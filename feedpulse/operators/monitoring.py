@@ -279,6 +279,26 @@ def health_variant_comparison(observed: DataFrame, asof: DataFrame, now: _dt.dat
                        "asof_status", "asof_issue", agree.alias("agree"))
 
 
+def feed_status_transitions(live_at_builds: DataFrame) -> DataFrame:
+    """Per feed, the scheduled builds at which the live status changed.
+
+    The first evaluation of a feed opens its first state (no ``from_status``);
+    each state lasts until the build of the next change, or is still current.
+    A feed has one row per build, so the ordered window per feed is bounded by
+    the schedule, not the data.
+    """
+    order = ["evaluated_ts_utc", "build_id"]
+    w = Window.partitionBy("feed_type").orderBy(*order)
+    rows = live_at_builds.select("feed_type", "build_id", "evaluated_ts_utc", "health_status", "primary_issue")
+    rows = rows.withColumn("from_status", F.lag("health_status").over(w))
+    changes = rows.where(F.col("from_status").isNull() | (F.col("from_status") != F.col("health_status")))
+    changes = changes.withColumn("held_until_utc", F.lead("evaluated_ts_utc").over(w))
+    return changes.select(
+        "feed_type", "build_id", F.col("evaluated_ts_utc").alias("changed_at_utc"), "from_status",
+        F.col("health_status").alias("to_status"), "primary_issue", "held_until_utc",
+        seconds_between("evaluated_ts_utc", "held_until_utc").alias("held_s"))
+
+
 LAG_CANDIDATES = (15, 30, 60, 120, 300, 600)
 
 
@@ -486,3 +506,19 @@ SELECT minute_utc, feed_type, seconds_ingestion_lag, hour_of_day, CAST(med AS DO
   CAST(mad AS DOUBLE) AS profile_mad_s, n AS profile_samples, CAST(z AS DOUBLE) AS robust_z,
   abs(z) > 3 AND n >= 10 AS is_anomaly
 FROM z"""
+
+
+def _transitions_sql() -> str:
+    from feedpulse.operators.health import LIVE_STATUS_AT_SCHEDULE_SQL
+    return "WITH live AS (" + LIVE_STATUS_AT_SCHEDULE_SQL + f"""),
+p AS (SELECT *, lag(health_status) OVER (PARTITION BY feed_type ORDER BY evaluated_ts_utc, build_id) AS from_status
+      FROM live),
+c AS (SELECT *, lead(evaluated_ts_utc) OVER (PARTITION BY feed_type ORDER BY evaluated_ts_utc, build_id)
+                  AS held_until_utc
+      FROM p WHERE from_status IS NULL OR from_status <> health_status)
+SELECT feed_type, build_id, evaluated_ts_utc AS changed_at_utc, from_status, health_status AS to_status,
+  primary_issue, held_until_utc, {_SECS.format(a='evaluated_ts_utc', b='held_until_utc')} AS held_s
+FROM c"""
+
+
+FEED_STATUS_TRANSITIONS_SQL = _transitions_sql()

@@ -52,6 +52,7 @@ CASES = {
     "frozen_producer_periods": monitoring.FROZEN_PRODUCER_PERIODS_SQL,
     "feed_uptime_daily": monitoring.FEED_UPTIME_DAILY_SQL,
     "outage_episodes": monitoring.OUTAGE_EPISODES_SQL,
+    "feed_status_transitions": monitoring.FEED_STATUS_TRANSITIONS_SQL,
     "threshold_sweep": monitoring.THRESHOLD_SWEEP_SQL,
     "suggest_thresholds": monitoring.SUGGEST_THRESHOLDS_SQL,
     "schema_drift_report": monitoring.SCHEMA_DRIFT_REPORT_SQL,
