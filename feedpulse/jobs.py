@@ -217,6 +217,10 @@ def duplicate_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.duplicate_entity_ids(Inputs(spark, data_dir).canonical())
 
 
+def vehicle_position_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.vehicle_position_lag(Inputs(spark, data_dir).canonical())
+
+
 def load_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.load_latency_hourly(Inputs(spark, data_dir).canonical())
 

@@ -94,6 +94,34 @@ def duplicate_entity_ids(canonical: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_position_lag(canonical: DataFrame, stale_s: int = 300) -> DataFrame:
+    """Per feed and fetch hour: how far vehicles' own timestamps trail the snapshot header.
+
+    A fresh header over vehicles whose own reports trail far behind means stale
+    vehicles, not a stale feed.  Lag is the header time minus the payload's
+    vehicle timestamp in whole seconds (negative when a vehicle reports ahead
+    of the header; a zero timestamp counts as unset).  Reloaded lines count
+    once; only lines with both times are kept, before the dedup shuffle.
+    """
+    vts = F.expr("try_cast(get_json_object(raw, '$.payload.vehicle.timestamp') AS BIGINT)")
+    header_s = F.unix_seconds(F.col("source_header_ts_utc").cast("timestamp"))
+    rows = canonical.where(F.col("source_header_ts_utc").isNotNull()).select(
+        *LINE_KEY, "feed_type", "fetch_ts_utc",
+        (header_s - F.nullif(vts, F.lit(0))).alias("lag_s"),
+        F.get_json_object("raw", "$.payload.vehicle.vehicle.id").alias("vehicle_id"),
+    ).where(F.col("lag_s").isNotNull())
+    lines = _distinct_lines(rows, "feed_type", "fetch_ts_utc", "lag_s", "vehicle_id")
+    return lines.groupBy("feed_type", trunc_ntz("hour", "fetch_ts_utc").alias("hour_utc")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("vehicle_id").cast("bigint").alias("vehicles"),
+        F.percentile("lag_s", F.lit(0.5)).alias("p50_lag_s"),
+        F.percentile("lag_s", F.lit(0.95)).alias("p95_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.count_if(F.col("lag_s") > stale_s).cast("bigint").alias("stale_rows"),
+        F.count_if(F.col("lag_s") < 0).cast("bigint").alias("ahead_rows"),
+    )
+
+
 def load_latency_hourly(canonical: DataFrame) -> DataFrame:
     """Per feed and fetch hour: delay from fetch to load over file loads."""
     loads = canonical.groupBy("filename", "load_ts").agg(
@@ -522,3 +550,15 @@ FROM c"""
 
 
 FEED_STATUS_TRANSITIONS_SQL = _transitions_sql()
+
+VEHICLE_POSITION_LAG_SQL = _canonical_base() + """,
+v AS (SELECT filename, file_row_number, any_value(feed_type) AS feed_type, any_value(fetch_ts_utc) AS fetch_ts_utc,
+        any_value(CAST(epoch(source_header_ts_utc) AS BIGINT)
+                  - nullif(TRY_CAST(json_extract_string(raw, '$.payload.vehicle.timestamp') AS BIGINT), 0)) AS lag_s,
+        any_value(json_extract_string(raw, '$.payload.vehicle.vehicle.id')) AS vehicle_id
+      FROM canonical WHERE source_header_ts_utc IS NOT NULL GROUP BY 1, 2)
+SELECT feed_type, date_trunc('hour', fetch_ts_utc) AS hour_utc, count(*) AS rows,
+  count(DISTINCT vehicle_id) AS vehicles, quantile_cont(lag_s, 0.5) AS p50_lag_s,
+  quantile_cont(lag_s, 0.95) AS p95_lag_s, max(lag_s) AS max_lag_s,
+  count(*) FILTER (WHERE lag_s > 300) AS stale_rows, count(*) FILTER (WHERE lag_s < 0) AS ahead_rows
+FROM v WHERE lag_s IS NOT NULL GROUP BY 1, 2"""

@@ -47,6 +47,7 @@ CASES = {
     "entities_per_fetch": monitoring.ENTITIES_PER_FETCH_SQL,
     "duplicate_entity_ids": monitoring.DUPLICATE_ENTITY_IDS_SQL,
     "load_latency_hourly": monitoring.LOAD_LATENCY_HOURLY_SQL,
+    "vehicle_position_lag": monitoring.VEHICLE_POSITION_LAG_SQL,
     "ingest_volume_hourly": monitoring.INGEST_VOLUME_HOURLY_SQL,
     "fetch_gaps": monitoring.FETCH_GAPS_SQL,
     "frozen_producer_periods": monitoring.FROZEN_PRODUCER_PERIODS_SQL,
