@@ -32,18 +32,20 @@ def persist(df: DataFrame, name: str, partition_by: Sequence[str] = (), path: st
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Total size, file count and newest modification time of an input, to
-    tell its versions apart (on any file system Hadoop reads)."""
+    """Size and modification times of an input and its direct children, to
+    tell its versions apart.
+
+    One listing of the top level only, so the cost does not grow with the
+    number of files in a large table.  A file rewritten inside an existing
+    partition folder of an object store (which keeps no folder times) is not
+    seen; read such an input under a new path or in a new session.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     try:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        summary = fs.getContentSummary(p)
-        newest = 0
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            newest = max(newest, files.next().getModificationTime())
-        return (summary.getLength(), summary.getFileCount(), newest)
+        entries = [fs.getFileStatus(p), *fs.listStatus(p)]
+        return tuple(sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
     except Exception:
         return ()
 
