@@ -146,3 +146,15 @@ def test_newest_key_follows_every_kind_of_write(spark):
     assert table.newest() == scanned() == day + _dt.timedelta(minutes=1501)
     table.write_all(rows(1).limit(0))
     assert table.newest() is None and scanned() is None
+
+
+def test_fingerprint_changes_when_a_folder_gains_a_file(spark):
+    from feedpulse.plans.store import fingerprint
+
+    root = new_work_path(spark, "fingerprinted")
+    spark.range(3).write.parquet(root)
+    before = fingerprint(spark, root)
+    assert before and fingerprint(spark, root) == before
+    spark.range(2).write.mode("append").parquet(root)
+    assert fingerprint(spark, root) != before
+    assert fingerprint(spark, root + "-missing") == ()
