@@ -43,21 +43,24 @@ def _hot_digests(texts: DataFrame, partitions: int) -> list[str]:
 
 
 def _sorted_by_content(docs: DataFrame, id_col: str, text_col: str, carried: Column) -> tuple[DataFrame, list[str]]:
-    """Rows ``id, chars, content, spread, carried`` in ranges of ``content``, and the hot digests."""
+    """Rows ``id, chars, content, carried`` in ranges of ``content``, and the hot digests."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_digests(docs.select(F.col(text_col).alias("text")), partitions)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.length(text_col), F.lit(0)).alias("chars"),
                        without_white_space(F.col(text_col)).alias("content"), carried.alias("carried"))
-    spread = F.lit(0)
     if hot:
-        spread = (F.when(F.sha2("content", 256).isin(hot), F.pmod(F.xxhash64("id"), F.lit(4 * partitions)))
-                  .otherwise(0).cast("int"))
-    return rows.withColumn("spread", spread).repartitionByRange(partitions, "content", "spread"), hot
+        rows = rows.withColumn("spread", F.when(F.sha2("content", 256).isin(hot), F.pmod(F.xxhash64("id"), F.lit(4 * partitions)))
+                               .otherwise(0).cast("int"))
+    return rows.repartitionByRange(partitions, *_keys(hot)), hot
 
 
-def _equal() -> WindowSpec:
+def _keys(hot: list[str]) -> list[str]:
+    return ["content", "spread"] if hot else ["content"]
+
+
+def _equal(hot: list[str]) -> WindowSpec:
     """Rows of one text (and, if it is hot, one part of it), the row that stays first."""
-    return Window.partitionBy("content", "spread").orderBy(F.col("chars").desc(), F.col("id"))
+    return Window.partitionBy(*_keys(hot)).orderBy(F.col("chars").desc(), F.col("id"))
 
 
 def _rank() -> Column:
@@ -75,10 +78,10 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``<id_col>, keep_id, group_size, kept, text_sha256``.
     """
     ranged, hot = _sorted_by_content(docs, id_col, text_col, F.lit(None))
-    whole = _equal().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _equal(hot).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = ranged.select(
         "id", F.sha2("content", 256).alias("text_sha256"), F.first(_rank()).over(whole).alias("best"),
-        F.count(F.lit(1)).over(whole).alias("size"), (F.row_number().over(_equal()) == 1).alias("leads"))
+        F.count(F.lit(1)).over(whole).alias("size"), (F.row_number().over(_equal(hot)) == 1).alias("leads"))
     if hot:  # few rows: one for each hot text
         totals = (marked.where(F.col("text_sha256").isin(hot)).groupBy("text_sha256")
                   .agg(F.min("best").alias("all_best"), F.count(F.lit(1)).alias("all_size")))
@@ -92,7 +95,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that :func:`mark_duplicates` marks kept."""
     ranged, hot = _sorted_by_content(docs, id_col, text_col, F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    leads = ranged.withColumn("place", F.row_number().over(_equal())).where("place = 1")
+    leads = ranged.withColumn("place", F.row_number().over(_equal(hot))).where("place = 1")
     if hot:
         leads = leads.withColumn("digest", F.sha2("content", 256)).drop("content")
         totals = leads.where(F.col("digest").isin(hot)).groupBy("digest").agg(F.min(_rank()).alias("best"))
