@@ -30,8 +30,6 @@ class WordIds:
 
     def _learn(self, new: list[str]) -> None:
         """Add the ids of words that hold no space or line feed."""
-        if len(self.words) + len(self.parts) > self.MOST:
-            self.words, self.parts = {}, {}
         plain, other = [], []
         for word in new:
             simple = len(word.split()) == 1 and not any(s in word for s in self.special if s[0] in word)
@@ -55,21 +53,11 @@ class WordIds:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        out = []
-        for words in split:
-            try:
-                ids = [self.words[w] for w in words]
-            except KeyError:
-                self._learn(list({w: None for w in words if w not in self.words}))
-                known = self.words
-                ids = [known[w] if w in known else self._again(w) for w in words]
-            out.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        return out
-
-    def _again(self, word: str) -> tuple[int, ...]:
-        """A word of this text that was known until the kept words were started anew."""
-        self._learn([word])
-        return self.words[word]
+        if len(self.words) + len(self.parts) > self.MOST:
+            self.words, self.parts = {}, {}
+        if new := {w: None for words in split for w in words if w not in self.words}:
+            self._learn(list(new))
+        return [np.fromiter(chain.from_iterable([self.words[w] for w in words]), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=1)
