@@ -160,9 +160,10 @@ class PieceEncoder:
             split.append(self.split(" " + text if text and self.model.leading_space else text))
         if len(self.words) > self.MOST:
             self.words = {}
-        if new := {p: None for parts in split for p in parts if p not in self.words}:
+        if new := set(chain.from_iterable(split)).difference(self.words):
             self._learn(list(new))
-        return [np.fromiter(chain.from_iterable([self.words[p] for p in parts]), np.int32) for parts in split]
+        known = self.words.__getitem__
+        return [np.fromiter(chain.from_iterable(map(known, parts)), np.int32) for parts in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the pieces spell; bytes that are no UTF-8 become U+FFFD."""

@@ -1,63 +1,66 @@
-"""Token ids of whole texts, encoding each distinct word once per task.
+"""Token ids of whole texts, encoding each distinct word once per worker.
 
-For tokenizers of the ``tokenizers`` library whose pre-tokenizer separates words
-at white space: the ids of a text are then those of its words, one after the
-other.  Most words of a corpus are repeats, so a task keeps the ids of the words
-it has met and gives the library only new ones.
+For byte-level tokenizers of the ``tokenizers`` library that cut words out of a text
+with a pattern and drop white space: the ids of a text are then those of its words,
+one after the other.  Most words of a corpus are repeats, so a worker keeps the ids of
+the words it has met and gives the library's model only new ones.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 
 class WordIds:
     """Encodes texts without special tokens added; strings of special tokens count as such."""
 
-    #: Words and parts of words kept before starting anew, which bounds a task's memory.
+    #: Words and parts of words kept before starting anew, which bounds a worker's memory.
     MOST = 1_000_000
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        steps = (json.loads(tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[0]["behavior"] != "Removed" or not steps[0]["invert"]:
+            raise ValueError("the tokenizer must cut out words with one pattern and encode their bytes")
+        self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, tuple[int, ...]] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: Iterable[str]) -> None:
         """Add the ids of words that hold no space or line feed."""
-        plain, other = [], []
+        plain = []
         for word in new:
-            simple = len(word.split()) == 1 and not any(s in word for s in self.special if s[0] in word)
-            (plain if simple else other).append(word)
-        for word in other:
-            self.words[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            if len(word.split()) == 1 and not any(s in word for s in self.special):
+                plain.append(word)
+            else:  # other white space, or a special token
+                self.words[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if not plain:
             return
-        joined = self.tokenizer.normalizer.normalize_str(" ".join(plain))
-        ends = np.cumsum([len(w) + 1 for w in joined.split(" ")])
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
-        owner = np.searchsorted(ends, [at for _, (at, _) in pieces], side="right").tolist()
-        model, parts, found = self.tokenizer.model, self.parts, [()] * len(plain)
-        for (piece, _), word in zip(pieces, owner):
-            ids = parts.get(piece)
-            if ids is None:
-                ids = parts[piece] = tuple(t.id for t in model.tokenize(piece))
-            found[word] += ids
-        self.words.update(zip(plain, found))
+        cut = list(map(self.cut, self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")))
+        parts, tokenize = self.parts, self.tokenizer.model.tokenize
+        for part in set(chain.from_iterable(cut)).difference(parts):
+            parts[part] = tuple([t.id for t in tokenize(part if part.isascii() and part.isprintable() else self.spell(part)[0][0])])
+        self.words.update(zip(plain, [parts[p[0]] if len(p) == 1 else tuple(chain.from_iterable([parts[x] for x in p])) for p in cut]))
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) + len(self.parts) > self.MOST:
             self.words, self.parts = {}, {}
-        if new := {w: None for words in split for w in words if w not in self.words}:
-            self._learn(list(new))
-        return [np.fromiter(chain.from_iterable([self.words[w] for w in words]), np.uint32) for words in split]
+        if new := set(chain.from_iterable(split)).difference(self.words):
+            self._learn(new)
+        known = self.words.__getitem__
+        return [np.fromiter(chain.from_iterable(map(known, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=1)
