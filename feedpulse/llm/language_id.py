@@ -84,16 +84,16 @@ class LanguageModel:
         return _softmax(_vectors(counts, self.idf) @ self.weights.T / self.temperature)
 
 
-def fit_weights(rows: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 5, rate: float = 1.0,
-                l1: float = 0.05, l2: float = 0.01) -> np.ndarray:
-    """Weights by follow-the-regularised-leader, one example at a time."""
-    lead, squares = np.zeros((classes, rows.shape[1]), np.float32), np.zeros((classes, rows.shape[1]), np.float32)
+def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 5,
+                rate: float = 1.0, l1: float = 0.05, l2: float = 0.01) -> np.ndarray:
+    """Weights by follow-the-regularised-leader, one example (places and values of its features) at a time."""
+    lead, squares = np.zeros((classes, FEATURES), np.float32), np.zeros((classes, FEATURES), np.float32)
     weigh = lambda z, n: np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            at = np.flatnonzero(rows[i])
-            x, z, n = rows[i, at], lead[:, at], squares[:, at]
+            at, x = rows[i]
+            z, n = lead[:, at], squares[:, at]
             w = weigh(z, n)
             miss = _softmax(w @ x)
             miss[labels[i]] -= 1
@@ -119,7 +119,9 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
         for batch in batches:
             for text, lang in zip(*batch.columns):
                 if (counts := gram_counts(text.as_py())) is not None:
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([counts.astype("<i4").tobytes()])], ["lang", "counts"])
+                    at = np.flatnonzero(counts)
+                    columns = [lang.as_py(), at.astype("<u2").tobytes(), counts[at].astype("<i8").tobytes()]
+                    yield pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], ["lang", "places", "counts"])
 
     seen = np.zeros(FEATURES + 1)
     for row in (docs.select(F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(frequencies, "feature long, n long")
@@ -129,16 +131,17 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
 
     known = known.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sample = (at_most(known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")), TRAINING_ROWS)
-              .mapInArrow(features, "lang string, counts binary").collect())
+              .mapInArrow(features, "lang string, places binary, counts binary").collect())
     languages = sorted({row.lang for row in sample})
     if not languages:
         return LanguageModel([], idf, np.zeros((0, FEATURES), np.float32))
-    rows = np.stack([_vectors(np.frombuffer(r.counts, "<i4")[None], idf)[0] for r in sample])
+    places = [np.frombuffer(r.places, "<u2") for r in sample]
+    rows = [(at, _vectors(np.frombuffer(r.counts, "<i8")[None], idf[at])[0]) for at, r in zip(places, sample)]
     labels = np.array([languages.index(r.lang) for r in sample])
     held = np.arange(len(rows)) % 5 == 4
-    model = LanguageModel(languages, idf, fit_weights(rows[~held], labels[~held], len(languages)))
+    model = LanguageModel(languages, idf, fit_weights([r for r, h in zip(rows, held) if not h], labels[~held], len(languages)))
     if held.any():
-        scores = rows[held] @ model.weights.T
+        scores = np.stack([model.weights[:, at] @ x for (at, x), h in zip(rows, held) if h])
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(held.sum()), labels[held]] + 1e-9).mean()
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
     return model
