@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -140,7 +141,7 @@ class PieceEncoder:
         self.tokenizer = self.model.tokenizer(whole_texts=False)
         self.clean = self.model.normaliser()
         self.split = re.compile(" *[^ ]+| +" if self.model.splits_at_spaces() else "(?s:.+)").findall
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as bytes, which join faster than numbers
         self.differing = 0
         self.spelled = [bytes([int(p[1:-1], 16)]) if kind == _BYTE else b"" if kind == _CONTROL else p.replace(MARK, " ").encode()
                         for p, _, kind in self.model.pieces]
@@ -149,7 +150,7 @@ class PieceEncoder:
         ours = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         theirs = self.reference.encode(new, num_threads=1)
         self.differing += sum(a != b for a, b in zip(ours, theirs))
-        self.words.update(zip(new, map(tuple, theirs)))
+        self.words.update((word, array("i", ids).tobytes()) for word, ids in zip(new, theirs))
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end marks."""
@@ -163,7 +164,7 @@ class PieceEncoder:
         if new := set(chain.from_iterable(split)).difference(self.words):
             self._learn(list(new))
         known = self.words.__getitem__
-        return [np.fromiter(chain.from_iterable(map(known, parts)), np.int32) for parts in split]
+        return [np.frombuffer(b"".join(map(known, parts)), np.int32) for parts in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the pieces spell; bytes that are no UTF-8 become U+FFFD."""

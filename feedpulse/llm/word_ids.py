@@ -9,6 +9,7 @@ the words it has met and gives the library's model only new ones.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 class WordIds:
     """Encodes texts without special tokens added; strings of special tokens count as such."""
 
-    #: Words and parts of words kept before starting anew, which bounds a worker's memory.
+    #: Words, and parts of words, kept before starting anew, which bounds a worker's memory.
     MOST = 1_000_000
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -33,8 +34,9 @@ class WordIds:
         self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        # ids as bytes, which join faster than numbers
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _learn(self, new: Iterable[str]) -> None:
         """Add the ids of words that hold no space or line feed."""
@@ -43,24 +45,27 @@ class WordIds:
             if len(word.split()) == 1 and not any(s in word for s in self.special):
                 plain.append(word)
             else:  # other white space, or a special token
-                self.words[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+                self.words[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if not plain:
             return
         cut = list(map(self.cut, self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")))
         parts, tokenize = self.parts, self.tokenizer.model.tokenize
         for part in set(chain.from_iterable(cut)).difference(parts):
-            parts[part] = tuple([t.id for t in tokenize(part if part.isascii() and part.isprintable() else self.spell(part)[0][0])])
-        self.words.update(zip(plain, [parts[p[0]] if len(p) == 1 else tuple(chain.from_iterable([parts[x] for x in p])) for p in cut]))
+            found = tokenize(part if part.isascii() and part.isprintable() else self.spell(part)[0][0])
+            parts[part] = array("I", [t.id for t in found]).tobytes()
+        self.words.update(zip(plain, [parts[p[0]] if len(p) == 1 else b"".join([parts[x] for x in p]) for p in cut]))
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) + len(self.parts) > self.MOST:
-            self.words, self.parts = {}, {}
+        if len(self.words) > self.MOST:
+            self.words = {}
+        if len(self.parts) > self.MOST:
+            self.parts = {}
         if new := set(chain.from_iterable(split)).difference(self.words):
             self._learn(new)
         known = self.words.__getitem__
-        return [np.fromiter(chain.from_iterable(map(known, words)), np.uint32) for words in split]
+        return [np.frombuffer(b"".join(map(known, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=1)
