@@ -33,11 +33,6 @@ def to_ntz(c: ColumnOrName) -> Column:
     return col(c).cast("timestamp_ntz")
 
 
-def to_instant(c: ColumnOrName) -> Column:
-    """UTC wall time (``TIMESTAMP_NTZ``) to an instant (``TIMESTAMP``)."""
-    return col(c).cast("timestamp")
-
-
 def trunc_ntz(unit: str, c: ColumnOrName) -> Column:
     """``date_trunc`` that keeps the ``TIMESTAMP_NTZ`` type."""
     return F.date_trunc(unit, col(c)).cast("timestamp_ntz")
@@ -56,11 +51,6 @@ def add_minutes(c: ColumnOrName, minutes: int | Column) -> Column:
     return F.timestamp_add("MINUTE", m, col(c))
 
 
-def add_seconds(c: ColumnOrName, seconds: int | Column) -> Column:
-    s = seconds if isinstance(seconds, Column) else F.lit(int(seconds))
-    return F.timestamp_add("SECOND", s, col(c))
-
-
 def clock_bucket_start(c: ColumnOrName, minutes: int = 5) -> Column:
     """Start of the clock-aligned bucket: the minute cut to a multiple of
     ``minutes`` within its hour."""

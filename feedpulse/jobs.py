@@ -368,7 +368,7 @@ def rows_after_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     builds = bl.schedule_of(inp.schedule(), "incremental")
     target = facts_of(_loaded_by(canonical, builds[0].build_ts)) if builds else facts_of(canonical.limit(0))
     mark = bl.high_water_mark(target)
-    rows = bl.after_high_water_mark(canonical, mark)
+    rows = bl.after_high_water_mark(inp.canonical_dated(), mark)
     return rows.select("feed_type", "entity_id", "fetch_ts_utc", "source_header_ts_utc", "load_ts",
                        "filename", "file_row_number")
 

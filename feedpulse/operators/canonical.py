@@ -5,10 +5,12 @@ An audit line is the JSON record written per entity and fetch::
     {"fetch_ts": "2025-03-05T23:55:46Z", "feed_type": "vehicles",
      "source_header_ts": 1741218900, "entity_id": "V1142", "payload": {...}}
 
-A line is *canonical* when it is a JSON object whose ``feed_type`` is a string,
+A line is *canonical* when it is a JSON object (of a repeated key the last value
+counts) whose ``feed_type`` is a string,
 whose ``fetch_ts`` is an ISO-8601 timestamp string with a zone, and whose
-``source_header_ts`` is absent, null or an integer of epoch seconds.  Every
-other line is quarantined with a reason.  Nothing is filtered or deduplicated:
+``source_header_ts`` is absent, null or an integer of epoch seconds.  An integer
+that no timestamp can hold leaves the header time null.  Every other line is
+quarantined with a reason.  Nothing is filtered or deduplicated:
 a file loaded twice gives its lines twice.
 
 The line is parsed once into a ``VARIANT``; the field checks read the variant's
@@ -29,13 +31,13 @@ CANONICAL_COLUMNS = [
 QUARANTINE_COLUMNS = ["raw", "filename", "file_row_number", "load_ts", "reason"]
 STAGING_COLUMNS = ["feed_type", "entity_id", "fetch_ts_utc", "source_header_ts_utc", "load_ts", "payload"]
 
-# ISO-8601 date-time with an explicit zone: Z or a numeric offset.
-ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# ISO-8601 date-time with an explicit zone (Z or a numeric offset), in extended or basic form.
+ISO_WITH_ZONE = (r"^([0-9]{4})-?([0-9]{2})-?([0-9]{2})[Tt ]([0-9]{2}):?([0-9]{2})(?::?([0-9]{2})([.,][0-9]{1,9})?)?"
+                 r"(?:[Zz]|([+-][0-9]{2})(?::?([0-9]{2}))?)$")
 # JSON text whose first non-blank character opens an object.
 OBJECT_START = r"^[ \t\r\n]*\{"
-# Range of epoch seconds that a timestamp can hold (years 0001 to 9999).
-MIN_EPOCH_S = -62135596800
-MAX_EPOCH_S = 253402300799
+# Epoch seconds that fit a timestamp's 64-bit microseconds; integers beyond have no instant.
+MAX_EPOCH_S = 9223372036854
 
 
 def _field(v: Column, name: str) -> Column:
@@ -65,16 +67,15 @@ def parse_audit_lines(raw: DataFrame) -> DataFrame:
         F.try_variant_get("_v", "$.fetch_ts", "string").alias("_fetch_text"),
         F.try_variant_get("_v", "$.source_header_ts", "bigint").alias("_header_s"),
     )
-    fetch_instant = F.when(
-        F.col("_fetch_text").rlike(ISO_WITH_ZONE),
-        F.expr("try_cast(replace(_fetch_text, ',', '.') as timestamp)"),
-    )
-    header_ok = (
-        F.col("_header_kind").isNull()
-        | (F.col("_header_kind") == "VOID")
-        | ((F.col("_header_kind") == "BIGINT")
-           & F.col("_header_s").between(MIN_EPOCH_S, MAX_EPOCH_S))
-    )
+    part = lambda n: F.regexp_extract("_fetch_text", ISO_WITH_ZONE, n)
+    extended = F.concat(
+        part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"), part(4), F.lit(":"), part(5), F.lit(":"),
+        F.when(part(6) == "", "00").otherwise(part(6)), F.translate(part(7), ",", "."),
+        F.when(part(8) == "", "Z").otherwise(F.concat(part(8), F.lit(":"), F.when(part(9) == "", "00").otherwise(part(9)))))
+    fetch_instant = F.when(F.col("_fetch_text").rlike(ISO_WITH_ZONE), extended.try_cast("timestamp"))
+    # an integer beyond 64 bits has a decimal's type tag, without digits behind the point
+    whole = (F.col("_header_kind") == "BIGINT") | F.col("_header_kind").rlike(r"^DECIMAL\([0-9]+,0\)$")
+    header_ok = F.col("_header_kind").isNull() | (F.col("_header_kind") == "VOID") | whole
     parsed = parsed.withColumn("_fetch_tz", fetch_instant)
     reason = (
         F.when(F.col("_v").isNull() | ~F.col("_is_object"), F.lit("not a JSON object"))
@@ -86,7 +87,7 @@ def parse_audit_lines(raw: DataFrame) -> DataFrame:
         .when(~header_ok, F.lit("source_header_ts not an integer of epoch seconds"))
     )
     header_tz = F.when(
-        (F.col("_header_kind") == "BIGINT") & F.col("_header_s").between(MIN_EPOCH_S, MAX_EPOCH_S),
+        (F.col("_header_kind") == "BIGINT") & F.col("_header_s").between(-MAX_EPOCH_S, MAX_EPOCH_S),
         F.timestamp_seconds(F.col("_header_s")),
     )
     return parsed.select(

@@ -36,15 +36,17 @@ METRICS: dict[str, Callable[[], Column]] = {
 }
 METRIC_ORDER = list(METRICS)
 
-# Other names a question may use for the same metric.
+# Other names that a question may use for a metric.
 SYNONYMS: dict[str, str] = {
     "buckets": "bucket_count", "bucket count": "bucket_count", "count": "bucket_count",
-    "rows": "bucket_count", "number of buckets": "bucket_count",
+    "rows": "bucket_count", "number of buckets": "bucket_count", "intervals": "bucket_count",
+    "count of buckets": "bucket_count",
     "avg freshness": "avg_fetch_freshness_s", "average freshness": "avg_fetch_freshness_s",
     "avg pipeline freshness": "avg_fetch_freshness_s", "avg_pipeline_freshness_s": "avg_fetch_freshness_s",
     "pipeline freshness": "avg_fetch_freshness_s", "freshness": "avg_fetch_freshness_s",
+    "average pipeline freshness": "avg_fetch_freshness_s", "mean freshness": "avg_fetch_freshness_s",
     "avg lag": "avg_ingestion_lag_s", "average lag": "avg_ingestion_lag_s",
-    "avg ingestion lag": "avg_ingestion_lag_s", "ingestion lag": "avg_ingestion_lag_s",
+    "mean lag": "avg_ingestion_lag_s", "avg ingestion lag": "avg_ingestion_lag_s", "ingestion lag": "avg_ingestion_lag_s",
     "p95 lag": "p95_ingestion_lag_s", "p95 ingestion lag": "p95_ingestion_lag_s",
     "95th percentile lag": "p95_ingestion_lag_s", "lag p95": "p95_ingestion_lag_s",
     "fails": "fail_buckets", "fail count": "fail_buckets", "failed buckets": "fail_buckets",
@@ -55,9 +57,12 @@ SYNONYMS: dict[str, str] = {
 
 DIMENSIONS = ("feed_type", "health_status", "primary_issue", "bucket_start_utc", "bucket_end_utc")
 DIMENSION_SYNONYMS: dict[str, str] = {
-    "feed": "feed_type", "status": "health_status", "issue": "primary_issue",
+    "feed": "feed_type", "feed type": "feed_type",
+    "status": "health_status", "health": "health_status",
+    "issue": "primary_issue", "problem": "primary_issue", "failure mode": "primary_issue", "root cause": "primary_issue",
+    "time": "bucket_start_utc", "timestamp": "bucket_start_utc", "start time": "bucket_start_utc",
     "bucket start": "bucket_start_utc", "bucket_start": "bucket_start_utc",
-    "bucket end": "bucket_end_utc", "bucket_end": "bucket_end_utc",
+    "end time": "bucket_end_utc", "bucket end": "bucket_end_utc", "bucket_end": "bucket_end_utc",
 }
 ROW_FACTS = ("seconds_since_last_fetch", "seconds_source_stale", "seconds_ingestion_lag")
 

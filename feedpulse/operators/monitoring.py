@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.config import DEFAULT_NOW, REBUILD_HOURS
@@ -25,16 +25,19 @@ LINE_KEY = ["filename", "file_row_number"]
 # ---------------------------------------------------------------- loads and files
 
 def duplicate_audit_lines(audit: DataFrame) -> DataFrame:
-    """File lines loaded more than once, with load count and first/last load."""
+    """File lines loaded more than once, with load count and first/last load.
+
+    The texts of repeated lines are compared by their SHA-256, so no text is shuffled.
+    """
     return (
-        audit.groupBy(*LINE_KEY)
-        .agg(F.count(F.lit(1)).alias("loads"),
-             F.count_distinct("raw").alias("distinct_raw"),
+        audit.select(*LINE_KEY, "load_ts", F.unhex(F.sha2("raw", 256)).alias("digest"))
+        .groupBy(*LINE_KEY)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("loads"),
+             F.size(F.collect_set("digest")).cast("bigint").alias("distinct_raw"),
              F.min("load_ts").alias("first_load_ts"),
              F.max("load_ts").alias("last_load_ts"))
         .where(F.col("loads") > 1)
-        .select(*LINE_KEY, F.col("loads").cast("bigint"), F.col("distinct_raw").cast("bigint"),
-                "first_load_ts", "last_load_ts")
+        .select(*LINE_KEY, "loads", "distinct_raw", "first_load_ts", "last_load_ts")
     )
 
 
@@ -144,19 +147,20 @@ def ingest_volume_hourly(canonical: DataFrame) -> DataFrame:
     """Hourly files, lines, rows, reload rows, distinct entities and lines without a header."""
     per_line = (
         canonical.select("feed_type", trunc_ntz("hour", "fetch_ts_utc").alias("hour_utc"),
-                         *LINE_KEY, "entity_id", "source_header_ts_utc")
+                         *LINE_KEY, "source_header_ts_utc")
         .groupBy("feed_type", "hour_utc", *LINE_KEY)
         .agg(F.count(F.lit(1)).alias("_rows"),
-             F.any_value("entity_id").alias("entity_id"),
              F.count_if(F.col("source_header_ts_utc").isNull()).alias("_nohdr"))
     )
-    agg = per_line.groupBy("feed_type", "hour_utc").agg(
-        F.count_distinct("filename").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("_rows").alias("rows"),
-        F.count_distinct("entity_id").alias("distinct_entities"),
-        F.count_if(F.col("_nohdr") > 0).alias("no_header_lines"),
-    )
+    per_file = per_line.groupBy("feed_type", "hour_utc", "filename").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_rows").alias("rows"), F.count_if(F.col("_nohdr") > 0).alias("no_header_lines"))
+    agg = per_file.groupBy("feed_type", "hour_utc").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("rows").alias("rows"),
+        F.sum("no_header_lines").alias("no_header_lines"))
+    ids = (canonical.select("feed_type", trunc_ntz("hour", "fetch_ts_utc").alias("hour_utc"), "entity_id").distinct()
+           .groupBy("feed_type", "hour_utc").agg(F.count("entity_id").alias("distinct_entities")))
+    same_hour = F.col("a.feed_type").eqNullSafe(F.col("b.feed_type")) & (F.col("a.hour_utc") == F.col("b.hour_utc"))
+    agg = agg.alias("a").join(ids.alias("b"), same_hour).select("a.*", "b.distinct_entities")
     return agg.select(
         "feed_type", "hour_utc", F.col("files").cast("bigint"), F.col("lines").cast("bigint"),
         F.col("rows").cast("bigint"), (F.col("rows") - F.col("lines")).cast("bigint").alias("reload_rows"),
@@ -207,15 +211,24 @@ def schema_drift_report(canonical: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sequences
 
+def _micros_between(earlier: str, later: str) -> Column:
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    return micros(later) - micros(earlier)
+
+
+def _whole_seconds(earlier: str, later: str) -> Column:
+    return F.floor(_micros_between(earlier, later) / 1_000_000).cast("bigint")
+
+
+
 def fetch_gaps(canonical: DataFrame, gap_s: int = 120) -> DataFrame:
     """Gaps longer than ``gap_s`` between consecutive distinct fetch times of a feed."""
     fetches = canonical.select("feed_type", "fetch_ts_utc").distinct()
     prev = with_previous(fetches, ["feed_type"], "fetch_ts_utc", ["fetch_ts_utc"])
-    gaps = prev.where(F.col("prev_fetch_ts_utc").isNotNull()).select(
-        "feed_type", F.col("prev_fetch_ts_utc").alias("gap_start_utc"),
-        F.col("fetch_ts_utc").alias("gap_end_utc"),
-        seconds_between("prev_fetch_ts_utc", "fetch_ts_utc").alias("gap_s"))
-    return gaps.where(F.col("gap_s") > gap_s)
+    # the limit holds for the exact difference; the column has its whole seconds
+    gaps = prev.where(_micros_between("prev_fetch_ts_utc", "fetch_ts_utc") > gap_s * 1_000_000)
+    return gaps.select("feed_type", F.col("prev_fetch_ts_utc").alias("gap_start_utc"), F.col("fetch_ts_utc").alias("gap_end_utc"),
+                       _whole_seconds("prev_fetch_ts_utc", "fetch_ts_utc").alias("gap_s"))
 
 
 def frozen_producer_periods(canonical: DataFrame, min_s: int = 300) -> DataFrame:
@@ -232,7 +245,7 @@ def frozen_producer_periods(canonical: DataFrame, min_s: int = 300) -> DataFrame
         F.min("fetch_ts_utc").alias("first_fetch_utc"),
         F.max("fetch_ts_utc").alias("last_fetch_utc"),
         F.count(F.lit(1)).cast("bigint").alias("fetches"),
-    ).withColumn("frozen_s", seconds_between("first_fetch_utc", "last_fetch_utc"))
+    ).withColumn("frozen_s", _whole_seconds("first_fetch_utc", "last_fetch_utc"))
     return periods.where(F.col("frozen_s") >= min_s).select(
         "feed_type", "header_ts_utc", "first_fetch_utc", "last_fetch_utc", "fetches", "frozen_s")
 

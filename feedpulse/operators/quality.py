@@ -122,10 +122,6 @@ def contract_report(staging: DataFrame, minute_facts: DataFrame, health: DataFra
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA).withColumn("passed", F.lit(True))
-
-
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 def _observed_base() -> str:

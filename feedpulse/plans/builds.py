@@ -112,26 +112,32 @@ class IncrementalFacts:
 
     First build: all visible facts.  Later builds: mark = newest minute in the
     target over all feeds; facts of visible rows with a fetch minute after the
-    mark are upserted.  Late rows at or before the mark are never picked up.
+    mark are upserted.  Late rows at or before the mark are only picked up within
+    ``lookback`` before it, for which every build computes the facts anew.  A
+    target stored at ``path`` by an earlier process is continued.
     """
 
-    def __init__(self, spark: SparkSession, deltas: DataFrame, path: str | None = None):
+    def __init__(self, spark: SparkSession, deltas: DataFrame, path: str | None = None,
+                 lookback: _dt.timedelta = _dt.timedelta(0)):
         self.spark = spark
         self.deltas = deltas
+        self.lookback = lookback
         self.table = KeyedTable(spark, path or new_work_path(spark, "minute_facts_incremental"),
                                 FACT_KEYS, "minute_utc")
-        self.built = False
+        self.built = self.table.exists()
 
     def run(self, build: Build) -> None:
         rows = visible(self.deltas, build.build_ts)
         if self.built:
             mark = self.table.newest() or EPOCH
-            rows = minutes_after(rows, mark)
+            rows = minutes_after(rows, mark - self.lookback)
         facts = facts_from_deltas(rows).withColumns({
             "model_built_ts_utc": ntz_lit(build.build_ts),
             "run_id": F.lit(build.run_id),
         })
-        if self.built:
+        if self.built and self.lookback:
+            self.table.upsert(facts)
+        elif self.built:
             # every new fact is for a minute after the table's newest: an upsert is an append
             self.table.append_new_keys(facts)
         else:
@@ -147,22 +153,28 @@ class IncrementalHealth:
 
     First build: observed health over the whole facts target.  Later builds:
     mark = newest bucket start in the health target; facts with a minute after
-    the mark are rolled up and rated, then upserted by bucket and feed.
+    the mark are rolled up and rated, then upserted by bucket and feed.  With a
+    ``lookback``, whole buckets are rated anew from that long before the mark.  A
+    target stored at ``path`` by an earlier process is continued.
     """
 
     def __init__(self, spark: SparkSession, thresholds: DataFrame, path: str | None = None,
-                 minutes: int = BUCKET_MINUTES):
+                 minutes: int = BUCKET_MINUTES, lookback: _dt.timedelta = _dt.timedelta(0)):
+        self.lookback = lookback
         self.spark = spark
         self.thresholds = thresholds
         self.minutes = minutes
         self.table = KeyedTable(spark, path or new_work_path(spark, "health_observed_incremental"),
                                 HEALTH_KEYS, "bucket_start_utc")
-        self.built = False
+        self.built = self.table.exists()
 
     def run(self, build: Build, facts: "IncrementalFacts") -> None:
         if self.built:
             held = self.table.newest()
             mark = held or EPOCH
+            if self.lookback:  # just before the start of a bucket, so that its first minute counts
+                width = _dt.timedelta(minutes=self.minutes)
+                mark -= -(-self.lookback // width) * width + _dt.timedelta(microseconds=1)
             src = facts.table.read_since(mark).select(*FACT_COLUMNS)
         else:
             src = facts.read().select(*FACT_COLUMNS)
@@ -218,7 +230,8 @@ class RebuiltFacts:
         self.hours = hours
         self.table = KeyedTable(spark, path or new_work_path(spark, "minute_facts_rebuild"),
                                 FACT_KEYS, "minute_utc")
-        self.table.write_all(self._empty())
+        if not self.table.exists():  # a target stored by an earlier process is continued
+            self.table.write_all(self._empty())
 
     def _empty(self) -> DataFrame:
         return facts_from_deltas(self.deltas.limit(0)).withColumn(
@@ -235,10 +248,16 @@ class RebuiltFacts:
 
 
 class RebuiltHealth:
-    """As-of health whose last 48 hours are rebuilt from the stored minute facts."""
+    """As-of health whose last 48 hours are rebuilt from the stored minute facts.
+
+    The buckets end at the build's minute, or with ``align`` at the last multiple of
+    the bucket width, so that builds at any time share one grid.  A target stored at
+    ``path`` by an earlier process is continued.
+    """
 
     def __init__(self, spark: SparkSession, thresholds: DataFrame, feeds: Sequence[str] = EXPECTED_FEEDS,
-                 path: str | None = None, hours: int = REBUILD_HOURS, minutes: int = BUCKET_MINUTES):
+                 path: str | None = None, hours: int = REBUILD_HOURS, minutes: int = BUCKET_MINUTES, align: bool = False):
+        self.align = align
         self.spark = spark
         self.thresholds = thresholds
         self.feeds = list(feeds)
@@ -246,11 +265,15 @@ class RebuiltHealth:
         self.minutes = minutes
         self.table = KeyedTable(spark, path or new_work_path(spark, "health_asof_rebuild"),
                                 HEALTH_KEYS, "bucket_start_utc")
-        self.started = False
+        self.started = self.table.exists()
 
     def run(self, build: Build, facts: DataFrame) -> None:
-        lo, hi = rebuild_bounds(build.build_ts, self.hours)
-        rows = hl.health_asof(self.spark, facts.select(*FACT_COLUMNS), self.thresholds, build.build_ts,
+        now = build.build_ts
+        if self.align:
+            midnight = now.replace(hour=0, minute=0, second=0, microsecond=0)
+            now -= (now - midnight) % _dt.timedelta(minutes=self.minutes)
+        lo, hi = rebuild_bounds(now, self.hours)
+        rows = hl.health_asof(self.spark, facts.select(*FACT_COLUMNS), self.thresholds, now,
                               self.feeds, self.hours, self.minutes, created_ts=build.build_ts)
         if not self.started:
             self.table.write_all(rows.limit(0))
@@ -301,8 +324,9 @@ def high_water_mark(target: DataFrame, column: str = "minute_utc") -> _dt.dateti
 
 def after_high_water_mark(rows: DataFrame, mark: _dt.datetime, column: str = "fetch_ts_utc") -> DataFrame:
     """Rows with a header time whose ``column`` cut to the minute is after ``mark``."""
-    return rows.where(F.col("source_header_ts_utc").isNotNull()
-                      & (trunc_ntz("minute", column) > ntz_lit(mark)))
+    out = rows.where(F.col("source_header_ts_utc").isNotNull()
+                     & (trunc_ntz("minute", column) > ntz_lit(mark)))
+    return out.where(F.col("fetch_date") >= F.lit(mark.date())) if "fetch_date" in rows.columns else out
 
 
 def rebuild_window(rows: DataFrame, now: _dt.datetime, hours: int = REBUILD_HOURS,

@@ -47,9 +47,10 @@ def build_session(app_name: str = "feedpulse", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent)."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC, and let JSON objects repeat a key (idempotent)."""
+    for name, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name) != value:
+            spark.conf.set(name, value)
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -93,16 +94,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{run_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can touch a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-
 _SHIPPED: set[str] = set()
 
 

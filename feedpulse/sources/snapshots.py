@@ -68,7 +68,7 @@ def _decode_batches(batches: Iterator, include_entities: bool) -> Iterator:
                     msg = feed_message()
                     msg.ParseFromString(bytes(body))
                     ts = int(msg.header.timestamp) if msg.HasField("header") else 0
-                    header_ts = ts if ts else None
+                    header_ts = ts if 0 < ts < 1 << 63 else None  # the field is unsigned; beyond a long is no time
                     pb_bytes = len(body)
                     count = len(msg.entity)
                     if include_entities:

@@ -9,6 +9,7 @@ and multiply joined rows, as a plain join would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.config import DEFAULT_LIMITS
@@ -32,11 +33,12 @@ def default_thresholds(spark: SparkSession) -> DataFrame:
 def thresholds_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered limits CSV.
 
-    The feed name is kept exactly as written (no trimming of spaces, case
-    unchanged) and empty limit fields become null.
+    Columns are matched by their names in the header, in any order.  The feed
+    name is kept exactly as written (no trimming of spaces, case unchanged) and
+    empty limit fields become null.
     """
-    return (
-        spark.read.schema(SCHEMA)
+    text = (
+        spark.read
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -45,6 +47,7 @@ def thresholds_from_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMA.fields])
 
 
 def write_thresholds_csv(limits: DataFrame, path: str) -> None:
