@@ -5,8 +5,8 @@ marker that stands for a space, the pieces with their scores (a unigram model, o
 merges in the order of their scores) and the fallback to bytes.
 
 No piece of a usual model goes on after a space, so a text's ids are those of its
-words.  Each Python worker keeps the ids of words it has met and encodes new ones
-in multithreaded batches.  Every new word is also encoded by the ``sentencepiece``
+words.  Each task keeps the ids of words it has met and encodes new ones in
+multithreaded batches.  Every new word is also encoded by the ``sentencepiece``
 library; if the two ever differ, SentencePiece's ids stand and the word is counted.
 Parity therefore holds for every text, not only for samples.
 """
@@ -132,8 +132,8 @@ _AS_IT_IS = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 class PieceEncoder:
     """Encodes and decodes texts with a SentencePiece model."""
 
-    #: Words kept before starting anew, which bounds a worker's memory.
-    MOST = 1_000_000
+    #: Words kept before starting anew, which bounds a task's memory.
+    MOST = 500_000
 
     def __init__(self, data: bytes) -> None:
         self.model = PieceModel(data)
@@ -174,7 +174,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def _worker_encoder(data: bytes) -> PieceEncoder:
-    """The encoder of this Python worker, which serves one task after another."""
+    """The encoder of this Python worker, built once for all its tasks."""
     return PieceEncoder(data)
 
 
@@ -204,6 +204,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pieces, pa.array(restored)],
                                                  ["id", "n_pieces", "pieces", "restored"])
+        encoder.words = {}  # the worker may idle on while other stages need the memory
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {id_type}, n_pieces int, pieces array<int>, restored boolean").withColumnRenamed("id", id_col)
