@@ -22,9 +22,6 @@ ACCEPTED_FEEDS: tuple[str, ...] = ("vehicles", "trips", "alerts")
 ACCEPTED_STATUSES: tuple[str, ...] = ("OK", "WARN", "FAIL")
 ACCEPTED_ISSUES: tuple[str, ...] = ("pipeline_stale", "source_stale", "ingestion_lag_high")
 
-# Evaluation clock used by the jobs when none is given: the end of the audit span.
-DEFAULT_NOW = _dt.datetime(2025, 3, 6, 0, 0, 0)
-
 # Window and bucket sizes.
 REBUILD_HOURS = 48
 BUCKET_MINUTES = 5

@@ -9,6 +9,8 @@ parse and the minute rollup run once however many reports are built.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ class Inputs:
     def snapshots(self) -> DataFrame:
         return tables.fetch_snapshots(self.spark, self.data_dir)
 
+    def clock(self) -> _dt.datetime:
+        """The time that reports are as of: the last scheduled build, or now if there is none."""
+        last = self.schedule().agg(F.max("build_ts")).first()[0]
+        return last or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
     # persisted derivations ------------------------------------------------
     def parsed(self) -> DataFrame:
         path = tables.table_path(self.data_dir, tables.AUDIT_LINES)

@@ -3,6 +3,8 @@
 Each job takes ``(spark, data_dir)`` – the folder holding the input tables
 (``audit_lines``, ``fetch_snapshots``, ``feed_thresholds``, ``build_schedule``)
 – plus keyword parameters with production defaults, and returns a DataFrame.
+Jobs measured against a clock take ``now``, by default the folder's last scheduled
+build, or the current time where nothing is scheduled.
 Jobs that the pipeline stores (canonical rows, minute facts, health tables,
 build targets) write them below ``spark.checkpoint.dir`` and return the
 stored table.
@@ -12,13 +14,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import (
-    ACCEPTED_ISSUES, AUDIT_PREFIX, BUCKET_MINUTES, DEFAULT_NOW, EXPECTED_FEEDS, REBUILD_HOURS,
+    ACCEPTED_ISSUES, AUDIT_PREFIX, BUCKET_MINUTES, EXPECTED_FEEDS, REBUILD_HOURS,
     RECENT_MINUTES,
 )
 from feedpulse.inputs import Inputs
@@ -34,6 +38,18 @@ from feedpulse.sources import snapshots as sn
 from feedpulse.plans.store import persist
 
 
+def _at_a_time(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job's ``now`` default to :meth:`~feedpulse.inputs.Inputs.clock`."""
+    @wraps(job)
+    def run(*args, **named) -> DataFrame:
+        given = signature(job).bind(*args, **named)
+        if given.arguments.get("now") is None:
+            given.arguments["now"] = Inputs(*given.args[:2]).clock()
+        return job(**given.arguments)
+
+    return run
+
+
 def _build_stamp() -> tuple[_dt.datetime, str]:
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     return now, uuid.uuid4().hex
@@ -58,11 +74,13 @@ def staging_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live
 
-def ingestion_freshness(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def ingestion_freshness(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return hl.ingestion_freshness(Inputs(spark, data_dir).canonical(), now)
 
 
-def source_freshness(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def source_freshness(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return hl.source_freshness(Inputs(spark, data_dir).canonical(), now)
 
 
@@ -70,7 +88,8 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return hl.ingestion_lag(Inputs(spark, data_dir).canonical())
 
 
-def feed_health_live(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def feed_health_live(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Current status of each configured feed at ``now``."""
     inp = Inputs(spark, data_dir)
     return hl.health_live(inp.canonical(), inp.thresholds(), now)
@@ -104,16 +123,18 @@ def health_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*hl.OBSERVED_COLUMNS)
 
 
-def asof_state(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def asof_state(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                feeds: Sequence[str] = EXPECTED_FEEDS) -> DataFrame:
     return hl.asof_state(spark, Inputs(spark, data_dir).facts(), now, feeds)
 
 
-def _asof(inp: Inputs, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+def _asof(inp: Inputs, now: _dt.datetime) -> DataFrame:
     return hl.health_asof(inp.spark, inp.facts(), inp.thresholds(), now)
 
 
-def health_asof(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def health_asof(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """As-of health of every bucket of the 48 hours before ``now``."""
     return _asof(Inputs(spark, data_dir), now)
 
@@ -126,53 +147,62 @@ def _metric(spark: SparkSession, data_dir: str, name: str, now: _dt.datetime, va
     return mt.metrics_by(rows, ["feed_type"], [name])
 
 
-def bucket_count(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def bucket_count(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                  variant: str = "asof") -> DataFrame:
     return _metric(spark, data_dir, "bucket_count", now, variant)
 
 
-def avg_fetch_freshness_s(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def avg_fetch_freshness_s(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                           variant: str = "asof") -> DataFrame:
     return _metric(spark, data_dir, "avg_fetch_freshness_s", now, variant)
 
 
-def avg_ingestion_lag_s(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def avg_ingestion_lag_s(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                         variant: str = "asof") -> DataFrame:
     return _metric(spark, data_dir, "avg_ingestion_lag_s", now, variant)
 
 
-def fail_buckets(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def fail_buckets(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                  variant: str = "asof") -> DataFrame:
     return _metric(spark, data_dir, "fail_buckets", now, variant)
 
 
-def warn_buckets(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def warn_buckets(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                  variant: str = "asof") -> DataFrame:
     return _metric(spark, data_dir, "warn_buckets", now, variant)
 
 
+@_at_a_time
 def semantic_metric_query(spark: SparkSession, data_dir: str, metrics: Sequence[str] | None = tuple(mt.METRIC_ORDER),
                           by: Sequence[str] = ("feed_type", "health_status"), where=None,
-                          now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+                          now: _dt.datetime | None = None) -> DataFrame:
     """Any of the six metrics by any of the five dimensions, with an optional filter."""
     return mt.metric_query(_asof(Inputs(spark, data_dir), now), metrics, by, where)
 
 
+@_at_a_time
 def metrics_last_n_hours(spark: SparkSession, data_dir: str, hours: int = 24,
-                         now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+                         now: _dt.datetime | None = None) -> DataFrame:
     rows = mt.filter_rolling(_asof(Inputs(spark, data_dir), now), now, hours)
     return mt.metrics_by(rows, ["feed_type"])
 
 
-def metrics_calendar_day(spark: SparkSession, data_dir: str, day: _dt.date = _dt.date(2025, 3, 5),
-                         now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
-    rows = mt.filter_calendar_day(_asof(Inputs(spark, data_dir), now), day)
+@_at_a_time
+def metrics_calendar_day(spark: SparkSession, data_dir: str, day: _dt.date | None = None,
+                         now: _dt.datetime | None = None) -> DataFrame:
+    rows = mt.filter_calendar_day(_asof(Inputs(spark, data_dir), now), day or now.date() - _dt.timedelta(days=1))
     return mt.metrics_by(rows, ["feed_type"])
 
 
+@_at_a_time
 def metrics_excluding_time_of_day(spark: SparkSession, data_dir: str, hours: int = 24,
                                   start: str = "07:00", end: str = "10:00",
-                                  now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+                                  now: _dt.datetime | None = None) -> DataFrame:
     rows = mt.filter_rolling(_asof(Inputs(spark, data_dir), now), now, hours)
     return mt.metrics_by(mt.exclude_time_of_day(rows, start, end), ["feed_type"])
 
@@ -189,12 +219,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str, column: str = "pri
     return qc.check_accepted_values(_observed(Inputs(spark, data_dir)), column, values)
 
 
-def check_recent(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def check_recent(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                  minutes: int = RECENT_MINUTES) -> DataFrame:
     return qc.check_recent(_observed(Inputs(spark, data_dir)), now, minutes)
 
 
-def contract_report(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def contract_report(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """All twenty declared checks over staging, minute facts and observed health."""
     inp = Inputs(spark, data_dir)
     return qc.contract_report(canon.staging_entities(inp.canonical()), inp.facts(), _observed(inp), now)
@@ -249,7 +281,8 @@ def frozen_producer_periods(spark: SparkSession, data_dir: str, min_s: int = 300
     return mon.frozen_producer_periods(Inputs(spark, data_dir).canonical(), min_s)
 
 
-def feed_uptime_daily(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def feed_uptime_daily(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return mon.feed_uptime_daily(_asof(Inputs(spark, data_dir), now))
 
 
@@ -258,21 +291,25 @@ def feed_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.feed_status_transitions(live_status_at_schedule(spark, data_dir))
 
 
-def outage_episodes(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def outage_episodes(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return mon.outage_episodes(_asof(Inputs(spark, data_dir), now))
 
 
-def health_variant_comparison(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def health_variant_comparison(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return mon.health_variant_comparison(_observed(inp), _asof(inp, now), now)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def threshold_sweep(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return mon.threshold_sweep(_asof(inp, now), inp.thresholds())
 
 
-def suggest_thresholds(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+@_at_a_time
+def suggest_thresholds(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return mon.suggest_thresholds(_asof(Inputs(spark, data_dir), now))
 
 
@@ -318,7 +355,7 @@ def observed_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     facts, health = _incremental_targets(inp)
     builds = bl.schedule_of(inp.schedule(), "incremental")
-    now = builds[-1].build_ts if builds else DEFAULT_NOW
+    now = builds[-1].build_ts if builds else inp.clock()
     staging = canon.staging_entities(inp.canonical())
     return qc.contract_report(staging, facts.read(), health.read(), now)
 
@@ -342,7 +379,8 @@ def incremental_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame
     return bl.incremental_vs_full(facts.read(), inp.facts())
 
 
-def rebuild_window_rows(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+@_at_a_time
+def rebuild_window_rows(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                         hours: int = REBUILD_HOURS) -> DataFrame:
     """Canonical rows with a header time inside the 48-hour window ending at ``now``."""
     rows = bl.rebuild_window(Inputs(spark, data_dir).canonical_dated(), now, hours)
@@ -373,10 +411,10 @@ def rows_after_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
                        "filename", "file_row_number")
 
 
-def _median_incremental_build(schedule: DataFrame) -> _dt.datetime:
-    builds = bl.schedule_of(schedule, "incremental")
+def _median_incremental_build(inp: Inputs) -> _dt.datetime:
+    builds = bl.schedule_of(inp.schedule(), "incremental")
     if not builds:
-        return DEFAULT_NOW
+        return inp.clock()
     times = sorted(b.build_ts for b in builds)
     return times[(len(times) - 1) // 2]
 
@@ -388,7 +426,7 @@ def merge_minute_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedpulse.session import new_work_path
     inp = Inputs(spark, data_dir)
     canonical = inp.canonical()
-    cut = _median_incremental_build(inp.schedule())
+    cut = _median_incremental_build(inp)
     built, run_id = _build_stamp()
     table = KeyedTable(spark, new_work_path(spark, "minute_facts_merge"), bl.FACT_KEYS, "minute_utc")
     table.write_all(stamp_build(facts_of(_loaded_by(canonical, cut)), built, run_id))
@@ -397,13 +435,14 @@ def merge_minute_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*FACT_COLUMNS, "model_built_ts_utc", "run_id")
 
 
-def replace_health_window(spark: SparkSession, data_dir: str, hi: _dt.datetime = DEFAULT_NOW,
+def replace_health_window(spark: SparkSession, data_dir: str, hi: _dt.datetime | None = None,
                           hours: int = 6) -> DataFrame:
     """Replace the last ``hours`` of a stored observed-health table with as-of rows."""
     from feedpulse.plans.tables import KeyedTable
     from feedpulse.session import new_work_path
     from feedpulse.operators.metrics import filter_rolling
     inp = Inputs(spark, data_dir)
+    hi = hi or inp.clock()
     lo = hi - _dt.timedelta(hours=hours)
     table = KeyedTable(spark, new_work_path(spark, "health_window"), bl.HEALTH_KEYS, "bucket_start_utc")
     built, run_id = _build_stamp()

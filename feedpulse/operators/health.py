@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.config import BUCKET_MINUTES, DEFAULT_NOW, EXPECTED_FEEDS, REBUILD_HOURS
+from feedpulse.config import BUCKET_MINUTES, EXPECTED_FEEDS, REBUILD_HOURS
 from feedpulse.functions import rating
 from feedpulse.functions.timeutil import add_minutes, floor_minute, ntz_lit, seconds_between
 from feedpulse.operators.canonical import AUDIT_PARSED_SQL
@@ -117,7 +117,7 @@ def bucket_spine(spark: SparkSession, now: _dt.datetime, hours: int = REBUILD_HO
     )
 
 
-def asof_state(spark: SparkSession, facts: DataFrame, now: _dt.datetime = DEFAULT_NOW,
+def asof_state(spark: SparkSession, facts: DataFrame, now: _dt.datetime,
                feeds: Sequence[str] = EXPECTED_FEEDS, hours: int = REBUILD_HOURS,
                minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Latest fetch and header time known before each bucket ends.
@@ -154,7 +154,7 @@ def asof_state(spark: SparkSession, facts: DataFrame, now: _dt.datetime = DEFAUL
 
 
 def health_asof(spark: SparkSession, facts: DataFrame, thresholds: DataFrame,
-                now: _dt.datetime = DEFAULT_NOW, feeds: Sequence[str] = EXPECTED_FEEDS,
+                now: _dt.datetime, feeds: Sequence[str] = EXPECTED_FEEDS,
                 hours: int = REBUILD_HOURS, minutes: int = BUCKET_MINUTES,
                 created_ts: _dt.datetime | None = None) -> DataFrame:
     """Rate every bucket of the spine for each expected feed, outages included.
@@ -170,7 +170,7 @@ def health_asof(spark: SparkSession, facts: DataFrame, thresholds: DataFrame,
 
 # ---------------------------------------------------------------- live
 
-def feed_snapshot(canonical: DataFrame, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+def feed_snapshot(canonical: DataFrame, now: _dt.datetime) -> DataFrame:
     """Latest fetch, latest header and lag per feed, from one scan.
 
     The lag uses only rows with a header time: latest such fetch minus latest
@@ -194,13 +194,13 @@ def feed_snapshot(canonical: DataFrame, now: _dt.datetime = DEFAULT_NOW) -> Data
     )
 
 
-def health_live(canonical: DataFrame, thresholds: DataFrame, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+def health_live(canonical: DataFrame, thresholds: DataFrame, now: _dt.datetime) -> DataFrame:
     """Current status per configured feed (exact name match; others vanish)."""
     snap = feed_snapshot(canonical, now)
     return rate(join_thresholds_exact(snap, thresholds), "live").select(*LIVE_COLUMNS)
 
 
-def ingestion_freshness(canonical: DataFrame, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+def ingestion_freshness(canonical: DataFrame, now: _dt.datetime) -> DataFrame:
     """Per feed, the latest fetch (rows with or without a header) and its age."""
     at = ntz_lit(now)
     return canonical.groupBy("feed_type").agg(F.max("fetch_ts_utc").alias("latest_fetch_ts_utc")).select(
@@ -210,7 +210,7 @@ def ingestion_freshness(canonical: DataFrame, now: _dt.datetime = DEFAULT_NOW) -
     )
 
 
-def source_freshness(canonical: DataFrame, now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
+def source_freshness(canonical: DataFrame, now: _dt.datetime) -> DataFrame:
     """Per feed with header times, the latest header time and its age."""
     at = ntz_lit(now)
     rows = canonical.where(F.col("source_header_ts_utc").isNotNull())

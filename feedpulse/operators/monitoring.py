@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.config import DEFAULT_NOW, REBUILD_HOURS
+from feedpulse.config import REBUILD_HOURS
 from feedpulse.functions import rating
 from feedpulse.functions.timeutil import ntz_lit, seconds_between, trunc_ntz
 from feedpulse.operators.joins import join_thresholds_exact
@@ -303,7 +303,7 @@ def outage_episodes(health: DataFrame) -> DataFrame:
         "feed_type", "start_utc", "end_utc", "buckets", "fail_buckets", "main_issue")
 
 
-def health_variant_comparison(observed: DataFrame, asof: DataFrame, now: _dt.datetime = DEFAULT_NOW,
+def health_variant_comparison(observed: DataFrame, asof: DataFrame, now: _dt.datetime,
                               hours: int = REBUILD_HOURS) -> DataFrame:
     """Observed and as-of ratings side by side per bucket and feed, inside the as-of window."""
     lo, hi = ntz_lit(now - _dt.timedelta(hours=hours)), ntz_lit(now)

@@ -18,7 +18,6 @@ import datetime as _dt
 from pyspark.sql import SparkSession
 
 from feedpulse import jobs
-from feedpulse.config import DEFAULT_NOW
 from feedpulse.inputs import Inputs
 
 # the stages, in pipeline order; those measured against a clock take ``now``
@@ -27,7 +26,7 @@ STAGES = ("canonical_entities", "bad_audit_lines", "staging_entities", "minute_f
 TIMED_STAGES = ("ingestion_freshness", "source_freshness", "feed_health_live", "health_asof")
 
 
-def register_views(spark: SparkSession, data_dir: str, now: _dt.datetime = DEFAULT_NOW,
+def register_views(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None,
                    prefix: str = "") -> list[str]:
     """Register the input tables and every stage as temporary views; return their names."""
     inp = Inputs(spark, data_dir)

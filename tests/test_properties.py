@@ -15,6 +15,8 @@ from feedpulse.operators.quality import check_recent
 from feedpulse.operators.sequence import with_previous, with_running_count
 from feedpulse.sources.thresholds import default_thresholds
 
+END = _dt.datetime(2025, 3, 6)
+
 
 def brute_force_asof(spark, facts, now, feeds=("vehicles", "trips", "alerts")):
     start, _ = hl.spine_bounds(now)
@@ -39,7 +41,7 @@ def test_asof_equals_brute_force_range_join(spark, sf001, now):
 
 def test_asof_plan_has_no_range_join(spark, sf001):
     facts = Inputs(spark, sf001).facts()
-    plan = hl.health_asof(spark, facts, default_thresholds(spark))._jdf.queryExecution().executedPlan().toString()
+    plan = hl.health_asof(spark, facts, default_thresholds(spark), END)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
@@ -71,6 +73,6 @@ def test_window_filter_prunes_date_partitions(spark, sf001):
 
 def test_live_status_scans_once(spark, sf001):
     inp = Inputs(spark, sf001)
-    plan = hl.health_live(inp.canonical(), inp.thresholds())._jdf.queryExecution().executedPlan().toString()
+    plan = hl.health_live(inp.canonical(), inp.thresholds(), END)._jdf.queryExecution().executedPlan().toString()
     # one scan of the canonical rows and one of the limits
     assert plan.count("FileScan parquet") == 2
