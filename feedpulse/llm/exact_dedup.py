@@ -1,10 +1,12 @@
 """Exact duplicates by sorting documents by content.
 
 Texts are normalised by deleting ASCII white space.  Spark samples splitters
-and range-partitions the rows by normalised text, an external sort places equal
-texts next to each other, and a window over the sorted rows compares neighbours
-in full.  Nothing relies on a digest being unique: digests are an output, and
-they only decide how rows are spread over tasks.
+and range-partitions the rows by how the normalised text begins, an external sort
+places equal texts next to each other, and a window over the sorted rows compares
+neighbours in full.  Splitters hold the first characters and a hash, which tells
+texts with a common beginning apart, so the sample stays small however long the
+texts are.  Nothing relies on a hash or digest being unique: they only decide how
+rows are spread over tasks.
 
 A text that holds a large share of all rows would fill one range.  Such texts
 are recognised in a bounded sample and dealt over many ranges by a hash of the
@@ -22,6 +24,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Rows sampled to recognise texts that are repeated very often.
 SAMPLE_ROWS = 20_000
 
+#: Characters of a text that rows are first sorted by.
+START_CHARS = 32
+
 
 def without_white_space(text: Column) -> Column:
     """``text`` without any of :data:`WHITE_SPACE`; null becomes the empty string."""
@@ -48,6 +53,7 @@ def _sorted_by_content(docs: DataFrame, id_col: str, text_col: str, carried: Col
     hot = _hot_digests(docs.select(F.col(text_col).alias("text")), partitions)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.length(text_col), F.lit(0)).alias("chars"),
                        without_white_space(F.col(text_col)).alias("content"), carried.alias("carried"))
+    rows = rows.withColumns({"start": F.left("content", F.lit(START_CHARS)), "hash": F.xxhash64("content")})
     if hot:
         rows = rows.withColumn("spread", F.when(F.sha2("content", 256).isin(hot), F.pmod(F.xxhash64("id"), F.lit(4 * partitions)))
                                .otherwise(0).cast("int"))
@@ -55,12 +61,13 @@ def _sorted_by_content(docs: DataFrame, id_col: str, text_col: str, carried: Col
 
 
 def _keys(hot: list[str]) -> list[str]:
-    return ["content", "spread"] if hot else ["content"]
+    """What rows are ranged by; equal for equal texts, but for the parts of a hot one."""
+    return ["start", "hash", "spread"] if hot else ["start", "hash"]
 
 
 def _equal(hot: list[str]) -> WindowSpec:
     """Rows of one text (and, if it is hot, one part of it), the row that stays first."""
-    return Window.partitionBy(*_keys(hot)).orderBy(F.col("chars").desc(), F.col("id"))
+    return Window.partitionBy(*_keys(hot), "content").orderBy(F.col("chars").desc(), F.col("id"))
 
 
 def _rank() -> Column:
