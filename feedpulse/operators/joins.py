@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 SMALL_TABLE_ROWS = 10_000
 
 
-_CHECKED: dict[tuple, bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs once per plan and application; repeated builds that join
-    the same limits table reuse the answer.
+    The rows are counted each time, since a table may have grown.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def feed_key(c: Column | str) -> Column:

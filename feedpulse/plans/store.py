@@ -9,8 +9,10 @@ costs a re-read, not a recomputation from raw input.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.session import new_work_path
@@ -32,22 +34,23 @@ def persist(df: DataFrame, name: str, partition_by: Sequence[str] = (), path: st
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Size and modification times of an input and its direct children, to
-    tell its versions apart.
+    """Size and modification times of an input and its direct children, and the
+    number and total size of all files below it, to tell its versions apart.
 
-    One listing of the top level only, so the cost does not grow with the
-    number of files in a large table.  A file rewritten inside an existing
-    partition folder of an object store (which keeps no folder times) is not
-    seen; read such an input under a new path or in a new session.
+    The file system adds the files up itself, so nothing is listed here but the
+    top level.  Only a file replaced deep inside by one of equal size goes unseen.
+    An input that cannot be looked at counts as new each time.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     try:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         entries = [fs.getFileStatus(p), *fs.listStatus(p)]
-        return tuple(sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
-    except Exception:
-        return ()
+        below = fs.getContentSummary(p)
+        return (below.getFileCount(), below.getLength(),
+                *sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
+    except Py4JJavaError:
+        return (uuid.uuid4().hex,)
 
 
 def persisted_once(spark: SparkSession, key: tuple, source_path: str,

@@ -157,4 +157,10 @@ def test_fingerprint_changes_when_a_folder_gains_a_file(spark):
     assert before and fingerprint(spark, root) == before
     spark.range(2).write.mode("append").parquet(root)
     assert fingerprint(spark, root) != before
-    assert fingerprint(spark, root + "-missing") == ()
+    before = fingerprint(spark, root)
+    spark.range(2).write.parquet(f"{root}/day=1/hour=2")
+    within = fingerprint(spark, root)
+    spark.range(2).write.mode("append").parquet(f"{root}/day=1/hour=2")
+    assert len({before, within, fingerprint(spark, root)}) == 3
+    # what cannot be looked at never counts as unchanged
+    assert fingerprint(spark, root + "-missing") != fingerprint(spark, root + "-missing")
