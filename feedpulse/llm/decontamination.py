@@ -87,17 +87,12 @@ def _item_spans(items: DataFrame, lengths: list[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs`` with the benchmark text found in it.
-
-    Null and empty texts have no words, on either side.  Repeated rows each
-    return a row, items with equal text are all reported, and other columns are
-    ignored, whatever their names.
+def shared_spans(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 item_id_col: str = "item_id", item_text_col: str = "text", all_docs: bool = False) -> DataFrame:
+    """Rows ``row, id, text_hash, n_words, hit, item_id``: each span of an item in a row of ``docs``.
 
-    Returns ``<id_col>, n_words, n_hit, n_items, items_sha256, contaminated,
-    text_hash, item_ids``: ``n_hit`` counts words inside any shared span,
-    ``items_sha256`` is the digest of the sorted, comma-joined item ids.
+    ``hit`` has the words where the span starts and ends.  With ``all_docs`` every
+    row of ``docs`` also has rows without a hit.
     """
     known = items.select(F.col(item_id_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
     known = known.select("item_id", F.length("text").alias("chars"), words(F.col("text")).alias("words")).where("size(words) > 0")
@@ -119,8 +114,9 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
     first = lambda mark: F.greatest(_place(mark) - (SPAN - GRAM), F.lit(0))
     around = lambda mark: F.struct(_hash(mark).alias("hash"), _place(mark).alias("place"), first(mark).alias("first"),
                                    F.slice("words", first(mark) + 1, F.lit(2 * SPAN - GRAM)).alias("near"))
-    # a null closes each chunk, so that documents without hits have a row too
-    seen = F.concat(F.transform(F.concat(*marks), around), F.array(F.lit(None)))
+    seen = F.transform(F.concat(*marks), around)
+    if all_docs:  # a null closes each chunk
+        seen = F.concat(seen, F.array(F.lit(None)))
     marked = rows.select("row", "id", "text_hash", "n_words", "offset", F.explode(seen).alias("seen")).select(
         "row", "id", "text_hash", "n_words", "offset", F.coalesce("seen.hash", F.xxhash64("row")).alias("hash"),
         "seen.place", "seen.first", "seen.near")
@@ -130,15 +126,30 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
         start = F.col("place") - F.col("lead")
         same = (F.col("hash") == F.col("item_hash")) & (start >= F.col("first")) & (
             F.slice("near", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size("span_words")) == F.col("span_words"))
-        marked = marked.join(F.broadcast(spans) if facts.chars <= BROADCAST_CHARS else spans, same, "left")
+        marked = marked.join(F.broadcast(spans) if facts.chars <= BROADCAST_CHARS else spans, same, "left" if all_docs else "inner")
         start = F.col("offset") + start
         hit = F.when(F.col("item_id").isNotNull(), F.struct(start.alias("start"), (start + F.size("span_words")).alias("end")))
     else:
         marked = marked.withColumn("item_id", F.lit(None).cast("string"))
         hit = F.lit(None).cast("struct<start:int,end:int>")
 
-    per_doc = (marked.where("near IS NULL OR item_id IS NOT NULL")
-               .select("row", "id", "text_hash", "n_words", hit.alias("hit"), "item_id")
+    return marked.where("near IS NULL OR item_id IS NOT NULL").select(
+        "row", "id", "text_hash", "n_words", hit.alias("hit"), "item_id")
+
+
+def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs`` with the benchmark text found in it.
+
+    Null and empty texts have no words, on either side.  Repeated rows each
+    return a row, items with equal text are all reported, and other columns are
+    ignored, whatever their names.
+
+    Returns ``<id_col>, n_words, n_hit, n_items, items_sha256, contaminated,
+    text_hash, item_ids``: ``n_hit`` counts words inside any shared span,
+    ``items_sha256`` is the digest of the sorted, comma-joined item ids.
+    """
+    per_doc = (shared_spans(docs, items, id_col, text_col, item_id_col, item_text_col, all_docs=True)
                .groupBy("row", "id", "text_hash", "n_words")
                .agg(F.array_sort(F.collect_set("hit")).alias("hits"), F.array_sort(F.collect_set("item_id")).alias("item_ids")))
     n_hit = F.aggregate(
@@ -154,8 +165,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, whose text shares no span with the benchmark."""
-    found = find_benchmark_text(docs, items, id_col, text_col).where("contaminated")
-    found = found.select(F.col(id_col).alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    found = shared_spans(docs, items, id_col, text_col).where("item_id IS NOT NULL")
+    found = found.select(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
     return docs.join(found, docs[id_col].eqNullSafe(found.found_id)
                      & (F.xxhash64(docs[text_col]) == found.found_hash), "left_anti")
 
