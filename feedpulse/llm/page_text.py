@@ -1,28 +1,34 @@
 """Main text of web pages, by differencing pages with neighbouring addresses.
 
-Pages are sorted by host and URL path.  Each is paired with the neighbour on its
-host whose path shares the longest beginning, their text lines are aligned by a
+Pages are sorted by host and URL path.  Each is paired with the nearest page on its
+host that differs from it, before or after it, whichever path shares the longest
+beginning; copies of a page say nothing about its frame.  Their text lines are aligned by a
 longest common subsequence, and lines that both have are deleted: what a site
 repeats from page to page is its frame, not its content.  Markup then settles what
 differencing can't: lines inside an ``article`` or ``main`` element stay although a
 neighbour has them too, since articles quote and repeat each other; and lines in
 menus, forms, adverts, notices, comments and the like go although they are unique.
 
-Hosts are split over tasks by path, so no host is too large.  A page at the edge of a
-task has its neighbour on one side only.
+Hosts are split over tasks by path, so no host is too large.  A first pass finds the
+pages that a task's first and last pages need from beyond its range; they are sent there
+too, so a page's text does not depend on where ranges begin.
 """
 
 from __future__ import annotations
 
 import os.path
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.samples import at_most
 from feedpulse.session import ship_package
 
 _TAG = re.compile(
@@ -130,6 +136,43 @@ def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int
     return "\n".join(line for line, _ in kept)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema, most: int = 500) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
+    for row in rows:
+        held.append(row)
+        if len(held) == most:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+            held.clear()
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+
+def pages_beyond(edges: list[Row]) -> dict[tuple, list[int]]:
+    """The ranges that need a page from beyond their ends, by the page's place and digest.
+
+    ``edges`` has, in order, the first and last pages of each range and the nearest to
+    either that differs from it.
+    """
+    out: dict[tuple, list[int]] = {}
+    for ordered in (edges, edges[::-1]):
+        last = other = None  # the page just passed, and the nearest to it that differs
+        for row in ordered:
+            differs = last is not None and (row.host, row.digest) != (last.host, last.digest)
+            near = last if differs else other
+            if last is not None and row.range != last.range and near is not None and near.host == row.host:
+                out.setdefault((near.host, near.path, near.tie, bytes(near.digest)), []).append(row.range)
+            if differs:
+                other = last
+            last = row
+    return out
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages`` with its main text.
 
@@ -142,39 +185,84 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     url = F.coalesce(F.col(url_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"),
                         F.lower(F.regexp_extract(url, r"^(?:[^/?#]*:)?//([^/?#]*)", 1)).alias("host"),
-                        F.regexp_extract(url, r"^(?:(?:[^/?#]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near = lambda a, b: -1 if a is None or b is None or a["host"] != b["host"] else len(os.path.commonprefix([a["path"], b["path"]]))
-        before = page = None
-        done: list[tuple] = []
-
-        def finish(after: dict | None) -> None:
-            sides = sorted((s for s in (before, after) if near(page, s) >= 0), key=lambda s: -near(page, s))
-            text = main_text(page["lines"], [s["lines"] for s in sides])
-            done.append((page["id"], page["url"], text, len(text)))
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], ["id", "url", "text", "n_chars"])
-
-        for batch in batches:
-            types = [batch.schema.field("id").type, pa.string(), pa.string(), pa.int64()]
-            for after in (dict(zip(batch.schema.names, (x.as_py() for x in row))) for row in zip(*batch.columns)):
-                after["lines"] = text_lines(after.pop("html"))
-                if page:
-                    finish(after)
-                before, page = page, after
-                if len(done) >= 500:
-                    yield out()
-                    done.clear()
-        if page:
-            finish(None)
-            yield out()
-
+                        F.regexp_extract(url, r"^(?:(?:[^/?#]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
+                        F.xxhash64(id_col, url_col).alias("tie"))  # splits a path with very many pages
+    id_type = rows.schema["id"].dataType.simpleString()
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["host", "path", "id"]
-    found = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(
-        run, f"id {rows.schema['id'].dataType.simpleString()}, url string, text string, n_chars long")
+    order = ["host", "path", "tie"]
+    sample = sorted(map(tuple, at_most(rows.select(*order), 100 * partitions).collect()))
+    starts = [sample[len(sample) * i // partitions] for i in range(1, partitions)] if sample else []
+
+    def parsed(beyond: dict[tuple, list[int]]) -> DataFrame:
+        """Each page's lines and range; pages in ``beyond`` are repeated for the ranges that need them."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = dict(beyond)
+
+            def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+                for id_, url, html, *place in _rows(batches):
+                    lines = "\n".join(f"{kind}{line}" for line, kind in text_lines(html))
+                    digest = xxhash.xxh3_128_digest(lines.encode("utf-8", "replace"))
+                    yield id_, url, *place, digest, lines, bisect_right(starts, tuple(place)), True
+                    for other in wanted.pop((*place, digest), ()):
+                        yield id_, url, *place, digest, lines, other, False
+
+            for batch in batches:
+                types = [batch.schema.field(n).type for n in ("id", "url", *order)] + [pa.binary(), pa.string(), pa.int32(), pa.bool_()]
+                yield from _batches(found(iter([batch])), pa.schema(list(zip(["id", "url", *order, "digest", "lines", "range", "own"], types))))
+
+        return rows.mapInArrow(run, f"id {id_type}, url string, host string, path string, tie long, digest binary, lines string, range int, own boolean")
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for _, own in groupby(_rows(batches), key=lambda r: r[0]):
+                runs = 0
+                before = last = None  # the last page of the run of copies before this one, and the page just passed
+                for row in own:
+                    if last is None or (row[1], row[4]) != (last[1], last[4]):
+                        before, runs = last, runs + 1
+                        if runs <= 2:
+                            yield row
+                    last = row
+                yield from (r for r in (before, last) if r)
+
+        yield from _batches(found(), pa.schema([("range", pa.int32()), ("host", pa.string()), ("path", pa.string()), ("tie", pa.int64()), ("digest", pa.binary())]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near = lambda path, side: -1 if side is None else len(os.path.commonprefix([path, side[0]]))
+        listed = lambda lines: [(line[1:], int(line[0])) for line in lines.split("\n")] if lines else []
+
+        def finish(run: list[tuple], lines: str, before: tuple | None, after: tuple | None) -> Iterator[tuple]:
+            texts: dict[bool, str] = {}  # copies differ at most in which side is nearer
+            for id_, url, path, own in run:
+                if own:
+                    turned = near(path, after) > near(path, before)
+                    if turned not in texts:
+                        sides = (after, before) if turned else (before, after)
+                        texts[turned] = main_text(listed(lines), [listed(s[1]) for s in sides if s])
+                    yield id_, url, texts[turned], len(texts[turned])
+
+        def found(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, pages in groupby(rows, key=lambda r: (r[0], r[3])):  # a host's pages in a range
+                before, run, lines = None, [], None
+                for _, id_, url, _, path, own, text in pages:
+                    if run and text != lines:
+                        yield from finish(run, lines, before, (path, text))
+                        before, run = (run[-1][2], lines), []
+                    run.append((id_, url, path, own))
+                    lines = text
+                yield from finish(run, lines, before, None)
+
+        for first in batches:
+            schema = pa.schema([("id", first.schema.field("id").type), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
+            yield from _batches(found(_rows(chain([first], batches))), schema)
+
+    place = ["range", *order, "digest"]
+    ends = (parsed({}).select(*place).repartitionById(partitions, "range").sortWithinPartitions(*place)
+            .mapInArrow(edges, "range int, host string, path string, tie long, digest binary").collect())
+    beyond = pages_beyond(sorted(ends, key=lambda r: r.range))
+    found = (parsed(beyond).repartitionById(partitions, "range").sortWithinPartitions(*place)
+             .select("range", "id", "url", "host", "path", "own", "lines")
+             .mapInArrow(compare, f"id {id_type}, url string, text string, n_chars long"))
     return found.withColumnsRenamed({"id": id_col, "url": url_col})
 
 

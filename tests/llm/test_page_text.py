@@ -56,3 +56,20 @@ def test_copies_do_not_delete_each_other():
     lines = [("Menu", page_text.PLAIN), ("Text", page_text.PLAIN)]
     assert page_text.main_text(lines, [lines]) == "Menu\nText"
     assert page_text.main_text(lines, [lines, [("Menu", page_text.PLAIN)]]) == "Text"
+
+
+def test_frames_go_whatever_the_copies_and_ranges(spark):
+    # without an element that names the content, only other pages of the host tell frame from content
+    made_up = lambda text: f"<div>Menu</div><div>{text}</div><div>Call us</div>"
+    rows = [(n, f"http://a.example/n/1?copy={n}", made_up("Copied")) for n in range(20)]
+    rows += [(n, f"http://a.example/n/{n}", made_up(f"News {n}")) for n in range(20, 40)]
+    rows += [(40, "http://b.example/n/1", made_up("Alone"))]
+    wanted = [(n, "Copied") for n in range(20)] + [(n, f"News {n}") for n in range(20, 40)] + [(40, "Menu\nAlone\nCall us")]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for some in (1, 7, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", some)
+            got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+            assert sorted((r.page_id, r.text) for r in got.collect()) == wanted
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
