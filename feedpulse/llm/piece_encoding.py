@@ -7,8 +7,9 @@ merges in the order of their scores) and the fallback to bytes.
 No piece of a usual model goes on after a space, so a text's ids are those of its
 words.  Each task keeps the ids of words it has met and encodes new ones in
 multithreaded batches.  Every new word is also encoded by the ``sentencepiece``
-library; if the two ever differ, SentencePiece's ids stand and the word is counted.
-Parity therefore holds for every text, not only for samples.
+library as a check; where the two differ, SentencePiece's ids replace ours, and each
+text's row says how many of its words that concerns.  Parity therefore holds for every
+text, not only for samples, and where the rebuilt model falls short is seen.
 """
 
 from __future__ import annotations
@@ -143,28 +144,41 @@ class PieceEncoder:
         self.split = re.compile(" *[^ ]+| +" if self.model.splits_at_spaces() else "(?s:.+)").findall
         self.words: dict[str, bytes] = {}  # ids as bytes, which join faster than numbers
         self.differing = 0
+        self.corrected: set[str] = set()  # the known words whose ids the check replaced
         self.spelled = [bytes([int(p[1:-1], 16)]) if kind == _BYTE else b"" if kind == _CONTROL else p.replace(MARK, " ").encode()
                         for p, _, kind in self.model.pieces]
 
     def _learn(self, new: list[str]) -> None:
         ours = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        theirs = self.reference.encode(new, num_threads=1)
-        self.differing += sum(a != b for a, b in zip(ours, theirs))
-        self.words.update((word, array("i", ids).tobytes()) for word, ids in zip(new, theirs))
-
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """The ids of each text, without begin or end marks."""
+        self.words.update((word, array("i", ids).tobytes()) for word, ids in zip(new, ours))
+        for word, own, right in zip(new, ours, self.reference.encode(new, num_threads=1)):
+            if own != right:
+                self.words[word] = array("i", right).tobytes()
+                self.corrected.add(word)
+                self.differing += 1
+
+    def forget(self) -> None:
+        """Free the memory of the words met so far."""
+        self.words, self.corrected = {}, set()
+
+    def encode_checked(self, texts: Iterable[str]) -> tuple[list[np.ndarray], list[int]]:
+        """The ids of each text, without begin or end marks, and how many of its words the check corrected."""
         split = []
         for text in texts:
             if self.clean:
                 text = self.clean.normalize_str(text)
             split.append(self.split(" " + text if text and self.model.leading_space else text))
         if len(self.words) > self.MOST:
-            self.words = {}
+            self.forget()
         if new := set(chain.from_iterable(split)).difference(self.words):
             self._learn(list(new))
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, parts)), np.int32) for parts in split]
+        known, corrected = self.words.__getitem__, self.corrected
+        return ([np.frombuffer(b"".join(map(known, parts)), np.int32) for parts in split],
+                [sum(part in corrected for part in parts) if corrected else 0 for parts in split])
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end marks."""
+        return self.encode_checked(texts)[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the pieces spell; bytes that are no UTF-8 become U+FFFD."""
@@ -184,8 +198,9 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     Null and empty texts have no pieces.  Repeated rows each return a row, and
     other columns are ignored, whatever their names.
 
-    Returns ``<id_col>, n_pieces, pieces`` and ``restored``: whether decoding gives
-    the text back exactly (a model may normalise, or lack a character).
+    Returns ``<id_col>, n_pieces, pieces``, ``restored``: whether decoding gives the
+    text back exactly (a model may normalise, or lack a character), and ``n_corrected``:
+    how many words the rebuilt model encodes otherwise than SentencePiece, whose ids stand.
     """
     ship_package(docs.sparkSession)
     with open(model_file, "rb") as file:
@@ -198,16 +213,16 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 texts = some.column(1).to_pylist()
-                ids = encoder.encode(texts)
+                ids, corrected = encoder.encode_checked(texts)
                 restored = [encoder.decode(i.tolist()) == t for i, t in zip(ids, texts)]
                 sizes = np.fromiter(map(len, ids), np.int32, len(ids))
                 pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pieces, pa.array(restored)],
-                                                 ["id", "n_pieces", "pieces", "restored"])
-        encoder.words = {}  # the worker may idle on while other stages need the memory
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pieces, pa.array(restored), pa.array(corrected, pa.int32())],
+                                                 ["id", "n_pieces", "pieces", "restored", "n_corrected"])
+        encoder.forget()  # the worker may idle on while other stages need the memory
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, n_pieces int, pieces array<int>, restored boolean").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {id_type}, n_pieces int, pieces array<int>, restored boolean, n_corrected int").withColumnRenamed("id", id_col)
 
 
 def default_model_file() -> str:

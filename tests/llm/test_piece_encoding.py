@@ -67,3 +67,13 @@ def test_documents(spark):
     assert sorted((r.doc_id, r.pieces, r.n_pieces, r.restored) for r in got.collect()) == sorted(
         (i, p := reference.encode(t or ""), len(p), MARK not in (t or "")) for i, t, _ in rows)
     assert piece_encoding.encode_texts(spark.createDataFrame([], "doc_id long, text string"), piece_encoding.default_model_file()).count() == 0
+
+
+def test_rows_tell_where_the_rebuilt_model_differs(spark, tmp_path):
+    # the tokenizers library takes a byte piece's name in a text for the piece
+    data, texts = unigram_model(True), ["the", "<0x41> the <0x41>"]
+    (tmp_path / "made-up.model").write_bytes(data)
+    got = piece_encoding.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "made-up.model"))
+    reference = sentencepiece.SentencePieceProcessor(model_proto=data)
+    found = sorted((r.doc_id, r.pieces, r.n_corrected) for r in got.collect())
+    assert found == [(0, reference.encode(texts[0]), 0), (1, reference.encode(texts[1]), 2)]
