@@ -6,6 +6,10 @@ by TF-IDF.  A multinomial logistic regression is fitted to a bounded sample by
 follow-the-regularised-leader with an elastic-net penalty, which leaves most
 weights at zero.  A temperature fitted to examples held back from training then
 calibrates the probabilities.  Document frequencies cover all documents.
+
+The likeliest of the known languages need not be a text's language.  Whether it is,
+is judged by how usual the text's n-grams are in that language's examples, against
+examples held back from training.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ UNKNOWN = "und"
 
 #: Labelled documents that the classifier is fitted to.
 TRAINING_ROWS = 4000
-#: Below this calibrated probability a text counts as being in none of the known languages.
-LEAST_SCORE = 0.3
+#: How far above the median of its language a text's surprise may be, as a multiple of the 95th percentile's distance, and at least.
+SPREAD, LEAST_SPREAD = 4, 1.0
+#: Added for texts of few n-grams, divided by the root of their number.
+SHORT_TEXTS = 10
 
 _GRAM_LENGTHS = (1, 2, 3)
 #: Characters hashed at once, which bounds the memory of very long texts.
@@ -60,6 +66,11 @@ def gram_counts(text: str) -> np.ndarray | None:
     return counts
 
 
+def _passage(counts: np.ndarray) -> np.ndarray:
+    """How likely each feature occurs in a passage of at most 2000 n-grams of a text, whatever its length and repetitions."""
+    return 1 - np.exp(-counts * min(1, 2000 / counts.sum()))
+
+
 def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """TF-IDF rows of length one."""
     out = np.log1p(counts).astype(np.float32) * weights
@@ -79,10 +90,18 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    #: Negative log shares of the features in each language, and the most that a text's mean of them may be.
+    surprise: np.ndarray | None = None
+    most_surprise: np.ndarray | None = None
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         return _softmax(_vectors(counts, self.idf) @ self.weights.T / self.temperature)
 
+    def is_in(self, counts: np.ndarray, language: int) -> bool:
+        """Whether a text's n-grams are usual in a language."""
+        seen = _passage(counts)
+        return seen @ self.surprise[language] / seen.sum() - SHORT_TEXTS / np.sqrt(counts.sum()) <= self.most_surprise[language]
+
 
 def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 5,
                 rate: float = 1.0, l1: float = 0.05, l2: float = 0.01) -> np.ndarray:
@@ -103,6 +122,27 @@ def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, c
     return weigh(lead, squares).astype(np.float32)
 
 
+def _usual_grams(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, held: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's surprise at the features, and the most that its texts may have.
+
+    ``rows`` holds places and counts.  A language with fewer than five examples held back has no limit.
+    """
+    share = np.zeros((classes, FEATURES))
+    for (at, counts), label, h in zip(rows, labels, held):
+        if not h:
+            share[label, at] += counts / counts.sum()
+    share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-9)
+    surprise = -np.log(0.9 * share + 0.1 / FEATURES)
+    most = np.full(classes, np.inf)
+    for language in range(classes):
+        own = [(seen := _passage(counts)) @ surprise[language, at] / seen.sum()
+               for (at, counts), label, h in zip(rows, labels, held) if h and label == language]
+        if len(own) >= 5:
+            middle, high = np.percentile(own, [50, 95])
+            most[language] = middle + max(LEAST_SPREAD, SPREAD * (high - middle))
+    return surprise, most
+
+
 def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit to about :data:`TRAINING_ROWS` rows of ``known``; frequencies are those of all ``docs``."""
     ship_package(docs.sparkSession)
@@ -136,10 +176,12 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
     if not languages:
         return LanguageModel([], idf, np.zeros((0, FEATURES), np.float32))
     places = [np.frombuffer(r.places, "<u2") for r in sample]
-    rows = [(at, _vectors(np.frombuffer(r.counts, "<i8")[None], idf[at])[0]) for at, r in zip(places, sample)]
+    counts = [np.frombuffer(r.counts, "<i8") for r in sample]
+    rows = [(at, _vectors(c[None], idf[at])[0]) for at, c in zip(places, counts)]
     labels = np.array([languages.index(r.lang) for r in sample])
     held = np.arange(len(rows)) % 5 == 4
     model = LanguageModel(languages, idf, fit_weights([r for r, h in zip(rows, held) if not h], labels[~held], len(languages)))
+    model.surprise, model.most_surprise = _usual_grams(list(zip(places, counts)), labels, held, len(languages))
     if held.any():
         scores = np.stack([model.weights[:, at] @ x for (at, x), h in zip(rows, held) if h])
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(held.sum()), labels[held]] + 1e-9).mean()
@@ -147,11 +189,12 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", known_only: bool = False) -> DataFrame:
     """Rows ``row, lang_pred, score``: each row of ``docs`` as a struct, with its likeliest language.
 
     Null texts and texts without a letter are ``und`` with score 0, as all texts
-    are if nothing was known to learn from.
+    are if nothing was known to learn from.  With ``known_only``, these rows and texts
+    in none of the known languages are left out.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
@@ -160,22 +203,23 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                langs, scores = [UNKNOWN] * some.num_rows, np.zeros(some.num_rows)
+                langs, scores, known = [UNKNOWN] * some.num_rows, np.zeros(some.num_rows), np.zeros(some.num_rows, bool)
                 counts = [gram_counts(t.as_py()) for t in some.column(0)]
                 own = [i for i, c in enumerate(counts) if c is not None and model.languages]
                 if own:
                     found = model.probabilities(np.stack([counts[i] for i in own]))
                     for i, p in zip(own, found):
                         langs[i], scores[i] = model.languages[int(p.argmax())], min(1.0, float(p.max()))
-                yield pa.RecordBatch.from_arrays([some.column(1), pa.array(langs), pa.array(scores)], ["row", "lang_pred", "score"])
+                        known[i] = known_only and model.is_in(counts[i], int(p.argmax()))
+                out = pa.RecordBatch.from_arrays([some.column(1), pa.array(langs), pa.array(scores)], ["row", "lang_pred", "score"])
+                yield out.filter(pa.array(known)) if known_only else out
 
     return rows.mapInArrow(run, StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def keep_known_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs``, all columns, whose text is in one of the languages that ``lang_col`` names."""
-    found = identify(docs, fit(docs, docs, text_col, lang_col), text_col)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    return identify(docs, fit(docs, docs, text_col, lang_col), text_col, known_only=True).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

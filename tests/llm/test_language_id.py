@@ -33,3 +33,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert [tuple(r)[1:] for r in language_id.identify(docs, language_id.fit(docs, docs)).collect()] == [("und", 0.0)]
     assert language_id.keep_known_languages(docs.limit(0)).count() == 0
+
+
+def test_texts_in_no_labelled_language_are_dropped(spark):
+    rng = random.Random(6)
+    other = lambda: " ".join("".join(rng.choices(["rew", "gni", "oto", "uk"], k=rng.randint(1, 3))) for _ in range(40))
+    for langs in (["aa"], list(SYLLABLES)):
+        rows = [(i, text(rng, lang := rng.choice(langs)), lang) for i in range(400)] + [(i, other(), None) for i in range(400, 440)]
+        kept = language_id.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(400)]
