@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from feedpulse.llm.samples import at_most, fold
+from feedpulse.llm.samples import fold
 from feedpulse.session import ship_package
 
 FEATURES = 1 << 13
@@ -32,6 +32,8 @@ UNKNOWN = "und"
 
 #: Labelled documents that the classifier is fitted to.
 TRAINING_ROWS = 4000
+#: Of each language at least about so many, or all that it has, however rare it is.
+LEAST_ROWS = 50
 #: How far above the median of its language a text's surprise may be, as a multiple of the 95th percentile's distance, and at least.
 SPREAD, LEAST_SPREAD = 4, 1.0
 #: Added for texts of few n-grams, divided by the root of their number.
@@ -144,7 +146,7 @@ def _usual_grams(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 
 
 def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit to about :data:`TRAINING_ROWS` rows of ``known``; frequencies are those of all ``docs``."""
+    """Fit to about :data:`TRAINING_ROWS` rows of ``known``, with examples of every language; frequencies are those of all ``docs``."""
     ship_package(docs.sparkSession)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +171,11 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
         seen[row.feature + 1] = row.n
     idf = np.log((1 + seen[0]) / (1 + seen[1:])).astype(np.float32) + 1
 
-    known = known.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sample = (at_most(known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")), TRAINING_ROWS)
+    known = (known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    part = TRAINING_ROWS / max(1, sum(sizes.values()))
+    sample = (known.sampleBy("lang", {lang: min(1.0, max(part, LEAST_ROWS / n)) for lang, n in sizes.items()}, seed=11)
               .mapInArrow(features, "lang string, places binary, counts binary").collect())
     languages = sorted({row.lang for row in sample})
     if not languages:
@@ -179,7 +184,9 @@ def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str
     counts = [np.frombuffer(r.counts, "<i8") for r in sample]
     rows = [(at, _vectors(c[None], idf[at])[0]) for at, c in zip(places, counts)]
     labels = np.array([languages.index(r.lang) for r in sample])
-    held = np.arange(len(rows)) % 5 == 4
+    held = np.zeros(len(rows), bool)
+    for language in range(len(languages)):  # so that each has examples to train on
+        held[np.flatnonzero(labels == language)[4::5]] = True
     model = LanguageModel(languages, idf, fit_weights([r for r, h in zip(rows, held) if not h], labels[~held], len(languages)))
     model.surprise, model.most_surprise = _usual_grams(list(zip(places, counts)), labels, held, len(languages))
     if held.any():

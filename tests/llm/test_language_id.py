@@ -42,3 +42,14 @@ def test_texts_in_no_labelled_language_are_dropped(spark):
         rows = [(i, text(rng, lang := rng.choice(langs)), lang) for i in range(400)] + [(i, other(), None) for i in range(400, 440)]
         kept = language_id.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
         assert sorted(r.doc_id for r in kept.collect()) == [*range(400)]
+
+
+def test_rare_languages_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 100)
+    rng = random.Random(7)
+    rows = [(i, text(rng, lang := "cc" if i % 1000 == 0 else "aa"), lang) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs, docs)
+    assert model.languages == ["aa", "cc"]
+    found = language_id.identify(docs.where("lang = 'cc'"), model).collect()
+    assert [r.lang_pred for r in found] == ["cc"] * 4
