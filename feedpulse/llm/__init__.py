@@ -13,4 +13,7 @@ job of ``(spark, data_dir)`` that applies it to the tables of a data folder:
 * ``page_text``        – main text of web pages, by differencing neighbours.
 * ``piece_encoding``   – SentencePiece models on the tokenizers library.
 * ``token_store``      – token ids in directly addressable codes.
+* ``nearest_vectors``  – nearest vectors in windows of space-filling curves.
+* ``periodic_runs``    – stretches that repeat themselves, by multi-scale minimizers.
+* ``vector_codes``     – short codes for vectors, by Lloyd's rounds over their parts.
 """

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.session import new_work_path
+from feedpulse.session import new_work_path, run_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,9 +14,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What follows starts from files that all executors can read, so that a lost
     executor never costs the work before this point.
     """
+    return stored_at(df, name)[0]
+
+
+def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As :func:`stored`, with the table's path for :func:`remove_stored`."""
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Remove a table that :func:`stored_at` wrote in this run and that nothing reads any more."""
+    if not path.startswith(run_dir(spark)):
+        raise ValueError(f"not written by this run: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
