@@ -164,7 +164,11 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text shares no span with the benchmark."""
+    """The rows of ``docs``, all columns, whose text shares no span with the benchmark.
+
+    Null and empty texts stay, repeated rows stay or go together, and rows that only
+    share an id with a contaminated one stay.
+    """
     found = shared_spans(docs, items, id_col, text_col).where("item_id IS NOT NULL")
     found = found.select(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
     return docs.join(found, docs[id_col].eqNullSafe(found.found_id)

@@ -146,7 +146,11 @@ def _usual_grams(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 
 
 def fit(docs: DataFrame, known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit to about :data:`TRAINING_ROWS` rows of ``known``, with examples of every language; frequencies are those of all ``docs``."""
+    """Fit to about :data:`TRAINING_ROWS` rows of ``known``, with examples of every language; frequencies are those of all ``docs``.
+
+    Rows without a language or a letter teach nothing, repeated rows count each time, and
+    other columns are ignored, whatever their names.
+    """
     ship_package(docs.sparkSession)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +204,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", know
     """Rows ``row, lang_pred, score``: each row of ``docs`` as a struct, with its likeliest language.
 
     Null texts and texts without a letter are ``und`` with score 0, as all texts
-    are if nothing was known to learn from.  With ``known_only``, these rows and texts
+    are if nothing was known to learn from.  Repeated rows each return a row.  With ``known_only``, these rows and texts
     in none of the known languages are left out.
     """
     ship_package(docs.sparkSession)
@@ -233,6 +237,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = fold("doc_id", 4) == 2
-    model = fit(docs, docs.where(~held_out))
+    learnt_from = docs.where(~held_out)
+    model = fit(learnt_from, learnt_from)
     return identify(docs.select("doc_id", "text"), model).select(
         "row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -4,10 +4,11 @@ Pages are sorted by host and URL path.  Each is paired with the nearest page on
 host that differs from it, before or after it, whichever path shares the longest
 beginning; copies of a page say nothing about its frame.  Their text lines are aligned by a
 longest common subsequence, and lines that both have are deleted: what a site
-repeats from page to page is its frame, not its content.  Markup then settles what
-differencing can't: lines inside an ``article`` or ``main`` element stay although a
-neighbour has them too, since articles quote and repeat each other; and lines in
-menus, forms, adverts, notices, comments and the like go although they are unique.
+repeats from page to page is its frame, not its content.  Markup settles what
+differencing can't: where an ``article`` or ``main`` element names the content, its lines are the
+text, although a neighbour may have some of them too, since articles quote and repeat each
+other; and lines in menus, forms, adverts, notices, comments and the like go although they are
+unique.  If markup leaves nothing, its class names were misleading, and differencing decides alone.
 
 Hosts are split over tasks by path, so no host is too large.  A first pass finds the
 pages that a task's first and last pages need from beyond its range; they are sent there
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 from html import unescape
 from itertools import chain, groupby
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,17 +35,28 @@ from feedpulse.session import ship_package
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|iframe|svg|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>|<[!?][^>]*>""", re.I | re.S)
+    # a tag that is never closed ends at the next one, so that no text is read over and over
+    r"""|<(/?)([a-z][a-z0-9-]*)((?>(?:[^<>"']|"[^"]*"|'[^']*')*)(?=>)|[^<>]*)>|<[!?][^<>]*>""", re.I | re.S)
 _BLOCKS = frozenset("""address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FRAME = frozenset("aside footer form head nav".split())
-#: Words in a class, id or role that name a part of the frame.
+_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Classes, ids and roles of blocks in the frame; a name may go on after a hyphen or underscore, as in ``ad-box``.
 _FRAME_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|"""
-    r"""menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|widget)(?![a-z])""", re.I)
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo|related|share|sidebar|social|sponsor(?:ed)?|widget)(?:[-_].*)?", re.I | re.S)
+_COMMENTS = re.compile("comments?(?:[-_].*)?", re.I | re.S)
 
-FRAME, PLAIN, ARTICLE = range(3)
+#: Where a line is: in an element of the frame, in a block named like one, in neither, or in an article.
+FRAME, NAMED, PLAIN, ARTICLE = range(4)
+
+#: Pairs of lines that are aligned at once.
+_PAIRS = 1 << 28
+
+
+def _is_named(names: re.Pattern, attributes: str) -> bool:
+    return any(names.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
@@ -83,15 +96,17 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             continue
         if name in _BLOCKS and outer and outer[-1][0] == "p":  # a block ends an open paragraph
             kind = outer.pop()[1]
-        framed = name in _FRAME or name == "header" and kind != ARTICLE or bool(attributes) and bool(_FRAME_NAMES.search(attributes))
-        if name in _BLOCKS or framed:
-            if framed:
-                flush()
+        if name in _BLOCKS:
             outer.append((name, kind))
-            if framed:
+            if name in ("article", "main"):  # these hold content whatever the blocks around them are called, but for readers' comments
+                if _is_named(_COMMENTS, attributes):
+                    kind = FRAME
+                elif kind != FRAME:
+                    kind = ARTICLE
+            elif name in _FRAME or name == "header" and kind != ARTICLE:
                 kind = FRAME
-            elif name in ("article", "main") and kind != FRAME:
-                kind = ARTICLE
+            elif name not in ("html", "body") and kind != FRAME and _is_named(_FRAME_NAMES, attributes):
+                kind = FRAME if kind == ARTICLE or _is_named(_COMMENTS, attributes) else NAMED
     parts.append(html[at:])
     flush()
     return lines
@@ -99,15 +114,40 @@ def text_lines(html: str) -> list[tuple[str, int]]:
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``."""
+    both = set(a) & set(b)
+    places = [i for i, line in enumerate(a) if line in both]
+    a, b = [a[i] for i in places], [line for line in b if line in both]
+    return {places[i] for i in _aligned(a, b)}
+
+
+def _rows(a: list[str], b: list[str]) -> Iterator[int]:
+    """For every beginning of ``a``, bits whose zeros among the first j count the lines that it shares with ``b[:j]``."""
     where: dict[str, int] = {}
     for place, line in enumerate(b):
         where[line] = where.get(line, 0) | 1 << place
     row = full = (1 << len(b)) - 1
-    rows = [row]
-    for line in a:  # the zeros among the first j bits of row i count the lines that a[:i] and b[:j] share
+    yield row
+    for line in a:
         match = row & where.get(line, 0)
         row = (row + match | row - match) & full
-        rows.append(row)
+        yield row
+
+
+def _counts(a: list[str], b: list[str]) -> np.ndarray:
+    """How many lines ``a`` shares with each beginning of ``b``."""
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[:len(b)]
+    return np.r_[0, np.cumsum(1 - bits.astype(np.int64))]
+
+
+def _aligned(a: list[str], b: list[str]) -> set[int]:
+    """Places in ``a`` of a longest common subsequence; long pages are halved where the best alignment passes, to bound memory."""
+    if len(a) > 1 and len(a) * len(b) > _PAIRS:
+        half = len(a) // 2
+        cut = int(np.argmax(_counts(a[:half], b) + _counts(a[half:][::-1], b[::-1])[::-1]))
+        return _aligned(a[:half], b[:cut]) | {half + i for i in _aligned(a[half:], b[cut:])}
+    rows = list(_rows(a, b))
     longest = lambda i, j: j - (rows[i] & (1 << j) - 1).bit_count()
     out, i, j = set(), len(a), len(b)
     while i and j:
@@ -122,7 +162,9 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
-    """The page's content: what no neighbour shares and markup allows, one block a line."""
+    """The page's content: its article, or what no neighbour shares and markup allows, one block a line."""
+    if any(kind == ARTICLE for _, kind in lines):
+        return "\n".join(line for line, kind in lines if kind == ARTICLE)
     texts = [line for line, _ in lines]
     shared: set[int] = set()
     for other in neighbours:
@@ -130,13 +172,11 @@ def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int
         if len(shared) < len(texts):  # a copy of the page says nothing about its frame
             break
         shared = set()
-    kept = [(line, kind) for place, (line, kind) in enumerate(lines) if kind == ARTICLE or kind == PLAIN and place not in shared]
-    if any(kind == ARTICLE for _, kind in kept):
-        kept = [x for x in kept if x[1] == ARTICLE]
-    return "\n".join(line for line, _ in kept)
+    own = [(line, kind) for place, (line, kind) in enumerate(lines) if place not in shared]
+    return "\n".join(line for line, kind in own if kind == PLAIN) or "\n".join(line for line, kind in own if kind == NAMED)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             yield from zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
@@ -199,7 +239,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             wanted = dict(beyond)
 
             def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-                for id_, url, html, *place in _rows(batches):
+                for id_, url, html, *place in _page_rows(batches):
                     lines = "\n".join(f"{kind}{line}" for line, kind in text_lines(html))
                     digest = xxhash.xxh3_128_digest(lines.encode("utf-8", "replace"))
                     yield id_, url, *place, digest, lines, bisect_right(starts, tuple(place)), True
@@ -214,7 +254,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
-            for _, own in groupby(_rows(batches), key=lambda r: r[0]):
+            for _, own in groupby(_page_rows(batches), key=lambda r: r[0]):
                 runs = 0
                 before = last = None  # the last page of the run of copies before this one, and the page just passed
                 for row in own:
@@ -254,7 +294,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
         for first in batches:
             schema = pa.schema([("id", first.schema.field("id").type), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
-            yield from _batches(found(_rows(chain([first], batches))), schema)
+            yield from _batches(found(_page_rows(chain([first], batches))), schema)
 
     place = ["range", *order, "digest"]
     ends = (parsed({}).select(*place).repartitionById(partitions, "range").sortWithinPartitions(*place)

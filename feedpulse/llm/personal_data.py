@@ -37,7 +37,7 @@ PRECISION = 0.99
 
 _MAYBE = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")  # a run of digits is tried once, not from each digit
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile("[0-9]+")
@@ -177,7 +177,8 @@ def find(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_col: st
 
     ``usual`` and ``more`` hold ``kind, start, end`` in code points, the end
     exclusive, ordered by kind as in :data:`KINDS`, then by start: those in the usual
-    formats, and those that the trees add.  Null counts as the empty text.
+    formats, and those that the trees add.  Null counts as the empty text.  Repeated rows
+    each return a row, and other columns are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))

@@ -34,8 +34,8 @@ _STEPS = (0.02, 0.08, 0.25)
 _CELLS = 1 << 20
 
 
-def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features for each line of a text, and the lines' lengths."""
+def own_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """One row of features for each line of a text, without its neighbours', and the lines' lengths."""
     lines = text.split("\n")
     data = np.frombuffer(text.encode("utf-8", "replace") + b"\n", np.uint8)
     ends = np.flatnonzero(data == 10)
@@ -53,10 +53,17 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
         words = line.split()
         count = len(words) or 1
         shares[n, -3:] = sum(map(eq, words, words[1:])) / count, 1 - len(set(words)) / count, seen[line] > 1 and count > 2
-    own = np.concatenate([shares, *(shares > s for s in _STEPS), np.log1p(sizes)[:, None] / 10, (sizes < 30)[:, None]], axis=1)
+    steps = [(shares > s).astype(np.float32) for s in _STEPS]
+    length = np.stack([np.log1p(sizes) / 10, sizes < 30], axis=1).astype(np.float32)
+    return np.concatenate([shares, *steps, length], axis=1), sizes
+
+
+def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """One row of features for each line of a text, its neighbours' included, and the lines' lengths."""
+    own, sizes = own_features(text)
     none = np.zeros((1, own.shape[1]), np.float32)
     beside = np.concatenate([np.r_[none, own[:-1]], np.r_[own[1:], none]], axis=1)
-    return np.concatenate([own, beside, np.ones((len(own), 1))], axis=1).astype(np.float32), sizes
+    return np.concatenate([own, beside, np.ones((len(own), 1), np.float32)], axis=1), sizes
 
 
 @dataclass
@@ -83,10 +90,19 @@ class LineField:
             after[:, t - 1] = np.where(t < sizes, passed, 0)
         return before, after
 
-    def documents(self, features: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
+    def line_scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's features times their weights, and the lines' lengths; the neighbours' features are not laid out beside its own."""
+        own, sizes = own_features(text)
+        weights = self.weights[:-1].reshape(3, -1)
+        scores = own @ weights[0] + self.weights[-1]
+        scores[1:] += own[:-1] @ weights[1]
+        scores[:-1] += own[1:] @ weights[2]
+        return scores, sizes
+
+    def documents(self, line_scores: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
         """The length-weighted mean probability of a good line, for each document."""
-        out = np.empty(len(features))
-        for places, scores, sizes in padded([f @ self.weights for f in features]):
+        out = np.empty(len(line_scores))
+        for places, scores, sizes in padded(line_scores):
             before, after = self.sums(scores, sizes)
             good = 1 / (1 + np.exp(-np.clip(before + after, -30, 30)))
             for row, place in enumerate(places):
@@ -149,7 +165,7 @@ def fit(examples: DataFrame) -> LineField | None:
         held[:] = True
     pick = lambda values, mask: [v for v, m in zip(values, mask) if m]
     out = fit_field(pick(features, ~held) or features, labels[~held] if (~held).any() else labels)
-    out.fit = calibration(out.documents(pick(features, held), pick(lengths, held)), labels[held])
+    out.fit = calibration(out.documents([f @ out.weights for f in pick(features, held)], pick(lengths, held)), labels[held])
     return out
 
 
@@ -157,7 +173,8 @@ def score(docs: DataFrame, model: LineField | None, id_col: str = "doc_id", text
     """Rows ``<id_col>, score``: how likely each text is good.
 
     Null counts as the empty text, which is one empty line.  Repeated rows each
-    return a row.  Without a model every score is 0.5.
+    return a row, and other columns are ignored, whatever their names.  Without a
+    model every score is 0.5.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -168,8 +185,8 @@ def score(docs: DataFrame, model: LineField | None, id_col: str = "doc_id", text
                 some = batch.slice(at, 256)
                 found = np.full(some.num_rows, 0.5)
                 if model:
-                    features, lengths = zip(*(line_features(t.as_py()) for t in some.column(1)))
-                    found = probability(model.documents(features, lengths), model.fit)
+                    scores, lengths = zip(*(model.line_scores(t.as_py()) for t in some.column(1)))
+                    found = probability(model.documents(scores, lengths), model.fit)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found)], ["id", "score"])
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)

@@ -26,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.work import smallest_reachable, stored
@@ -40,6 +40,8 @@ SECTIONS = 3
 _HAMMING_BITS = 15
 #: Shingles whose bits are counted at once, which bounds the memory of very long texts.
 _AT_ONCE = 1 << 16
+#: Parts that a group's fingerprints are split into where they learn its least id.
+_SPLITS = 16
 #: Anchors with at most so many fingerprints are first searched for any link all together.
 _SMALL = 48
 
@@ -197,22 +199,45 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``<id_col>, fingerprint`` (16 hexadecimal digits) and ``component_id``.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
+    named = _least_of_groups(marked, F.col("id"), distance)
+    return marked.join(named, "fingerprint").select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id"))
+
+
+def _least_of_groups(marked: DataFrame, value: Column, distance: int) -> DataFrame:
+    """Rows ``fingerprint, least``: the least ``value`` among all rows of ``marked`` whose fingerprints are linked to this one.
+
+    A group may hold most fingerprints, so its least value is repeated for :data:`_SPLITS`
+    parts of it, which are joined apart.
+    """
+    distinct = marked.groupBy("fingerprint").agg(F.min(value).alias("least"))
     roots = smallest_reachable(fingerprint_links(distinct.select("fingerprint"), distance))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("least").alias("of_group"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = groups.select("root", "of_group", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))).alias("part"))
+    named = rooted.withColumn("part", F.pmod("fingerprint", F.lit(_SPLITS)).cast("int")).join(parts, ["root", "part"], "left")
+    return named.select("fingerprint", F.coalesce("of_group", "least").alias("least"))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs``, all columns, with the smallest id of their group of near copies."""
-    groups = group_near_copies(docs, id_col, text_col, shingle_words, distance)
-    later = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("later_id"))
-    return docs.join(later, docs[id_col].eqNullSafe(later.later_id), "left_anti")
+    """One row of ``docs``, all columns, of each group of near copies: that with the smallest id, null last.
+
+    Of rows that share the smallest id, the one with the least text hash stays, and one of
+    equal ones; rows that only share their id with a near copy are not touched.
+    """
+    own = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    marked = stored(fingerprints(docs.select(own.alias("own"), F.col(text_col).alias("text")), "own", "text", shingle_words), "fingerprints")
+    rated = marked.join(_least_of_groups(marked, F.col("id"), distance), "fingerprint")
+    same = lambda rows: docs[id_col].eqNullSafe(rows["id.id"]) & (F.xxhash64(docs[text_col]) == rows["id.hash"])
+    later = rated.where("id <> least").select("id").distinct()
+    kept = docs.join(later, same(later), "left_anti")
+    again = rated.where("id = least").groupBy("id").count().where("count > 1").select("id")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, same(again), "left_anti").unionByName(
+        kept.join(again, same(again), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ class ExampleIndex:
 
     def __init__(self, words: list[str], idf: np.ndarray, examples: list[tuple[int, Counter[str], int]]) -> None:
         self.places = {w: i for i, w in enumerate(words)}
-        self.idf, self.calibration = idf, (1.0, 0.0)
+        self.idf, self.calibration, self.learnt = idf, (1.0, 0.0), bool(examples)
         vectors = [(i, self.vector(counts), label) for i, counts, label in examples]
         plain = [label for _, (at, _), label in vectors if not len(at)]
         #: Share of toxic examples among those without any word of the vocabulary.
@@ -148,8 +148,9 @@ def fit(docs: DataFrame, examples: DataFrame, text_col: str = "text") -> Example
 def score(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``<id_col>, score, evidence``: how likely each text is toxic, and its nearest examples.
 
-    Null and empty texts have the score of examples without a telling word.
-    Repeated rows each return a row.
+    Null and empty texts have the score of examples without a telling word.  Without
+    any examples every score is 0.  Repeated rows each return a row, and other columns
+    are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -161,8 +162,9 @@ def score(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col
                 share, nearest = index.votes(word_counts(text.as_py()))
                 votes.append(share)
                 evidence.append(nearest)
+            scores = probability(np.array(votes), index.calibration) if index.learnt else np.zeros(len(votes))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(probability(np.array(votes), index.calibration)), pa.array(evidence, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))],
                 ["id", "score", "evidence"])
 
     id_type = rows.schema["id"].dataType.simpleString()

@@ -42,7 +42,7 @@ class WordIds:
         """Add the ids of words that hold no space or line feed."""
         plain = []
         for word in new:
-            if len(word.split()) == 1 and not any(s in word for s in self.special):
+            if word.split() == [word] and not any(s in word for s in self.special):
                 plain.append(word)
             else:  # other white space, or a special token
                 self.words[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()

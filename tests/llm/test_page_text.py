@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+import pytest
 
 from feedpulse.llm import page_text
 
@@ -13,7 +16,9 @@ def page(body, frame=True):
             f'{body}<!-- > --><footer>&copy; us</footer></body></html>')
 
 
-def test_longest_common_subsequence():
+@pytest.mark.parametrize("pairs", [1 << 28, 5])
+def test_longest_common_subsequence(monkeypatch, pairs):
+    monkeypatch.setattr(page_text, "_PAIRS", pairs)
     rng = random.Random(1)
     for _ in range(300):
         a, b = ([rng.choice("abcd") for _ in range(rng.randint(0, 12))] for _ in range(2))
@@ -73,3 +78,32 @@ def test_frames_go_whatever_the_copies_and_ranges(spark):
             assert sorted((r.page_id, r.text) for r in got.collect()) == wanted
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<body class="no-sidebar"><p>Text</p></body>', "Text"),
+    ('<body class="sidebar-left"><p>Text</p></body>', "Text"),
+    ('<div class="content-sidebar-wrap"><div>Text</div></div>', "Text"),
+    ('<article class="post social"><p>Text</p></article>', "Text"),
+    ('<div class="widget"><main><p>Text</p></main><p>More</p></div>', "Text"),
+    ('<form><nav>Menu</nav><p>Text</p></form>', ""),
+    ('<p>Text with <a class="share" href="#">a link</a> inside</p>', "Text with a link inside"),
+    ('<article><p>Text</p><div class="ad-box">Buy</div><section id="comments"><article>First!</article></section></article>', "Text"),
+    ('<article>Text</article><article class="comment">First!</article>', "Text"),
+    ('<div class="share">Text</div><div class="menu">Menu</div>', "Text\nMenu"),  # names alone can't tell which is content
+    ('<div title="a > b" class=ad>Buy</div><p title="it\'s">Text</p>', "Text"),
+])
+def test_names_that_hold_the_text(html, text):
+    assert page_text.main_text(page_text.text_lines(html), []) == text
+
+
+def test_differencing_decides_without_helpful_markup():
+    page = lambda own: page_text.text_lines(f'<div class="widget">Site</div><div class="widget">{own}</div><div class="widget">Call us</div>')
+    assert page_text.main_text(page("News"), [page("Other")]) == "News"
+
+
+@pytest.mark.parametrize("html", ["<a " * 400_000, "<!x" * 400_000, '<a "' * 300_000, "<p>line</p>" * 100_000, "<div>" * 200_000])
+def test_long_and_broken_pages_take_linear_time(html):
+    start = time.monotonic()
+    page_text.text_lines(html)
+    assert time.monotonic() - start < 20

@@ -81,3 +81,12 @@ def test_every_link_meets_at_an_anchor(spark):
 def test_odd_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert simhash_dedup.group_near_copies(docs).count() == len(rows)
+
+
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    near = " ".join(f"w{i}" for i in range(2000))
+    rows = [(1, near), (2, near + " end"), (2, "a text of its own that shares an id"), (None, near + " END"), (None, "another one without an id"),
+            (5, "the same row twice"), (5, "the same row twice"), (None, "only null ids"), (None, "only null ids")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, own int")
+    kept = sorted(simhash_dedup.keep_one_of_each_group(docs).select("doc_id", "text").collect(), key=str)
+    assert kept == sorted([rows[0], rows[2], rows[4], rows[5], rows[7]], key=str)

@@ -35,6 +35,16 @@ def test_words_encoded_once_give_the_same_ids(monkeypatch):
     assert [x.tolist() for x in got] == [e.ids for e in tokenizer.encode_batch(texts * 2, add_special_tokens=False)]
 
 
+def test_words_that_begin_with_other_white_space():
+    rng = random.Random(3)
+    white = "\t\x0b\x0c\r\n \x1c\x1d\x1e\x1f\x85\xa0\u1680\u2003\u2028\u2029\u202f\u205f\u3000"
+    texts = ["".join(rng.choice(white) + "".join(rng.choices("abcé1.", k=rng.randint(0, 5))) for _ in range(30)) for _ in range(2000)]
+    tokenizer = Tokenizer.from_file(FILE)
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = WordIds(tokenizer)
+    assert [encoder.encode([t])[0].tolist() for t in texts] == expected
+
+
 def test_documents_in_order(spark, monkeypatch):
     rng = random.Random(1)
     texts = [None, "", "same", "same", "long text " * 40000] + ["".join(rng.choices("ab é.\n9", k=rng.randint(0, 200))) for _ in range(300)]
