@@ -212,8 +212,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", know
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 32):  # each text has a count for every feature
+                some = batch.slice(at, 32)
                 langs, scores, known = [UNKNOWN] * some.num_rows, np.zeros(some.num_rows), np.zeros(some.num_rows, bool)
                 counts = [gram_counts(t.as_py()) for t in some.column(0)]
                 own = [i for i, c in enumerate(counts) if c is not None and model.languages]
