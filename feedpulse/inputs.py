@@ -1,9 +1,9 @@
 """Shared, persisted inputs of the jobs over one data folder.
 
-Raw audit lines are parsed once per session and input version, and stored as
-a Parquet table partitioned by ``quarantined`` and fetch date; canonical rows
-and the quarantine are the two sides of it.  Minute facts over all canonical
-rows are stored the same way.  Every job reads these tables, so the JSON
+Raw audit lines are parsed once and stored as a Parquet table that outlives the
+session, partitioned by ``quarantined`` and fetch date; canonical rows and the
+quarantine are the two sides of it, and later sessions parse only new files.
+Minute facts over all canonical rows are stored once per session.  Every job reads these tables, so the JSON
 parse and the minute rollup run once however many reports are built.
 """
 
@@ -14,12 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators.canonical import (
-    CANONICAL_COLUMNS, QUARANTINE_COLUMNS, parse_audit_lines,
-)
+from feedpulse.operators.canonical import CANONICAL_COLUMNS, QUARANTINE_COLUMNS
 from feedpulse.operators.facts import FACT_COLUMNS, minute_facts
+from feedpulse.plans.parsed_log import ParsedLog, stored_name
 from feedpulse.plans.store import fingerprint, persist, persisted_once
-from feedpulse.session import ensure_utc
+from feedpulse.session import ensure_utc, work_root
 from feedpulse.sources import tables
 
 
@@ -63,22 +62,21 @@ class Inputs:
         return last or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
     # persisted derivations ------------------------------------------------
-    def parsed(self) -> DataFrame:
-        path = tables.table_path(self.data_dir, tables.AUDIT_LINES)
+    def parsed(self, table: str = tables.AUDIT_LINES) -> DataFrame:
+        """The parsed lines of a table of landed lines, good and bad."""
+        path = tables.table_path(self.data_dir, table)
 
         def build() -> DataFrame:
-            parsed = parse_audit_lines(spread_for_parse(self.audit_lines()))
-            parsed = parsed.withColumns({
-                "quarantined": F.col("reason").isNotNull(),
-                "fetch_date": F.to_date("fetch_ts_utc"),
-            })
-            return persist(parsed, "audit_parsed", partition_by=("quarantined", "fetch_date"))
+            read = lambda files: spread_for_parse(tables.read_files(self.spark, table, files))
+            log = ParsedLog(self.spark, path, f"{work_root(self.spark)}/{stored_name(path)}", read)
+            log.refresh()
+            return log.read()
 
         return persisted_once(self.spark, ("parsed",), path, build)
 
-    def canonical(self) -> DataFrame:
+    def canonical(self, table: str = tables.AUDIT_LINES) -> DataFrame:
         """Canonical rows (11 columns), each load counted."""
-        return self.parsed().where(~F.col("quarantined")).select(*CANONICAL_COLUMNS)
+        return self.parsed(table).where(~F.col("quarantined")).select(*CANONICAL_COLUMNS)
 
     def canonical_dated(self) -> DataFrame:
         """Canonical rows plus the ``fetch_date`` partition column, for pruning."""

@@ -25,17 +25,24 @@ from feedpulse.config import (
     ACCEPTED_ISSUES, AUDIT_PREFIX, BUCKET_MINUTES, EXPECTED_FEEDS, REBUILD_HOURS,
     RECENT_MINUTES,
 )
-from feedpulse.inputs import Inputs
+from feedpulse.inputs import Inputs, spread_for_parse
+from feedpulse.operators import alerts as al
 from feedpulse.operators import canonical as canon
 from feedpulse.operators import health as hl
 from feedpulse.operators import metrics as mt
 from feedpulse.operators import monitoring as mon
+from feedpulse.operators import payloads as pl
 from feedpulse.operators import quality as qc
 from feedpulse.operators.facts import FACT_COLUMNS, bucket_rollup as _bucket_rollup, stamp_build
 from feedpulse.plans import builds as bl
+from feedpulse.plans import recovery as rec
+from feedpulse.plans.history import HealthHistory
+from feedpulse.plans.snapshot_chain import SnapshotChain
 from feedpulse.sources import audit_files as af
 from feedpulse.sources import snapshots as sn
+from feedpulse.sources import tables
 from feedpulse.plans.store import persist
+from feedpulse.session import new_work_path
 
 
 def _at_a_time(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -459,8 +466,66 @@ def replace_health_window(spark: SparkSession, data_dir: str, hi: _dt.datetime |
     return table.read().select(*hl.OBSERVED_COLUMNS)
 
 
+def revised_health_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The health history after all scheduled builds, with the ratings that were revised.
+
+    The history at ``path`` is continued; by default a new one is begun.
+    """
+    inp = Inputs(spark, data_dir)
+    history = HealthHistory(spark, path or new_work_path(spark, "health_history"))
+    builds = [b for kind in ("incremental", "rebuild") for b in bl.schedule_of(inp.schedule(), kind)]
+    history.replay(builds, bl.persist_deltas(inp.canonical()), inp.thresholds())
+    return history.read()
+
+
+# ---------------------------------------------------------------- payloads
+
+def payload_rule_checks(spark: SparkSession, data_dir: str, evidence: str | None = None) -> DataFrame:
+    """How many landed entities were checked against each rule per feed and day, and how many broke it.
+
+    The offending lines are stored at ``evidence``, by default below the work folder.
+    """
+    checked = persist(pl.checked_payloads(Inputs(spark, data_dir).canonical()), "checked_payloads")
+    persist(pl.offending_lines(checked), "offending_lines", partition_by=("fetch_date",), path=evidence)
+    return pl.rule_counts(checked)
+
+
+def service_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each service alert was published, revised and withdrawn, and what it said."""
+    return al.alert_history(Inputs(spark, data_dir).canonical(tables.ALERT_LINES))
+
+
+def latest_stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest predicted arrival for each trip, service day and stop."""
+    return pl.latest_stop_predictions(pl.stop_predictions(Inputs(spark, data_dir).canonical()))
+
+
 # ---------------------------------------------------------------- snapshot ingestion
 
+def restore_lost_lines(spark: SparkSession, data_dir: str, raw_table: str | None = None) -> DataFrame:
+    """Entities of archived snapshots whose audit line was never landed, was cut short or can't be read.
+
+    They are added to a copy of the raw table at ``raw_table``, and bodies that don't decode are
+    listed beside it, both by default below the work folder.
+    """
+    inp = Inputs(spark, data_dir)
+    path = raw_table or new_work_path(spark, "raw_restored")
+    decoded = persist(rec.decode_archive(spread_for_parse(tables.read_table(spark, data_dir, tables.SNAPSHOT_ARCHIVE))), "archive_decoded")
+    lost = persist(rec.lost_lines(decoded, inp.parsed()), "lost_lines")
+    rec.append_restored(inp.audit_lines(), lost, path)
+    persist(rec.undecodable(decoded), "undecodable", path=f"{path}-undecodable")
+    return lost
+
+
+def snapshots_to_health(spark: SparkSession, data_dir: str, root: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+    """Health of the polled feeds, from raw snapshots through every stored stage.
+
+    The chain at ``root`` is continued; by default a new one is begun.
+    """
+    inp = Inputs(spark, data_dir)
+    return SnapshotChain(spark, root or new_work_path(spark, "snapshot_chain")).run(inp.snapshots(), inp.thresholds(), now)
+
+
 def decode_snapshot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit record per entity of every decodable snapshot."""
     recs = sn.audit_records(Inputs(spark, data_dir).decoded())

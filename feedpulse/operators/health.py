@@ -288,10 +288,10 @@ def _rating_sql(variant: str) -> tuple[str, str]:
 
 
 _OBS_STATUS, _OBS_ISSUE = _rating_sql("observed")
-_ASOF_STATUS, _ASOF_ISSUE = _rating_sql("asof")
+ASOF_RATING_SQL = _ASOF_STATUS, _ASOF_ISSUE = _rating_sql("asof")
 _LIVE_STATUS, _LIVE_ISSUE = _rating_sql("live")
 
-_SECS = "date_diff('second', date_trunc('second', {a}), date_trunc('second', {b}))"
+SECONDS_SQL = _SECS = "date_diff('second', date_trunc('second', {a}), date_trunc('second', {b}))"
 
 OBSERVED_CTE = f"""
 observed_metrics AS (

@@ -42,3 +42,9 @@ def join_thresholds_normalized(df: DataFrame, thresholds: DataFrame) -> DataFram
     t = broadcast_if_small(t)
     left = df.withColumn("_feed_key", feed_key("feed_type"))
     return left.join(t, left["_feed_key"] == t["_thr_key"], "left").drop("_feed_key", "_thr_key")
+
+
+def strictest_limits(thresholds: DataFrame) -> DataFrame:
+    """One row per feed name: the smallest value of each limit; a limit that is null in all rows stays null."""
+    limits = [c for c in thresholds.columns if c != "feed_type"]
+    return thresholds.groupBy("feed_type").agg(*[F.min(c).alias(c) for c in limits])

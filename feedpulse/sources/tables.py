@@ -14,10 +14,15 @@ AUDIT_LINES = "audit_lines"
 FETCH_SNAPSHOTS = "fetch_snapshots"
 FEED_THRESHOLDS = "feed_thresholds"
 BUILD_SCHEDULE = "build_schedule"
+ALERT_LINES = "alert_lines"
+SNAPSHOT_ARCHIVE = "snapshot_archive"
 
 COLUMNS: dict[str, list[tuple[str, str]]] = {
     AUDIT_LINES: [("raw", "string"), ("filename", "string"),
                   ("file_row_number", "bigint"), ("load_ts", "timestamp")],
+    ALERT_LINES: [("raw", "string"), ("filename", "string"), ("file_row_number", "bigint"), ("load_ts", "timestamp")],
+    SNAPSHOT_ARCHIVE: [("archive_id", "bigint"), ("filename", "string"), ("run_ts", "string"),
+                       ("feed_type", "string"), ("body", "binary")],
     FETCH_SNAPSHOTS: [("fetch_id", "bigint"), ("run_ts", "string"), ("feed_type", "string"),
                       ("body", "binary"), ("fetch_error", "string")],
     FEED_THRESHOLDS: [("feed_type", "string"), ("max_ingestion_staleness_s", "bigint"),
@@ -31,8 +36,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
+    return read_files(spark, name, [table_path(data_dir, name)])
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Some files of a table; no files give no rows."""
     cols = COLUMNS.get(name)
+    if not files:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in cols))
+    df = spark.read.parquet(*files)
     if not cols:
         return df
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from feedpulse import jobs
-from feedpulse.operators import canonical, facts, health, metrics, monitoring, quality
-from feedpulse.plans import builds
+from feedpulse.operators import canonical, facts, health, metrics, monitoring, payloads, quality
+from feedpulse.plans import builds, history
 from feedpulse.sources import snapshots
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -66,6 +66,9 @@ CASES = {
     "rebuild_window_rows": builds.REBUILD_WINDOW_ROWS_SQL,
     "rows_after_high_water_mark": builds.ROWS_AFTER_HIGH_WATER_MARK_SQL,
     "audit_object_keys": snapshots.AUDIT_OBJECT_KEYS_SQL,
+    "payload_rule_checks": payloads.PAYLOAD_RULE_CHECKS_SQL,
+    "latest_stop_predictions": payloads.LATEST_STOP_PREDICTIONS_SQL,
+    "revised_health_history": history.REVISED_HEALTH_HISTORY_SQL,
 }
 
 
