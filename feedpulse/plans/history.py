@@ -38,21 +38,20 @@ SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType() if c in _TIMES else
 
 def revise(held: DataFrame, rated: DataFrame, build_id: int) -> DataFrame:
     """``held`` history rows brought up to date with newly ``rated`` ones; rows of neither are lost."""
-    new, old = rated.withColumn("is_new", F.lit(True)).alias("new"), held.alias("old")
-    both = old.join(new, HEALTH_KEYS, "full")
-    known = F.col("old.revisions").isNotNull()
-    changed = known & F.col("is_new").isNotNull() & ~(
-        F.col("old.latest_fetch_ts_utc").eqNullSafe(F.col("new.latest_fetch_ts_utc"))
-        & F.col("old.latest_source_ts_utc").eqNullSafe(F.col("new.latest_source_ts_utc")))
-    latest = [F.when(F.col("is_new"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
-              for c in ASOF_COLUMNS if c not in (*HEALTH_KEYS, "created_ts_utc")]
+    latest = [c for c in ASOF_COLUMNS if c not in (*HEALTH_KEYS, "created_ts_utc")]
+    side = lambda rows, name, columns: rows.select(*HEALTH_KEYS, F.struct(*columns).alias(name))
+    both = side(held, "old", COLUMNS).unionByName(side(rated, "new", latest), allowMissingColumns=True).groupBy(*HEALTH_KEYS).agg(
+        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    known, again = F.col("old").isNotNull(), F.col("new").isNotNull()
+    changed = known & again & ~(F.col("old.latest_fetch_ts_utc").eqNullSafe(F.col("new.latest_fetch_ts_utc"))
+                                & F.col("old.latest_source_ts_utc").eqNullSafe(F.col("new.latest_source_ts_utc")))
     now = F.lit(build_id).cast("bigint")
     return both.select(
-        *HEALTH_KEYS, *latest,
-        F.when(known, F.col("first_health_status")).otherwise(F.col("new.health_status")).alias("first_health_status"),
-        F.coalesce("first_build_id", now).alias("first_build_id"),
-        F.when(known & ~changed, F.col("last_change_build_id")).otherwise(now).alias("last_change_build_id"),
-        (F.coalesce("revisions", F.lit(0)) + changed.cast("bigint")).alias("revisions")).select(*COLUMNS)
+        *HEALTH_KEYS, *[F.when(again, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in latest],
+        F.when(known, F.col("old.first_health_status")).otherwise(F.col("new.health_status")).alias("first_health_status"),
+        F.coalesce("old.first_build_id", now).alias("first_build_id"),
+        F.when(known & ~changed, F.col("old.last_change_build_id")).otherwise(now).alias("last_change_build_id"),
+        (F.coalesce("old.revisions", F.lit(0)) + changed.cast("bigint")).alias("revisions")).select(*COLUMNS)
 
 
 class HealthHistory:
@@ -73,23 +72,25 @@ class HealthHistory:
     def run(self, build: Build, deltas: DataFrame, thresholds: DataFrame) -> None:
         """Rate the buckets before ``build`` from what was loaded by then, and publish the result.
 
-        ``deltas`` are those of :func:`~feedpulse.plans.builds.load_deltas`.
+        ``deltas`` are those of :func:`~feedpulse.plans.builds.load_deltas`; ``thresholds`` has one row per feed.
         """
         width = _dt.timedelta(minutes=self.minutes)
         midnight = _dt.datetime.combine(build.build_ts.date(), _dt.time())
         hi = build.build_ts - (build.build_ts - midnight) % width
         hours = INCREMENTAL_HOURS if build.kind == "incremental" else REBUILD_HOURS
         facts = facts_from_deltas(visible(deltas, build.build_ts))
-        rated = health_asof(self.spark, facts, strictest_limits(thresholds), hi, self.feeds, hours, self.minutes).drop("created_ts_utc")
+        rated = health_asof(self.spark, facts, thresholds, hi, self.feeds, hours, self.minutes).drop("created_ts_utc")
         held = self.table.read((hi - _dt.timedelta(hours=hours)).date(), hi.date())
         self.table.replace_dates(revise(held, rated, build.build_id), note=[build.build_ts.isoformat(), build.build_id])
 
     def replay(self, builds: Sequence[Build], deltas: DataFrame, thresholds: DataFrame) -> None:
         """Run the builds that the history does not have yet, in order."""
         last = self.last_build()
+        own = strictest_limits(thresholds.where(F.col("feed_type").isin(self.feeds)))
+        limits = self.spark.createDataFrame(own.collect(), own.schema)  # a row for each feed at most
         for build in sorted(builds, key=lambda b: (b.build_ts, b.build_id)):
             if last is None or (build.build_ts.isoformat(), build.build_id) > last:
-                self.run(build, deltas, thresholds)
+                self.run(build, deltas, limits)
 
 
 # DuckDB SQL of the same result: every build rates every bucket of its window from all facts loaded by then.
