@@ -37,6 +37,7 @@ from feedpulse.operators.facts import FACT_COLUMNS, bucket_rollup as _bucket_rol
 from feedpulse.plans import builds as bl
 from feedpulse.plans import recovery as rec
 from feedpulse.plans.history import HealthHistory
+from feedpulse.plans.quality_history import QualityHistory, persist_tested_lines
 from feedpulse.plans.snapshot_chain import SnapshotChain
 from feedpulse.sources import audit_files as af
 from feedpulse.sources import snapshots as sn
@@ -473,8 +474,22 @@ def revised_health_history(spark: SparkSession, data_dir: str, path: str | None
     """
     inp = Inputs(spark, data_dir)
     history = HealthHistory(spark, path or new_work_path(spark, "health_history"))
-    builds = [b for kind in ("incremental", "rebuild") for b in bl.schedule_of(inp.schedule(), kind)]
-    history.replay(builds, bl.persist_deltas(inp.canonical()), inp.thresholds())
+    history.replay(_all_builds(inp), bl.persist_deltas(inp.canonical()), inp.thresholds())
+    return history.read()
+
+
+def _all_builds(inp: Inputs) -> list[bl.Build]:
+    return [b for kind in ("incremental", "rebuild") for b in bl.schedule_of(inp.schedule(), kind)]
+
+
+def quality_history_daily(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The declared data tests' results for each day, after all scheduled builds.
+
+    The results at ``path`` are continued; by default new ones are begun.
+    """
+    inp = Inputs(spark, data_dir)
+    history = QualityHistory(spark, path or new_work_path(spark, "quality_history"))
+    history.replay(_all_builds(inp), persist_tested_lines(inp.canonical()), inp.thresholds())
     return history.read()
 
 

@@ -11,7 +11,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,7 +86,8 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _violation(check: Check):
+def violation_count(check: Check) -> Column:
+    """How many of a group's rows break ``check``."""
     c = F.col(check.column)
     if check.test == "not_null":
         return F.count_if(c.isNull())
@@ -95,7 +96,7 @@ def _violation(check: Check):
 
 def _relation_counts(df: DataFrame, relation: str, checks: Sequence[Check]) -> DataFrame:
     mine = [c for c in checks if c.relation == relation]
-    counts = df.agg(*[_violation(c).cast("bigint").alias(c.name) for c in mine])
+    counts = df.agg(*[violation_count(c).cast("bigint").alias(c.name) for c in mine])
     stack = ", ".join(f"'{c.name}', '{c.relation}', '{c.column}', `{c.name}`" for c in mine)
     return counts.selectExpr(
         f"stack({len(mine)}, {stack}) as (check_name, relation, column_name, violations)")

@@ -6,7 +6,7 @@ import pytest
 
 from feedpulse import jobs
 from feedpulse.operators import canonical, facts, health, metrics, monitoring, payloads, quality
-from feedpulse.plans import builds, history
+from feedpulse.plans import builds, history, quality_history
 from feedpulse.sources import snapshots
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -69,6 +69,7 @@ CASES = {
     "payload_rule_checks": payloads.PAYLOAD_RULE_CHECKS_SQL,
     "latest_stop_predictions": payloads.LATEST_STOP_PREDICTIONS_SQL,
     "revised_health_history": history.REVISED_HEALTH_HISTORY_SQL,
+    "quality_history_daily": quality_history.QUALITY_HISTORY_DAILY_SQL,
 }
 
 
