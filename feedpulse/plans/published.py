@@ -75,9 +75,9 @@ class PublishedTable:
         """``dates``, the data folder of each, and ``note``, which the last writer left."""
         return self.versions.latest() or {"dates": {}, "note": None}
 
-    def read(self, first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
-        """The latest version's rows, of the dates from ``first`` to ``last`` only if given."""
-        dates = self.state()["dates"]
+    def read(self, first: _dt.date | None = None, last: _dt.date | None = None, state: dict[str, Any] | None = None) -> DataFrame:
+        """The rows of the latest version, or of ``state``, of the dates from ``first`` to ``last`` only if given."""
+        dates = (state or self.state())["dates"]
         kept = [d for d in dates if (not first or d >= first.isoformat()) and (not last or d <= last.isoformat())]
         if not kept:
             return self.spark.createDataFrame([], self.schema)
