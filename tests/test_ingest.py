@@ -111,6 +111,33 @@ def test_landing_round_trip_and_rewrite(spark, decoded):
     assert all(r.file_row_number >= 1 for r in back)
 
 
+def test_objects_have_names_of_their_own(spark, decoded):
+    # feed names made up for the test: they must neither leave the folder nor hide from readers
+    odd = {"vehicles": "../up", "trips": "_trips", "alerts": ".a%b"}
+    ok = decoded.where("fetch_error IS NULL AND decode_error IS NULL")
+    named = ok.replace(odd, subset="feed_type").cache()
+    root = tempfile.mkdtemp(prefix="landing-")
+    for _ in range(2):
+        assert write_audit_jsonl(named, root) == named.select("feed_type", "run_ts").distinct().count()
+    files = sorted(os.path.relpath(os.path.join(folder, f), root) for folder, _, names in os.walk(root) for f in names)
+    assert len(files) == named.select("feed_type", "run_ts").distinct().count()
+    folders = {"../up": "%2E.%2Fup", "_trips": "%5Ftrips", ".a%b": "%2Ea%25b"}
+    assert files == sorted({f"{folders[r.feed_type]}/dt={r.run_ts[:10]}/{folders[r.feed_type]}_{r.run_ts}.jsonl" for r in named.collect()})
+    assert read_landed_lines(spark, root).count() == sn.audit_records(named).count()
+
+
+def test_fetches_that_share_a_name(spark, decoded):
+    first = decoded.where("fetch_id = 1")
+    both = first.unionByName(first.withColumn("fetch_id", F.lit(99).cast("bigint")))
+    entities = sn.audit_records(first).count()
+    for by_fetch, objects in ((False, 1), (True, 2)):
+        root = tempfile.mkdtemp(prefix="landing-")
+        assert write_audit_jsonl(both, root, by_fetch=by_fetch) == objects
+        assert read_landed_lines(spark, root).count() == 2 * entities > 0
+    empty = tempfile.mkdtemp(prefix="landing-")
+    assert write_audit_jsonl(first.limit(0), f"{empty}/none") == 0 and os.path.isdir(f"{empty}/none")
+
+
 def test_reading_colon_names_and_newline_only_files(spark):
     root = tempfile.mkdtemp(prefix="colons-")
     os.makedirs(os.path.join(root, "vehicles", "dt=2025-01-01"))
