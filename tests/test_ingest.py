@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources import snapshots as sn
 from feedpulse.sources.audit_files import read_landed_lines, write_audit_jsonl
+from feedpulse.streaming.snapshot_stream import ingest_snapshot_stream, read_outcomes, snapshot_stream_from_parquet
 from feedpulse.sources.gtfs_realtime import feed_message_class
 
 SNAPSHOT_SCHEMA = "fetch_id bigint, run_ts string, feed_type string, body binary, fetch_error string"
@@ -147,3 +148,15 @@ def test_reading_colon_names_and_newline_only_files(spark):
         fh.write("\n")
     rows = sorted((r.file_row_number, r.raw) for r in read_landed_lines(spark, root).collect())
     assert rows == [(1, '{"a": 1}'), (2, "not json")]
+
+
+def test_stream_lands_what_the_batch_lands(spark, snapshots):
+    root = tempfile.mkdtemp(prefix="arriving-")
+    arriving, landing, batch = f"{root}/snapshots", f"{root}/streamed", f"{root}/batch"
+    write_audit_jsonl(sn.decode_snapshots(snapshots), batch)
+    for part in ("fetch_id % 2 = 0", "fetch_id % 2 = 1"):  # the stream stops and goes on
+        snapshots.where(part).write.mode("append").parquet(arriving)
+        ingest_snapshot_stream(spark, snapshot_stream_from_parquet(spark, arriving), landing, f"{root}/outcomes", f"{root}/progress")
+    landed = lambda folder: sorted((r.filename.split(f"{folder}/")[1], r.file_row_number, r.raw) for r in read_landed_lines(spark, folder).collect())
+    assert landed(landing) == landed(batch) != []
+    assert read_outcomes(spark, f"{root}/outcomes").count() == snapshots.count()
