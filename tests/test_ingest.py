@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources import snapshots as sn
 from feedpulse.sources.audit_files import read_landed_lines, write_audit_jsonl
+from feedpulse.streaming import audit_stream
 from feedpulse.streaming.snapshot_stream import ingest_snapshot_stream, read_outcomes, snapshot_stream_from_parquet
 from feedpulse.sources.gtfs_realtime import feed_message_class
 
@@ -160,3 +161,15 @@ def test_stream_lands_what_the_batch_lands(spark, snapshots):
     landed = lambda folder: sorted((r.filename.split(f"{folder}/")[1], r.file_row_number, r.raw) for r in read_landed_lines(spark, folder).collect())
     assert landed(landing) == landed(batch) != []
     assert read_outcomes(spark, f"{root}/outcomes").count() == snapshots.count()
+
+
+def test_a_load_takes_files_by_their_size(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing" / "dt=2025-01-01"
+    folder.mkdir(parents=True)
+    for n in range(6):  # lines made up for the test
+        (folder / f"{n}.jsonl").write_text('{"n": 1}\n' * 10)
+    monkeypatch.setattr(audit_stream, "BATCH_BYTES", 200)
+    raw = f"{tmp_path}/raw"
+    audit_stream.load_audit_files(spark, f"{tmp_path}/landing", raw, f"{tmp_path}/progress")
+    assert audit_stream.read_raw_table(spark, raw).count() == 60
+    assert len([p for p in (tmp_path / "raw").iterdir() if p.name.startswith("batch_id=")]) == 3
