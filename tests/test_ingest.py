@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +174,11 @@ def test_a_load_takes_files_by_their_size(spark, tmp_path, monkeypatch):
     audit_stream.load_audit_files(spark, f"{tmp_path}/landing", raw, f"{tmp_path}/progress")
     assert audit_stream.read_raw_table(spark, raw).count() == 60
     assert len([p for p in (tmp_path / "raw").iterdir() if p.name.startswith("batch_id=")]) == 3
+
+
+def test_decoded_text_is_handed_on_before_it_piles_up():
+    rows = pa.RecordBatch.from_pylist([{"fetch_id": n, "run_ts": "2025-01-01T10:00:10Z", "feed_type": "vehicles", "fetch_error": None,
+                                        "body": _message(1735725600, ["v1", "v2"])} for n in range(100)])  # made up for the test
+    parts = list(sn._decode_batches(iter([rows]), True, batch_chars=1000))
+    assert max(part.num_rows for part in parts) < 10
+    assert [n for part in parts for n in part["fetch_id"].to_pylist()] == list(range(100))
