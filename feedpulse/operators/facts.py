@@ -10,6 +10,7 @@ shuffle and a hot feed costs one partial row per task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,19 +49,20 @@ def stamp_build(df: DataFrame, built_ts: _dt.datetime | None = None, run_id: str
     return out
 
 
-def bucket_rollup(facts: DataFrame, minutes: int = 5) -> DataFrame:
+def bucket_rollup(facts: DataFrame, minutes: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Latest fetch and header time per clock-aligned bucket and feed.
 
     Buckets start at multiples of ``minutes`` within the hour; only buckets
-    with at least one fact get a row and nothing is carried forward.
+    with at least one fact get a row and nothing is carried forward.  Facts that
+    differ in the columns ``by`` are kept apart.
     """
     start = clock_bucket_start("minute_utc", minutes)
     return (
-        facts.groupBy(start.alias("bucket_start_utc"), "feed_type")
+        facts.groupBy(start.alias("bucket_start_utc"), "feed_type", *by)
         .agg(F.max("latest_fetch_ts_utc").alias("latest_fetch_ts_utc"),
              F.max("latest_source_ts_utc").alias("latest_source_ts_utc"))
         .withColumn("bucket_end_utc", add_minutes("bucket_start_utc", minutes))
-        .select(*ROLLUP_COLUMNS)
+        .select(*ROLLUP_COLUMNS, *by)
     )
 
 

@@ -60,9 +60,10 @@ def rate(df: DataFrame, variant: str) -> DataFrame:
 
 def health_observed_from_rollup(rollup: DataFrame, thresholds: DataFrame,
                                 built_ts: _dt.datetime | None = None,
-                                run_id: str | None = None) -> DataFrame:
+                                run_id: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Rate buckets; the columns ``by`` are kept."""
     rated = rate(join_thresholds_normalized(health_metrics(rollup), thresholds), "observed")
-    return stamp_build(rated, built_ts, run_id).select(*OBSERVED_COLUMNS)
+    return stamp_build(rated, built_ts, run_id).select(*OBSERVED_COLUMNS, *by)
 
 
 def health_observed(facts: DataFrame, thresholds: DataFrame, built_ts: _dt.datetime | None = None,

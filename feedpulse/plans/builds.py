@@ -60,13 +60,14 @@ def load_deltas(canonical: DataFrame) -> DataFrame:
         F.max("source_header_ts_utc").alias("latest_source_ts_utc"))
 
 
-def facts_from_deltas(deltas: DataFrame) -> DataFrame:
+def facts_from_deltas(deltas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Minute facts, one for each value of the columns ``by``."""
     return (
-        deltas.groupBy("minute_utc", "feed_type")
+        deltas.groupBy("minute_utc", "feed_type", *by)
         .agg(F.max("latest_fetch_ts_utc").alias("latest_fetch_ts_utc"),
              F.max("latest_source_ts_utc").alias("latest_source_ts_utc"))
         .withColumn("seconds_ingestion_lag", seconds_between("latest_source_ts_utc", "latest_fetch_ts_utc"))
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *by)
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,24 @@ class PublishedTable:
     def replace_dates(self, rows: DataFrame, note: Any = None) -> None:
         """Publish a version in which ``rows`` are all rows of their dates, and other dates are as before."""
         folder = self.versions.new_folder()
-        out = rows.select(*self.schema.names).withColumn("day", F.col(self.date_col).cast("date"))
-        target = f"{self.versions.path}/{folder}"
-        out.write.partitionBy("day").parquet(target)
-        path = self.versions.jvm.org.apache.hadoop.fs.Path(target)
-        names = [s.getPath().getName() for s in self.versions.fs.listStatus(path)]
+        self._dated(rows).write.partitionBy("day").parquet(f"{self.versions.path}/{folder}")
+        self._publish(folder, note)
+
+    def replace_dates_in_steps(self, rows: DataFrame, notes: Sequence[Any]) -> None:
+        """Publish a version for each note, with the rows whose ``step`` is the note's place in the list.
+
+        All rows are written by one job.
+        """
+        folder = self.versions.new_folder()
+        self._dated(rows, "step").write.partitionBy("step", "day").parquet(f"{self.versions.path}/{folder}")
+        for step, note in enumerate(notes):
+            self._publish(f"{folder}/step={step}", note)
+
+    def _dated(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select(*self.schema.names, *others).withColumn("day", F.col(self.date_col).cast("date"))
+
+    def _publish(self, folder: str, note: Any) -> None:
+        path = self.versions.jvm.org.apache.hadoop.fs.Path(f"{self.versions.path}/{folder}")
+        names = [s.getPath().getName() for s in self.versions.fs.listStatus(path)] if self.versions.fs.exists(path) else []
         dates = self.state()["dates"] | {n[len("day="):]: folder for n in names if n.startswith("day=")}
         self.versions.publish({"dates": dates, "note": note})

@@ -3,9 +3,9 @@
 A build that tests all history again costs more every day, though most days no longer
 change.  Here every loaded line is looked at once: it is reduced to one row for each minute,
 feed and load, with the violations among its lines.  A build then tests only the days that
-received lines since the build before, from those rows, and replaces their results.  The
-results of a build are published in one step, with its number, so a stopped replay goes on
-with the builds after it.
+received lines since the build before, from those rows, and replaces their results.  Builds
+that are due together are tested in one pass.  The results of each are published in one step,
+with its number, so a stopped replay goes on with the builds after it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.config import BUCKET_MINUTES
 from feedpulse.functions.timeutil import ntz_lit, trunc_ntz
 from feedpulse.operators.canonical import AUDIT_PARSED_SQL
-from feedpulse.operators.facts import BUCKET_ROLLUP_CTE, MINUTE_FACTS_CTE
-from feedpulse.operators.health import OBSERVED_CTE, health_observed
+from feedpulse.operators.facts import BUCKET_ROLLUP_CTE, MINUTE_FACTS_CTE, bucket_rollup
+from feedpulse.operators.health import OBSERVED_CTE, health_observed_from_rollup
 from feedpulse.operators.quality import DECLARED_CHECKS, Check, violation_count
-from feedpulse.plans.builds import Build, facts_from_deltas, visible
+from feedpulse.plans.builds import Build, facts_from_deltas
 from feedpulse.plans.published import PublishedTable
 from feedpulse.plans.schedule import build_times, match_builds
 from feedpulse.plans.store import persist
@@ -44,27 +45,32 @@ def persist_tested_lines(canonical: DataFrame, checks: Sequence[Check] = DECLARE
     return persist(lines, "tested_lines", partition_by=("day",))
 
 
-def _by_check(counts: DataFrame, checks: Sequence[Check], violations: dict[str, Column], rows: Column) -> DataFrame:
-    """One row for each day of ``counts`` and check."""
+def _by_check(counts: DataFrame, checks: Sequence[Check], violations: dict[str, Column], rows: Column, by: Sequence[str]) -> DataFrame:
+    """One row for each row of ``counts`` and check."""
     results = F.array(*[F.struct(F.lit(c.name).alias("check_name"), F.lit(c.relation).alias("relation"), F.lit(c.column).alias("column_name"),
                                  rows.cast("bigint").alias("rows_checked"),
                                  violations.get(c.name, F.lit(0)).cast("bigint").alias("violations")) for c in checks])
-    return counts.select("day", F.inline(results))
+    return counts.select("day", *by, F.inline(results))
 
 
-def tested_days(lines: DataFrame, thresholds: DataFrame, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """Every check's result for each day of ``lines``, also where a relation has no rows that day."""
-    facts = facts_from_deltas(lines.where(F.col("latest_source_ts_utc").isNotNull()))
+def tested_days(lines: DataFrame, thresholds: DataFrame, checks: Sequence[Check] = DECLARED_CHECKS,
+                by: Sequence[str] = ()) -> DataFrame:
+    """Every check's result for each day of ``lines``, also where a relation has no rows that day.
+
+    Lines that differ in the columns ``by`` are tested apart.
+    """
+    facts = facts_from_deltas(lines.where(F.col("latest_source_ts_utc").isNotNull()), by)
+    health = health_observed_from_rollup(bucket_rollup(facts, BUCKET_MINUTES, by), thresholds, by=by)
     of = lambda relation: [c for c in checks if c.relation == relation]
     column = lambda mine: {c.name: F.col(c.name) for c in mine}
-    staging = lines.groupBy("day").agg(F.sum("lines").alias("n"), *[F.sum(c.name).alias(c.name) for c in of("staging")])
+    staging = lines.groupBy("day", *by).agg(F.sum("lines").alias("n"), *[F.sum(c.name).alias(c.name) for c in of("staging")])
     later = [c for c in checks if c.relation != "staging"]
-    parts = _by_check(staging, of("staging"), column(of("staging")), F.col("n")).unionByName(_by_check(staging, later, {}, F.lit(0)))
-    for relation, rows, time in (("minute_facts", facts, "minute_utc"), ("health", health_observed(facts, thresholds), "bucket_start_utc")):
-        counts = rows.groupBy(F.to_date(time).alias("day")).agg(
+    parts = _by_check(staging, of("staging"), column(of("staging")), F.col("n"), by).unionByName(_by_check(staging, later, {}, F.lit(0), by))
+    for relation, rows, time in (("minute_facts", facts, "minute_utc"), ("health", health, "bucket_start_utc")):
+        counts = rows.groupBy(F.to_date(time).alias("day"), *by).agg(
             F.count(F.lit(1)).alias("n"), *[violation_count(c).alias(c.name) for c in of(relation)])
-        parts = parts.unionByName(_by_check(counts, of(relation), column(of(relation)), F.col("n")))
-    return parts.groupBy("day", *_CHECK).agg(
+        parts = parts.unionByName(_by_check(counts, of(relation), column(of(relation)), F.col("n"), by))
+    return parts.groupBy("day", *by, *_CHECK).agg(
         F.sum("rows_checked").alias("rows_checked"), F.sum("violations").alias("violations")).withColumn("passed", F.col("violations") == 0)
 
 
@@ -83,12 +89,14 @@ class QualityHistory:
         note = self.table.state()["note"]
         return (note[0], note[1]) if note else None
 
-    def run(self, build: Build, days: Sequence[_dt.date], lines: DataFrame, thresholds: DataFrame) -> None:
-        """Test ``days`` on what was loaded by ``build``, and publish the results."""
-        seen = visible(lines.where(F.col("day").isin(list(days))), build.build_ts)
-        results = tested_days(seen, thresholds).withColumn("last_build_id", F.lit(build.build_id).cast("bigint"))
-        self.table.replace_dates(results.withColumnRenamed("day", "tested_day").coalesce(1),  # 19 rows a day
-                                 note=[build.build_ts.isoformat(), build.build_id])
+    def run(self, builds: Sequence[tuple[Build, Sequence[_dt.date]]], lines: DataFrame, thresholds: DataFrame) -> None:
+        """Test each build's days on what was loaded by then, and publish the builds' results in order."""
+        due = self.spark.createDataFrame([(step, build.build_id, build.build_ts, day) for step, (build, days) in enumerate(builds) for day in days],
+                                         "step int, last_build_id bigint, build_ts timestamp_ntz, day date")
+        seen = lines.join(F.broadcast(due), "day").where(F.col("load_ts_utc") <= F.col("build_ts"))
+        results = tested_days(seen, thresholds, by=["step", "last_build_id"])
+        self.table.replace_dates_in_steps(results.withColumnRenamed("day", "tested_day").coalesce(1),  # 19 rows a day and build
+                                          [[build.build_ts.isoformat(), build.build_id] for build, _ in builds])
 
     def replay(self, builds: Sequence[Build], lines: DataFrame, thresholds: DataFrame) -> None:
         """Run the builds that are not part of the results yet, in order.
@@ -97,8 +105,8 @@ class QualityHistory:
         """
         last = self.last_build()
         due = [b for b in sorted(builds, key=lambda b: (b.build_ts, b.build_id)) if last is None or (b.build_ts.isoformat(), b.build_id) > last]
-        for build, days in days_with_new_lines(self.spark, due, lines, last and _dt.datetime.fromisoformat(last[0])):
-            self.run(build, days, lines, thresholds)
+        if builds_with_days := days_with_new_lines(self.spark, due, lines, last and _dt.datetime.fromisoformat(last[0])):
+            self.run(builds_with_days, lines, thresholds)
 
 
 def days_with_new_lines(spark: SparkSession, builds: Sequence[Build], lines: DataFrame,
