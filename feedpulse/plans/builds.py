@@ -1,8 +1,10 @@
 """Scheduled builds: high-water-mark increments and 48-hour window rebuilds.
 
 A build at ``build_ts`` sees the audit lines loaded at or before that time.
-The builds are replayed in schedule order – each one is a Spark job over
-stored tables, and its target is persisted before the next build starts.
+The builds are replayed in schedule order over stored tables.  Incremental builds of
+one day that are due together are computed in one pass, each from what it
+would have seen; their facts are stored build by build, and health once for
+the day.
 
 Visible rows are read from *load deltas*: canonical rows with a header time
 reduced to one row per ``(minute, feed, load time)`` holding the two maxima.
@@ -14,6 +16,7 @@ are far smaller than the lines (one row per landed file and minute).
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -101,6 +104,11 @@ def _dates_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def bucket_start(ts: _dt.datetime, minutes: int = BUCKET_MINUTES) -> _dt.datetime:
+    """The start of the bucket that holds a time; buckets start at multiples of ``minutes`` within the hour."""
+    return ts.replace(minute=ts.minute - ts.minute % minutes, second=0, microsecond=0)
+
+
 def _max_or_epoch(df: DataFrame, column: str) -> _dt.datetime:
     value = df.agg(F.max(column)).first()[0]
     return value if value is not None else EPOCH
@@ -145,6 +153,37 @@ class IncrementalFacts:
             self.table.write_all(facts)
             self.built = True
 
+    def run_together(self, builds: Sequence[Build]) -> list[_dt.datetime | None]:
+        """Run builds in order, computed by one job; returns the table's newest minute after each.
+
+        A minute is written once, by the first build that sees any of its rows, so builds
+        don't replace each other's facts.  Each build's facts are stored before the next one's.
+        """
+        if self.lookback:
+            raise ValueError("builds that look back replace earlier facts and run one by one")
+        marks = []
+        if not self.built:
+            self.run(builds[0])
+            marks, builds = [self.table.newest()], builds[1:]
+        if not builds:
+            return marks
+        newest = self.table.newest()
+        rows = minutes_after(visible(self.deltas, builds[-1].build_ts), newest or EPOCH)
+        before = [None, *[b.build_ts for b in builds[:-1]]]
+        loads = self.spark.createDataFrame([(i, t, b.build_ts) for i, (t, b) in enumerate(zip(before, builds))],
+                                           "build int, loaded_after timestamp_ntz, build_ts timestamp_ntz")
+        first_seen = (F.col("load_ts_utc") <= F.col("build_ts")) & (F.col("loaded_after").isNull() | (F.col("load_ts_utc") > F.col("loaded_after")))
+        added = dict(rows.join(F.broadcast(loads), first_seen).groupBy("build").agg(F.max("minute_utc")).collect())  # a row for each build
+        spans = []
+        for i, build in enumerate(builds):
+            spans.append((i, newest or EPOCH, build.build_ts, build.run_id))
+            newest = max(newest or EPOCH, added[i]) if i in added else newest
+            marks.append(newest)
+        spans = self.spark.createDataFrame(spans, "build int, after timestamp_ntz, model_built_ts_utc timestamp_ntz, run_id string")
+        seen = rows.join(F.broadcast(spans), (F.col("load_ts_utc") <= F.col("model_built_ts_utc")) & (F.col("minute_utc") > F.col("after")))
+        self.table.append_in_steps(facts_from_deltas(seen, ["model_built_ts_utc", "run_id", "build"]), "build", len(builds))
+        return marks
+
     def read(self) -> DataFrame:
         return self.table.read().select(*INCREMENTAL_FACT_COLUMNS)
 
@@ -196,6 +235,34 @@ class IncrementalHealth:
             self.table.write_all(rows)
             self.built = True
 
+    def run_together(self, builds: Sequence[Build], facts: "IncrementalFacts", newest: Sequence[_dt.datetime | None]) -> None:
+        """Run builds in order by one upsert, each over the facts up to its own ``newest`` minute.
+
+        Of builds that rate the same bucket, the last one's rating stays.
+        """
+        if self.lookback:
+            raise ValueError("builds that look back run one by one")
+        mark = held = self.table.newest() if self.built else None
+        spans = []
+        for i, (build, upto) in enumerate(zip(builds, newest)):
+            after = (mark or EPOCH) if self.built or i else None
+            spans.append((i, build.build_ts, build.run_id, after, upto))
+            if upto is not None and (after is None or upto > after):
+                mark = bucket_start(upto, self.minutes)
+        spans = self.spark.createDataFrame(spans, "build int, built timestamp_ntz, built_by string, after timestamp_ntz, upto timestamp_ntz")
+        src = (facts.table.read_since(held or EPOCH) if self.built else facts.read()).select(*FACT_COLUMNS)
+        src = src.join(F.broadcast(spans), (F.col("minute_utc") <= F.col("upto")) & (F.col("after").isNull() | (F.col("minute_utc") > F.col("after"))))
+        rated = bucket_rollup(src.withColumn("by", F.struct("build", "built", "built_by")), self.minutes, ["by"])
+        state = [c for c in rated.columns if c not in (*HEALTH_KEYS, "by")]
+        last = rated.groupBy(*HEALTH_KEYS).agg(F.max_by(F.struct(*state), "by").alias("state"), F.max("by").alias("by"))
+        rows = hl.health_observed_from_rollup(last.select(*HEALTH_KEYS, "state.*", "by"), self.thresholds, by=["by"]).withColumns({
+            "model_built_ts_utc": F.col("by.built"), "run_id": F.col("by.built_by")}).drop("by")
+        if not self.built:
+            self.table.write_all(rows)
+            self.built = True
+        elif newest[-1] is not None and (held is None or newest[-1] > held):
+            self.table.upsert(rows, None if held is None else _dates_between(held.date(), newest[-1].date()))
+
     def read(self) -> DataFrame:
         return self.table.read().select(*hl.OBSERVED_COLUMNS)
 
@@ -207,10 +274,11 @@ def replay_incremental(spark: SparkSession, canonical: DataFrame, schedule: Data
     deltas = persist_deltas(canonical)
     facts = IncrementalFacts(spark, deltas)
     health = IncrementalHealth(spark, thresholds) if thresholds is not None else None
-    for build in schedule_of(schedule, "incremental"):
-        facts.run(build)
+    for _, due in itertools.groupby(schedule_of(schedule, "incremental"), key=lambda build: build.build_ts.date()):
+        due = list(due)
+        newest = facts.run_together(due)
         if health is not None:
-            health.run(build, facts)
+            health.run_together(due, facts, newest)
     return facts, health
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators import health as hl
@@ -164,3 +165,23 @@ def test_fingerprint_changes_when_a_folder_gains_a_file(spark):
     assert len({before, within, fingerprint(spark, root)}) == 3
     # what cannot be looked at never counts as unchanged
     assert fingerprint(spark, root + "-missing") != fingerprint(spark, root + "-missing")
+
+
+@pytest.mark.parametrize("continued", [False, True])
+def test_builds_run_together_as_one_by_one(spark, continued):
+    fetched = lambda n: T1 + _dt.timedelta(minutes=n)
+    lines = [(fetched(m), feed, fetched(loaded)) for m, feed, loaded in (
+        (0, "trips", 1), (1, "vehicles", 3), (3, "trips", 3), (3, "vehicles", 7), (4, "trips", 7), (6, "trips", 7), (2, "trips", 12), (11, "vehicles", 12))]
+    deltas = spark.createDataFrame([(m, feed, load, m + _dt.timedelta(seconds=20), m) for m, feed, load in lines],
+                                   "minute_utc timestamp_ntz, feed_type string, load_ts_utc timestamp_ntz, latest_fetch_ts_utc timestamp_ntz, latest_source_ts_utc timestamp_ntz")
+    builds = [bl.Build(n, fetched(t), "incremental") for n, t in enumerate((0, 1, 4, 4, 8, 13), 1)]
+    targets = [(bl.IncrementalFacts(spark, deltas), bl.IncrementalHealth(spark, default_thresholds(spark))) for _ in range(2)]
+    for build in builds:
+        targets[0][0].run(build)
+        targets[0][1].run(build, targets[0][0])
+    for due in (builds[:3], builds[3:]) if continued else (builds,):
+        targets[1][1].run_together(due, targets[1][0], targets[1][0].run_together(due))
+    for one_by_one, together in zip(*targets):
+        assert sorted(map(str, together.read().collect())) == sorted(map(str, one_by_one.read().collect())) != []
+    files = targets[1][0].table.read().groupBy(F.input_file_name()).agg(F.count_distinct("run_id").alias("builds"))
+    assert files.where("builds > 1").isEmpty()  # each build's facts are stored apart
