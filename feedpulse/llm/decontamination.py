@@ -81,8 +81,11 @@ def _item_spans(items: DataFrame, lengths: list[int]) -> DataFrame:
     for span in lengths:
         own = items.where(F.size("words") >= SPAN) if span == SPAN else items.where(F.size("words") == span)
         chosen = _winnow(own, "chosen", min(GRAM, span) if span == SPAN else span, span)
-        parts.append(chosen.select("item_id", "words", F.posexplode("chosen").alias("at", "mark")).select(
-            _hash(F.col("mark")).alias("item_hash"), (_place(F.col("mark")) - F.col("at")).alias("lead"),
+        # split up before they are exploded: of a plain column Spark first filters out empty lists, and repeats
+        # all steps that made the column for that, in a plan that takes hundreds of megabytes to make
+        marks = F.transform("chosen", lambda mark: F.struct(_hash(mark).alias("hash"), _place(mark).alias("place")))
+        parts.append(chosen.select("item_id", "words", F.posexplode(marks).alias("at", "mark")).select(
+            F.col("mark.hash").alias("item_hash"), (F.col("mark.place") - F.col("at")).alias("lead"),
             F.slice("words", F.col("at") + 1, F.lit(span)).alias("span_words"), "item_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
 

@@ -70,3 +70,10 @@ def test_clean_rows_stay_whole(spark):
     items = spark.createDataFrame([(1, "One, two; three.")], "item_id long, text string")
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted(r.found_id for r in kept.collect()) == ["b", "d"]
+
+
+def test_the_plan_does_not_repeat_its_steps(spark):
+    docs = spark.createDataFrame([(1, "made up for the test")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(map(str, range(12)))), (2, "two words")], "item_id long, text string")
+    plan = decontamination.drop_contaminated(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with") < 50  # a few for each length of span
