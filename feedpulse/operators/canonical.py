@@ -49,6 +49,15 @@ def _kind(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, whose columns later filters read instead of computing them again.
+
+    Spark moves a filter below the columns that it reads and repeats their expressions there, which
+    would parse a line once for each mention of it.  Filters stay above a generator's columns.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def parse_audit_lines(raw: DataFrame) -> DataFrame:
     """Parse raw lines into canonical columns plus ``reason`` (null when good).
 
@@ -90,7 +99,7 @@ def parse_audit_lines(raw: DataFrame) -> DataFrame:
         (F.col("_header_kind") == "BIGINT") & F.col("_header_s").between(-MAX_EPOCH_S, MAX_EPOCH_S),
         F.timestamp_seconds(F.col("_header_s")),
     )
-    return parsed.select(
+    return evaluated_once(parsed.select(
         F.try_variant_get("_v", "$.feed_type", "string").alias("feed_type"),
         F.try_variant_get("_v", "$.entity_id", "string").alias("entity_id"),
         F.col("_fetch_tz").alias("fetch_ts_tz"),
@@ -100,7 +109,7 @@ def parse_audit_lines(raw: DataFrame) -> DataFrame:
         to_ntz("load_ts").alias("load_ts_utc"),
         "load_ts", "filename", "file_row_number", "raw",
         reason.alias("reason"),
-    )
+    ))
 
 
 def canonical_rows(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as _dt
 
 import pytest
 
-from feedpulse.operators.canonical import parse_audit_lines
+from feedpulse.operators.canonical import bad_audit_lines, canonical_entities, parse_audit_lines
 from feedpulse.operators.monitoring import duplicate_audit_lines, fetch_gaps, frozen_producer_periods, ingest_volume_hourly
 from feedpulse.session import ensure_utc
 from feedpulse.sources.audit_files import RAW_SCHEMA
@@ -84,3 +84,9 @@ def test_reports_do_not_shuffle_lines_or_multiply_rows(spark):
     assert shuffled and not any("raw#" in line for line in shuffled)
     volume = ingest_volume_hourly(parse_audit_lines(raw))
     assert "Expand" not in volume._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_line_is_parsed_once_however_it_is_filtered(spark):
+    lines = spark.createDataFrame([(next(iter(BAD)), "f", 1, LOADED)], RAW_SCHEMA)
+    for kept in (canonical_entities(lines).where("source_header_ts_utc IS NOT NULL"), bad_audit_lines(lines)):
+        assert kept._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
