@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timeutil import to_ntz
-from feedpulse.operators.canonical import AUDIT_PARSED_SQL, MAX_EPOCH_S
+from feedpulse.operators.canonical import AUDIT_PARSED_SQL, MAX_EPOCH_S, evaluated_once
 
 _NUMBER = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
@@ -36,26 +36,40 @@ def list_at(value: Column, path: str) -> Column:
 
 # ---------------------------------------------------------------- rules
 
-def _in_order(values: Column, strictly: bool) -> tuple[Column, Column]:
-    known = F.filter(values, lambda x: x.isNotNull())
-    return F.size(known) > 1, known != F.array_sort(F.array_distinct(known) if strictly else known)
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,18)"))
+
+
+def _known_numbers(texts: Column) -> Column:
+    return F.filter(F.transform(texts, _number), lambda x: x.isNotNull())
+
+
+def compared_values(line: Column) -> dict[str, Column]:
+    """The numbers that :func:`payload_rules` compares, by name."""
+    listed = lambda path, fields: F.try_variant_get(line, f"$.payload.{path}", f"array<struct<{fields}>>")  # a field of another shape is null
+    stops = listed("trip_update.stop_time_update", "stop_sequence: string, arrival: struct<time: string>")
+    periods = F.transform(listed("alert.active_period", "start: string, end: string"),
+                          lambda p: F.struct(_number(p["start"]).alias("start"), _number(p["end"]).alias("end")))
+    return {
+        "stop_sequences": _known_numbers(stops["stop_sequence"]),
+        "stop_times": _known_numbers(stops["arrival"]["time"]),
+        "periods": F.filter(periods, lambda p: p["start"].isNotNull() & p["end"].isNotNull()),
+        "latest": F.greatest(number_at(line, "payload.vehicle.timestamp"), number_at(line, "payload.trip_update.timestamp")),
+        "header": number_at(line, "source_header_ts"),
+        **{c: number_at(line, f"payload.vehicle.position.{c}") for c in ("latitude", "longitude")},
+    }
 
 
-def payload_rules(line: Column) -> dict[str, tuple[Column, Column]]:
-    """For each rule, whether a line has values to compare, and whether they break it."""
-    stops = F.coalesce(list_at(line, "payload.trip_update.stop_time_update"), F.array().cast("array<variant>"))
-    periods = F.coalesce(list_at(line, "payload.alert.active_period"), F.array().cast("array<variant>"))
-    both = F.filter(F.transform(periods, lambda p: F.struct(number_at(p, "start").alias("start"), number_at(p, "end").alias("end"))),
-                    lambda p: p["start"].isNotNull() & p["end"].isNotNull())
-    latest = F.greatest(number_at(line, "payload.vehicle.timestamp"), number_at(line, "payload.trip_update.timestamp"))
-    header = number_at(line, "source_header_ts")
-    latitude, longitude = (number_at(line, f"payload.vehicle.position.{c}") for c in ("latitude", "longitude"))
+def payload_rules() -> dict[str, tuple[Column, Column]]:
+    """For each rule, whether a line has values to compare, and whether they break it; read from :func:`compared_values`."""
+    sequences, times, periods, latest, header, latitude, longitude = map(
+        F.col, ("stop_sequences", "stop_times", "periods", "latest", "header", "latitude", "longitude"))
     return {
-        "stop_sequence_order": _in_order(F.transform(stops, lambda s: number_at(s, "stop_sequence")), strictly=True),
-        "stop_time_order": _in_order(F.transform(stops, lambda s: number_at(s, "arrival.time")), strictly=False),
+        "stop_sequence_order": (F.size(sequences) > 1, sequences != F.array_sort(F.array_distinct(sequences))),
+        "stop_time_order": (F.size(times) > 1, times != F.array_sort(times)),
         "timestamp_not_after_header": (latest.isNotNull() & header.isNotNull(), latest > header),
         "position_range": (latitude.isNotNull() & longitude.isNotNull(), (F.abs(latitude) > 90) | (F.abs(longitude) > 180)),
-        "active_period_order": (F.size(both) > 0, F.exists(both, lambda p: p["end"] < p["start"])),
+        "active_period_order": (F.size(periods) > 0, F.exists(periods, lambda p: p["end"] < p["start"])),
     }
 
 
@@ -65,11 +79,11 @@ def checked_payloads(canonical: DataFrame) -> DataFrame:
     ``checked`` and ``broken`` list rules; ``raw`` is the line's text if it breaks one.
     Only these short rows are shuffled, not the lines.
     """
-    rules = payload_rules(F.col("line"))
+    rules = payload_rules()
     listed = lambda which: F.array_compact(F.array(*[F.when(test[0] & (test[1] if which else F.lit(True)), F.lit(name)) for name, test in rules.items()]))
-    rows = canonical.withColumn("line", F.try_parse_json("raw")).select(
+    rows = evaluated_once(canonical.withColumn("line", F.try_parse_json("raw")).withColumns(compared_values(F.col("line"))).select(
         "filename", "file_row_number", "feed_type", F.to_date("fetch_ts_utc").alias("fetch_date"), "raw",
-        listed(0).alias("checked"), listed(1).alias("broken")).where(F.size("checked") > 0)
+        listed(0).alias("checked"), listed(1).alias("broken"))).where(F.size("checked") > 0)
     return rows.withColumn("raw", F.when(F.size("broken") > 0, F.col("raw"))).dropDuplicates(["filename", "file_row_number"])
 
 

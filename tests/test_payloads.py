@@ -47,6 +47,12 @@ def test_each_rule(spark, rule, right, wrong, silent):
     assert [(r.rule, r.filename, r.file_row_number) for r in payloads.offending_lines(checked).collect()] == [(rule, "a", 2)]
 
 
+def test_payloads_are_parsed_once_and_their_lists_read_once(spark):
+    plan = payloads.checked_payloads(canonical(spark, [(trip(), "10:00:05", "a", 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # the line, and again for its payload
+    assert plan.count("stop_time_update") == 2  # for the numbers and for the times of stops
+
+
 def test_newest_prediction_wins(spark):
     stop = lambda time, **more: {"stop_sequence": 4, "arrival": {"time": time}} | more
     lines = [
