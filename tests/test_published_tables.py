@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedpulse.operators.canonical import canonical_entities, parse_audit_lines
@@ -52,6 +53,15 @@ def test_only_new_files_are_parsed(spark, tmp_path, monkeypatch):
     assert lines() == (1, direct()) and len(direct()) == 2
 
 
+def test_parsed_lines_are_not_sorted_by_day(spark, tmp_path, monkeypatch):
+    source, setting = f"{tmp_path}/audit_lines.parquet", "spark.sql.maxConcurrentOutputFileWriters"
+    raw_rows(spark, ROWS).write.parquet(source)
+    before, during, write = spark.conf.get(setting), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **more: (during.append(int(spark.conf.get(setting))), write(*args, **more)))
+    ParsedLog(spark, source, new_work_path(spark, "log"), lambda files: tables.read_files(spark, tables.AUDIT_LINES, files)).refresh()
+    assert during == [parsed_log.OPEN_FILES] and spark.conf.get(setting) == before
+
+
 # ---------------------------------------------------------------- health history
 
 T1 = NOW.replace(minute=5, second=20)
