@@ -169,6 +169,41 @@ def health_asof(spark: SparkSession, facts: DataFrame, thresholds: DataFrame,
     return rated.withColumn("created_ts_utc", ntz_lit(stamp)).select(*ASOF_COLUMNS)
 
 
+def health_asof_at_builds(loads: DataFrame, thresholds: DataFrame, builds: DataFrame,
+                          feeds: Sequence[str] = EXPECTED_FEEDS, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """:func:`health_asof` for several builds at once, each from what was loaded by then.
+
+    ``builds`` has a row for each build: its number ``step``, its time ``build_ts``, and the
+    full minutes ``start`` and ``end`` between which it rates buckets.  ``loads`` are maxima by minute,
+    feed and load time.  They are reduced to one row for each minute, feed and build that first
+    sees them, so what the builds are matched with does not grow with the number of files.
+    """
+    from feedpulse.plans.schedule import build_times, match_builds
+
+    newest = ["latest_fetch_ts_utc", "latest_source_ts_utc"]
+    maxima = [F.max(c).alias(c) for c in newest]
+    earliest, latest = builds.agg(F.min("start"), F.max("end")).first()
+    # what is older than all windows counts in the first bucket of each
+    minute = F.greatest("minute_utc", ntz_lit(earliest))
+    known = loads.where(F.col("feed_type").isin(list(feeds)) & (F.col("minute_utc") < ntz_lit(latest)))
+    known = match_builds(known, "load_ts_utc", build_times(builds)).groupBy(
+        "feed_type", minute.alias("minute_utc"), F.col("build_ts").alias("seen_from")).agg(*maxima)
+    bucket = F.greatest(F.lit(0), F.floor(F.timestamp_diff("MINUTE", F.col("start"), F.col("minute_utc")) / minutes)).cast("int")
+    seen = known.join(F.broadcast(builds), (F.col("seen_from") <= F.col("build_ts")) & (F.col("minute_utc") < F.col("end"))).select(
+        "step", "build_ts", "start", "feed_type", bucket.alias("bucket"), *newest)
+    buckets = F.floor(F.timestamp_diff("MINUTE", F.col("start"), F.col("end")) / minutes).cast("int")
+    grid = builds.withColumn("bucket", F.explode(F.sequence(F.lit(0), buckets - 1))).select(
+        "step", "build_ts", "start", F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed_type"), "bucket",
+        *[F.lit(None).cast("timestamp_ntz").alias(c) for c in newest])
+    so_far = Window.partitionBy("step", "feed_type").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = seen.unionByName(grid).groupBy("step", "build_ts", "start", "feed_type", "bucket").agg(*maxima).select(
+        "step", F.col("build_ts").alias("created_ts_utc"), "feed_type",
+        add_minutes("start", F.col("bucket") * minutes).alias("bucket_start_utc"),
+        add_minutes("start", (F.col("bucket") + 1) * minutes).alias("bucket_end_utc"),
+        *[F.max(c).over(so_far).alias(c) for c in newest]).where(F.col("latest_fetch_ts_utc").isNotNull())
+    return rate(join_thresholds_exact(health_metrics(state), thresholds), "asof").select("step", *ASOF_COLUMNS)
+
+
 # ---------------------------------------------------------------- live
 
 def feed_snapshot(canonical: DataFrame, now: _dt.datetime) -> DataFrame:

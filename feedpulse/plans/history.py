@@ -7,24 +7,26 @@ keeps the latest rating and, beside it, the first one and how often it was revis
 a reader can tell which published ratings did not hold.
 
 Buckets start at clock multiples of their width, so builds at any time meet on one grid.
-Each build is published in one step and leaves its own number in the table.  A process
-that opens the table later goes on with the builds after that one.
+Builds of one day that are due together are computed in one pass.  Each build is published in
+one step and leaves its own number in the table.  A process that opens the table later goes on
+with the builds after that one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.config import BUCKET_MINUTES, EXPECTED_FEEDS, REBUILD_HOURS
 from feedpulse.operators.canonical import AUDIT_PARSED_SQL
-from feedpulse.operators.health import ASOF_COLUMNS, ASOF_RATING_SQL, SECONDS_SQL, health_asof
+from feedpulse.operators.health import ASOF_COLUMNS, ASOF_RATING_SQL, SECONDS_SQL, health_asof_at_builds
 from feedpulse.operators.joins import strictest_limits
-from feedpulse.plans.builds import HEALTH_KEYS, Build, facts_from_deltas, visible
+from feedpulse.plans.builds import HEALTH_KEYS, Build
 from feedpulse.plans.published import PublishedTable
 
 INCREMENTAL_HOURS = 3
@@ -36,22 +38,35 @@ SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType() if c in _TIMES else
                        for c in COLUMNS])
 
 
-def revise(held: DataFrame, rated: DataFrame, build_id: int) -> DataFrame:
-    """``held`` history rows brought up to date with newly ``rated`` ones; rows of neither are lost."""
+def revise(held: DataFrame, rated: DataFrame, build_ids: int | Sequence[int]) -> DataFrame:
+    """``held`` history rows brought up to date with newly ``rated`` ones; rows of neither are lost.
+
+    Of several builds, ``rated`` has a column ``step``, a build's place in ``build_ids``.  The result
+    then has the column too, and all rows of the history as they are after each build.
+    """
+    several = not isinstance(build_ids, int)
+    ids = list(build_ids) if several else [build_ids]
     latest = [c for c in ASOF_COLUMNS if c not in (*HEALTH_KEYS, "created_ts_utc")]
-    side = lambda rows, name, columns: rows.select(*HEALTH_KEYS, F.struct(*columns).alias(name))
-    both = side(held, "old", COLUMNS).unionByName(side(rated, "new", latest), allowMissingColumns=True).groupBy(*HEALTH_KEYS).agg(
-        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
-    known, again = F.col("old").isNotNull(), F.col("new").isNotNull()
-    changed = known & again & ~(F.col("old.latest_fetch_ts_utc").eqNullSafe(F.col("new.latest_fetch_ts_utc"))
-                                & F.col("old.latest_source_ts_utc").eqNullSafe(F.col("new.latest_source_ts_utc")))
-    now = F.lit(build_id).cast("bigint")
-    return both.select(
-        *HEALTH_KEYS, *[F.when(again, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in latest],
-        F.when(known, F.col("old.first_health_status")).otherwise(F.col("new.health_status")).alias("first_health_status"),
-        F.coalesce("old.first_build_id", now).alias("first_build_id"),
-        F.when(known & ~changed, F.col("old.last_change_build_id")).otherwise(now).alias("last_change_build_id"),
-        (F.coalesce("old.revisions", F.lit(0)) + changed.cast("bigint")).alias("revisions")).select(*COLUMNS)
+    kept = held.withColumns({"step": F.lit(-1), "build_id": F.lit(None).cast("bigint")})
+    new = (rated if several else rated.withColumn("step", F.lit(0))).select(*HEALTH_KEYS, *latest, "step", F.element_at(
+        F.array(*[F.lit(i).cast("bigint") for i in ids]), F.col("step") + 1).alias("build_id"))
+    in_order = Window.partitionBy(*HEALTH_KEYS).orderBy("step")  # a row for each build that rated the bucket
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in ("latest_fetch_ts_utc", "latest_source_ts_utc")]
+    rows = kept.unionByName(new, allowMissingColumns=True).withColumns({
+        "known": F.row_number().over(in_order) > 1, "same": same[0] & same[1],
+        "until": F.coalesce(F.lead("step").over(in_order), F.lit(len(ids))) - 1})
+    changed, first = F.col("known") & ~F.col("same"), F.col("step") < 0
+    rows = rows.select(
+        *HEALTH_KEYS, *latest, "step", "until",
+        F.first(F.when(first, F.col("first_health_status")).otherwise(F.col("health_status"))).over(so_far).alias("first_health_status"),
+        F.first(F.when(first, F.col("first_build_id")).otherwise(F.col("build_id"))).over(so_far).alias("first_build_id"),
+        F.last(F.when(first, F.col("last_change_build_id")).when(changed | ~F.col("known"), F.col("build_id")), ignorenulls=True).over(
+            so_far).alias("last_change_build_id"),
+        F.sum(F.coalesce("revisions", F.lit(0)) + changed.cast("bigint")).over(so_far).alias("revisions"))
+    begins = F.greatest("step", F.lit(0))
+    rows = rows.where(F.col("until") >= begins)
+    return rows.withColumn("step", F.explode(F.sequence(begins, "until"))).select(*COLUMNS, "step") if several else rows.select(*COLUMNS)
 
 
 class HealthHistory:
@@ -69,28 +84,38 @@ class HealthHistory:
         note = self.table.state()["note"]
         return (note[0], note[1]) if note else None
 
-    def run(self, build: Build, deltas: DataFrame, thresholds: DataFrame) -> None:
-        """Rate the buckets before ``build`` from what was loaded by then, and publish the result.
+    def _span(self, build: Build) -> tuple[_dt.datetime, _dt.datetime]:
+        """The times between which a build rates buckets."""
+        midnight = _dt.datetime.combine(build.build_ts.date(), _dt.time())
+        hi = build.build_ts - (build.build_ts - midnight) % _dt.timedelta(minutes=self.minutes)
+        return hi - _dt.timedelta(hours=INCREMENTAL_HOURS if build.kind == "incremental" else REBUILD_HOURS), hi
+
+    def run(self, builds: Sequence[Build], deltas: DataFrame, thresholds: DataFrame) -> None:
+        """Rate the buckets before each build from what was loaded by then, and publish the builds' results in order.
 
-        ``deltas`` are those of :func:`~feedpulse.plans.builds.load_deltas`; ``thresholds`` has one row per feed.
+        One job computes them all.  ``deltas`` are those of :func:`~feedpulse.plans.builds.load_deltas`;
+        ``thresholds`` has one row per feed.
         """
-        width = _dt.timedelta(minutes=self.minutes)
-        midnight = _dt.datetime.combine(build.build_ts.date(), _dt.time())
-        hi = build.build_ts - (build.build_ts - midnight) % width
-        hours = INCREMENTAL_HOURS if build.kind == "incremental" else REBUILD_HOURS
-        facts = facts_from_deltas(visible(deltas, build.build_ts))
-        rated = health_asof(self.spark, facts, thresholds, hi, self.feeds, hours, self.minutes).drop("created_ts_utc")
-        held = self.table.read((hi - _dt.timedelta(hours=hours)).date(), hi.date())
-        self.table.replace_dates(revise(held, rated, build.build_id), note=[build.build_ts.isoformat(), build.build_id])
+        spans = [self._span(build) for build in builds]
+        due = self.spark.createDataFrame([(step, build.build_ts, *span) for step, (build, span) in enumerate(zip(builds, spans))],
+                                         "step int, build_ts timestamp_ntz, start timestamp_ntz, end timestamp_ntz")
+        rated = health_asof_at_builds(deltas, thresholds, due, self.feeds, self.minutes).drop("created_ts_utc")
+        held = self.table.read(min(lo for lo, _ in spans).date(), max(hi for _, hi in spans).date())
+        # a build publishes the dates that it rates
+        dates = self.spark.createDataFrame([(step, lo.date() + _dt.timedelta(days=n)) for step, (lo, hi) in enumerate(spans)
+                                            for n in range((hi.date() - lo.date()).days + 1)], "step int, date date")
+        rows = revise(held, rated, [build.build_id for build in builds]).withColumn("date", F.to_date("bucket_start_utc"))
+        self.table.replace_dates_in_steps(rows.join(F.broadcast(dates), ["step", "date"], "left_semi").repartition("step"),
+                                          [[build.build_ts.isoformat(), build.build_id] for build in builds])
 
     def replay(self, builds: Sequence[Build], deltas: DataFrame, thresholds: DataFrame) -> None:
-        """Run the builds that the history does not have yet, in order."""
+        """Run the builds that the history does not have yet, in order, those of a day together."""
         last = self.last_build()
         own = strictest_limits(thresholds.where(F.col("feed_type").isin(self.feeds)))
         limits = self.spark.createDataFrame(own.collect(), own.schema)  # a row for each feed at most
-        for build in sorted(builds, key=lambda b: (b.build_ts, b.build_id)):
-            if last is None or (build.build_ts.isoformat(), build.build_id) > last:
-                self.run(build, deltas, limits)
+        due = [b for b in sorted(builds, key=lambda b: (b.build_ts, b.build_id)) if last is None or (b.build_ts.isoformat(), b.build_id) > last]
+        for _, day in itertools.groupby(due, key=lambda b: b.build_ts.date()):
+            self.run(list(day), deltas, limits)
 
 
 # DuckDB SQL of the same result: every build rates every bucket of its window from all facts loaded by then.

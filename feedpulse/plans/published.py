@@ -49,16 +49,16 @@ class Versions:
         finally:
             file.close()
 
-    def publish(self, state: dict[str, Any]) -> None:
-        """Make ``state`` the newest."""
-        number = (self._numbers() or [0])[-1] + 1
+    def publish(self, *states: dict[str, Any]) -> None:
+        """Make each of ``states`` the newest, one after another."""
         path = self.jvm.org.apache.hadoop.fs.Path
-        draft = path(self.folder, f"draft-{uuid.uuid4().hex}")
-        file = self.fs.create(draft)
-        file.write(json.dumps(state).encode())
-        file.close()
-        if not self.fs.rename(draft, path(self.folder, f"{number:09d}.json")):
-            raise RuntimeError(f"version {number} of {self.path} could not be published")
+        for number, state in enumerate(states, (self._numbers() or [0])[-1] + 1):
+            draft = path(self.folder, f"draft-{uuid.uuid4().hex}")
+            file = self.fs.create(draft)
+            file.write(json.dumps(state).encode())
+            file.close()
+            if not self.fs.rename(draft, path(self.folder, f"{number:09d}.json")):
+                raise RuntimeError(f"version {number} of {self.path} could not be published")
 
     def new_folder(self) -> str:
         """A path for new data, relative to the table's."""
@@ -88,7 +88,7 @@ class PublishedTable:
         """Publish a version in which ``rows`` are all rows of their dates, and other dates are as before."""
         folder = self.versions.new_folder()
         self._dated(rows).write.partitionBy("day").parquet(f"{self.versions.path}/{folder}")
-        self._publish(folder, note)
+        self._publish([(folder, note)])
 
     def replace_dates_in_steps(self, rows: DataFrame, notes: Sequence[Any]) -> None:
         """Publish a version for each note, with the rows whose ``step`` is the note's place in the list.
@@ -97,14 +97,17 @@ class PublishedTable:
         """
         folder = self.versions.new_folder()
         self._dated(rows, "step").write.partitionBy("step", "day").parquet(f"{self.versions.path}/{folder}")
-        for step, note in enumerate(notes):
-            self._publish(f"{folder}/step={step}", note)
+        self._publish([(f"{folder}/step={step}", note) for step, note in enumerate(notes)])
 
     def _dated(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*self.schema.names, *others).withColumn("day", F.col(self.date_col).cast("date"))
 
-    def _publish(self, folder: str, note: Any) -> None:
-        path = self.versions.jvm.org.apache.hadoop.fs.Path(f"{self.versions.path}/{folder}")
-        names = [s.getPath().getName() for s in self.versions.fs.listStatus(path)] if self.versions.fs.exists(path) else []
-        dates = self.state()["dates"] | {n[len("day="):]: folder for n in names if n.startswith("day=")}
-        self.versions.publish({"dates": dates, "note": note})
+    def _publish(self, changes: Sequence[tuple[str, Any]]) -> None:
+        """Publish a version for each folder of new dates and its note."""
+        dates, states = self.state()["dates"], []
+        for folder, note in changes:
+            path = self.versions.jvm.org.apache.hadoop.fs.Path(f"{self.versions.path}/{folder}")
+            names = [s.getPath().getName() for s in self.versions.fs.listStatus(path)] if self.versions.fs.exists(path) else []
+            dates = dates | {n[len("day="):]: folder for n in names if n.startswith("day=")}
+            states.append({"dates": dates, "note": note})
+        self.versions.publish(*states)

@@ -107,6 +107,14 @@ def test_a_failed_build_leaves_the_history_readable_and_the_next_process_goes_on
 _revise = history.revise
 
 
+def test_builds_of_a_day_are_written_together_and_published_one_by_one(spark, deltas, monkeypatch):
+    kept, writes, write = HealthHistory(spark, new_work_path(spark, "history")), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **more: (writes.append(args), write(*args, **more)))
+    kept.replay(BUILDS, deltas, default_thresholds(spark))
+    assert len(writes) == 1
+    assert len(kept.table.versions._numbers()) == len(BUILDS) and kept.last_build() == (NOW.isoformat(), 3)
+
+
 def test_revisions_are_counted(spark):
     at = lambda minute: _dt.datetime(2025, 1, 1, 10, minute)
     rated = lambda fetch, source: spark.createDataFrame(
